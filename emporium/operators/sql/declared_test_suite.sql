@@ -1,0 +1,187 @@
+-- All declared tests: not_null, unique and relationships.
+, not_null AS (
+    SELECT 'customers' AS relation, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS failures FROM customers
+    UNION ALL
+    SELECT 'customers' AS relation, 'customer_unique_id' AS column_name, count(*) FILTER (WHERE customer_unique_id IS NULL) AS failures FROM customers
+    UNION ALL
+    SELECT 'geolocation' AS relation, 'geolocation_zip_code_prefix' AS column_name, count(*) FILTER (WHERE geolocation_zip_code_prefix IS NULL) AS failures FROM geolocation
+    UNION ALL
+    SELECT 'order_items' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM order_items
+    UNION ALL
+    SELECT 'order_items' AS relation, 'order_item_id' AS column_name, count(*) FILTER (WHERE order_item_id IS NULL) AS failures FROM order_items
+    UNION ALL
+    SELECT 'order_items' AS relation, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS failures FROM order_items
+    UNION ALL
+    SELECT 'order_items' AS relation, 'seller_id' AS column_name, count(*) FILTER (WHERE seller_id IS NULL) AS failures FROM order_items
+    UNION ALL
+    SELECT 'order_payments' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM order_payments
+    UNION ALL
+    SELECT 'order_payments' AS relation, 'payment_sequential' AS column_name, count(*) FILTER (WHERE payment_sequential IS NULL) AS failures FROM order_payments
+    UNION ALL
+    SELECT 'order_payments' AS relation, 'payment_type' AS column_name, count(*) FILTER (WHERE payment_type IS NULL) AS failures FROM order_payments
+    UNION ALL
+    SELECT 'order_reviews' AS relation, 'review_id' AS column_name, count(*) FILTER (WHERE review_id IS NULL) AS failures FROM order_reviews
+    UNION ALL
+    SELECT 'order_reviews' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM order_reviews
+    UNION ALL
+    SELECT 'order_reviews' AS relation, 'review_score' AS column_name, count(*) FILTER (WHERE review_score IS NULL) AS failures FROM order_reviews
+    UNION ALL
+    SELECT 'order_headers' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM order_headers
+    UNION ALL
+    SELECT 'order_headers' AS relation, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS failures FROM order_headers
+    UNION ALL
+    SELECT 'order_headers' AS relation, 'order_status' AS column_name, count(*) FILTER (WHERE order_status IS NULL) AS failures FROM order_headers
+    UNION ALL
+    SELECT 'products' AS relation, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS failures FROM products
+    UNION ALL
+    SELECT 'sellers' AS relation, 'seller_id' AS column_name, count(*) FILTER (WHERE seller_id IS NULL) AS failures FROM sellers
+    UNION ALL
+    SELECT 'product_category_name_translation' AS relation, 'product_category_name' AS column_name, count(*) FILTER (WHERE product_category_name IS NULL) AS failures FROM product_category_name_translation
+    UNION ALL
+    SELECT 'product_category_name_translation' AS relation, 'product_category_name_english' AS column_name, count(*) FILTER (WHERE product_category_name_english IS NULL) AS failures FROM product_category_name_translation
+    UNION ALL
+    SELECT 'stg_customers' AS relation, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS failures FROM stg_customers
+    UNION ALL
+    SELECT 'stg_customers' AS relation, 'customer_unique_id' AS column_name, count(*) FILTER (WHERE customer_unique_id IS NULL) AS failures FROM stg_customers
+    UNION ALL
+    SELECT 'stg_geolocation' AS relation, 'geolocation_zip_code_prefix' AS column_name, count(*) FILTER (WHERE geolocation_zip_code_prefix IS NULL) AS failures FROM stg_geolocation
+    UNION ALL
+    SELECT 'stg_order_items' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM stg_order_items
+    UNION ALL
+    SELECT 'stg_order_items' AS relation, 'order_item_id' AS column_name, count(*) FILTER (WHERE order_item_id IS NULL) AS failures FROM stg_order_items
+    UNION ALL
+    SELECT 'stg_order_items' AS relation, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS failures FROM stg_order_items
+    UNION ALL
+    SELECT 'stg_order_items' AS relation, 'seller_id' AS column_name, count(*) FILTER (WHERE seller_id IS NULL) AS failures FROM stg_order_items
+    UNION ALL
+    SELECT 'stg_order_payments' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM stg_order_payments
+    UNION ALL
+    SELECT 'stg_order_payments' AS relation, 'payment_sequential' AS column_name, count(*) FILTER (WHERE payment_sequential IS NULL) AS failures FROM stg_order_payments
+    UNION ALL
+    SELECT 'stg_order_payments' AS relation, 'payment_type' AS column_name, count(*) FILTER (WHERE payment_type IS NULL) AS failures FROM stg_order_payments
+    UNION ALL
+    SELECT 'stg_order_reviews' AS relation, 'review_id' AS column_name, count(*) FILTER (WHERE review_id IS NULL) AS failures FROM stg_order_reviews
+    UNION ALL
+    SELECT 'stg_order_reviews' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM stg_order_reviews
+    UNION ALL
+    SELECT 'stg_order_reviews' AS relation, 'review_score' AS column_name, count(*) FILTER (WHERE review_score IS NULL) AS failures FROM stg_order_reviews
+    UNION ALL
+    SELECT 'stg_orders' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM stg_orders
+    UNION ALL
+    SELECT 'stg_orders' AS relation, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS failures FROM stg_orders
+    UNION ALL
+    SELECT 'stg_orders' AS relation, 'order_status' AS column_name, count(*) FILTER (WHERE order_status IS NULL) AS failures FROM stg_orders
+    UNION ALL
+    SELECT 'stg_products' AS relation, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS failures FROM stg_products
+    UNION ALL
+    SELECT 'stg_sellers' AS relation, 'seller_id' AS column_name, count(*) FILTER (WHERE seller_id IS NULL) AS failures FROM stg_sellers
+    UNION ALL
+    SELECT 'stg_category_translation' AS relation, 'product_category_name' AS column_name, count(*) FILTER (WHERE product_category_name IS NULL) AS failures FROM stg_category_translation
+    UNION ALL
+    SELECT 'stg_category_translation' AS relation, 'product_category_name_english' AS column_name, count(*) FILTER (WHERE product_category_name_english IS NULL) AS failures FROM stg_category_translation
+    UNION ALL
+    SELECT 'int_orders_enriched' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM int_orders_enriched
+    UNION ALL
+    SELECT 'int_orders_enriched' AS relation, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS failures FROM int_orders_enriched
+    UNION ALL
+    SELECT 'int_order_items_enriched' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM int_order_items_enriched
+    UNION ALL
+    SELECT 'int_order_items_enriched' AS relation, 'order_item_id' AS column_name, count(*) FILTER (WHERE order_item_id IS NULL) AS failures FROM int_order_items_enriched
+    UNION ALL
+    SELECT 'int_order_items_enriched' AS relation, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS failures FROM int_order_items_enriched
+    UNION ALL
+    SELECT 'int_order_items_enriched' AS relation, 'seller_id' AS column_name, count(*) FILTER (WHERE seller_id IS NULL) AS failures FROM int_order_items_enriched
+    UNION ALL
+    SELECT 'dim_customers' AS relation, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS failures FROM dim_customers
+    UNION ALL
+    SELECT 'dim_customers' AS relation, 'customer_unique_id' AS column_name, count(*) FILTER (WHERE customer_unique_id IS NULL) AS failures FROM dim_customers
+    UNION ALL
+    SELECT 'dim_products' AS relation, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS failures FROM dim_products
+    UNION ALL
+    SELECT 'dim_sellers' AS relation, 'seller_id' AS column_name, count(*) FILTER (WHERE seller_id IS NULL) AS failures FROM dim_sellers
+    UNION ALL
+    SELECT 'dim_dates' AS relation, 'date_day' AS column_name, count(*) FILTER (WHERE date_day IS NULL) AS failures FROM dim_dates
+    UNION ALL
+    SELECT 'fact_orders' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM fact_orders
+    UNION ALL
+    SELECT 'fact_orders' AS relation, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS failures FROM fact_orders
+    UNION ALL
+    SELECT 'fact_orders' AS relation, 'order_purchase_date' AS column_name, count(*) FILTER (WHERE order_purchase_date IS NULL) AS failures FROM fact_orders
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'order_item_key' AS column_name, count(*) FILTER (WHERE order_item_key IS NULL) AS failures FROM fact_order_items
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM fact_order_items
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'order_item_id' AS column_name, count(*) FILTER (WHERE order_item_id IS NULL) AS failures FROM fact_order_items
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'product_id' AS column_name, count(*) FILTER (WHERE product_id IS NULL) AS failures FROM fact_order_items
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'seller_id' AS column_name, count(*) FILTER (WHERE seller_id IS NULL) AS failures FROM fact_order_items
+    UNION ALL
+    SELECT 'fact_payments' AS relation, 'payment_key' AS column_name, count(*) FILTER (WHERE payment_key IS NULL) AS failures FROM fact_payments
+    UNION ALL
+    SELECT 'fact_payments' AS relation, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM fact_payments
+    UNION ALL
+    SELECT 'fact_payments' AS relation, 'payment_sequential' AS column_name, count(*) FILTER (WHERE payment_sequential IS NULL) AS failures FROM fact_payments
+    UNION ALL
+    SELECT 'fact_payments' AS relation, 'payment_type' AS column_name, count(*) FILTER (WHERE payment_type IS NULL) AS failures FROM fact_payments
+),
+uniques AS (
+    SELECT 'customers' AS relation, 'customer_id' AS column_name, (SELECT count(*) FROM (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'order_headers' AS relation, 'order_id' AS column_name, (SELECT count(*) FROM (SELECT order_id FROM order_headers WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'products' AS relation, 'product_id' AS column_name, (SELECT count(*) FROM (SELECT product_id FROM products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'sellers' AS relation, 'seller_id' AS column_name, (SELECT count(*) FROM (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'product_category_name_translation' AS relation, 'product_category_name' AS column_name, (SELECT count(*) FROM (SELECT product_category_name FROM product_category_name_translation WHERE product_category_name IS NOT NULL GROUP BY product_category_name HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_customers' AS relation, 'customer_id' AS column_name, (SELECT count(*) FROM (SELECT customer_id FROM stg_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_orders' AS relation, 'order_id' AS column_name, (SELECT count(*) FROM (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_products' AS relation, 'product_id' AS column_name, (SELECT count(*) FROM (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_sellers' AS relation, 'seller_id' AS column_name, (SELECT count(*) FROM (SELECT seller_id FROM stg_sellers WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_category_translation' AS relation, 'product_category_name' AS column_name, (SELECT count(*) FROM (SELECT product_category_name FROM stg_category_translation WHERE product_category_name IS NOT NULL GROUP BY product_category_name HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'int_orders_enriched' AS relation, 'order_id' AS column_name, (SELECT count(*) FROM (SELECT order_id FROM int_orders_enriched WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'dim_customers' AS relation, 'customer_id' AS column_name, (SELECT count(*) FROM (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'dim_products' AS relation, 'product_id' AS column_name, (SELECT count(*) FROM (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'dim_sellers' AS relation, 'seller_id' AS column_name, (SELECT count(*) FROM (SELECT seller_id FROM dim_sellers WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'dim_dates' AS relation, 'date_day' AS column_name, (SELECT count(*) FROM (SELECT date_day FROM dim_dates WHERE date_day IS NOT NULL GROUP BY date_day HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'fact_orders' AS relation, 'order_id' AS column_name, (SELECT count(*) FROM (SELECT order_id FROM fact_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'order_item_key' AS column_name, (SELECT count(*) FROM (SELECT order_item_key FROM fact_order_items WHERE order_item_key IS NOT NULL GROUP BY order_item_key HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'fact_payments' AS relation, 'payment_key' AS column_name, (SELECT count(*) FROM (SELECT payment_key FROM fact_payments WHERE payment_key IS NOT NULL GROUP BY payment_key HAVING count(*) > 1)) AS failures
+),
+related AS (
+    SELECT 'fact_orders' AS relation, 'customer_id' AS column_name, 'dim_customers.customer_id' AS parent, (SELECT count(*) FROM fact_orders AS c WHERE c.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_customers AS p WHERE p.customer_id = c.customer_id)) AS failures
+    UNION ALL
+    SELECT 'fact_orders' AS relation, 'order_purchase_date' AS column_name, 'dim_dates.date_day' AS parent, (SELECT count(*) FROM fact_orders AS c WHERE c.order_purchase_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_dates AS p WHERE p.date_day = c.order_purchase_date)) AS failures
+    UNION ALL
+    SELECT 'fact_orders' AS relation, 'order_delivered_customer_date' AS column_name, 'dim_dates.date_day' AS parent, (SELECT count(*) FROM fact_orders AS c WHERE c.order_delivered_customer_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_dates AS p WHERE p.date_day = c.order_delivered_customer_date)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'order_id' AS column_name, 'fact_orders.order_id' AS parent, (SELECT count(*) FROM fact_order_items AS c WHERE c.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fact_orders AS p WHERE p.order_id = c.order_id)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'product_id' AS column_name, 'dim_products.product_id' AS parent, (SELECT count(*) FROM fact_order_items AS c WHERE c.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_products AS p WHERE p.product_id = c.product_id)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'seller_id' AS column_name, 'dim_sellers.seller_id' AS parent, (SELECT count(*) FROM fact_order_items AS c WHERE c.seller_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_sellers AS p WHERE p.seller_id = c.seller_id)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'shipping_limit_date_day' AS column_name, 'dim_dates.date_day' AS parent, (SELECT count(*) FROM fact_order_items AS c WHERE c.shipping_limit_date_day IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_dates AS p WHERE p.date_day = c.shipping_limit_date_day)) AS failures
+    UNION ALL
+    SELECT 'fact_payments' AS relation, 'order_id' AS column_name, 'fact_orders.order_id' AS parent, (SELECT count(*) FROM fact_payments AS c WHERE c.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fact_orders AS p WHERE p.order_id = c.order_id)) AS failures
+)
+SELECT 'not_null' AS test, relation, column_name, failures, failures = 0 AS passed FROM not_null
+UNION ALL
+SELECT 'unique', relation, column_name, failures, failures = 0 FROM uniques
+UNION ALL
+SELECT 'relationships', relation, column_name, failures, failures = 0 FROM related

@@ -1,0 +1,19 @@
+-- Non-NULL mart child values with no parent.
+, counts AS (
+    SELECT 'fact_orders' AS relation, 'customer_id' AS column_name, 'dim_customers.customer_id' AS parent, (SELECT count(*) FROM fact_orders AS c WHERE c.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_customers AS p WHERE p.customer_id = c.customer_id)) AS failures
+    UNION ALL
+    SELECT 'fact_orders' AS relation, 'order_purchase_date' AS column_name, 'dim_dates.date_day' AS parent, (SELECT count(*) FROM fact_orders AS c WHERE c.order_purchase_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_dates AS p WHERE p.date_day = c.order_purchase_date)) AS failures
+    UNION ALL
+    SELECT 'fact_orders' AS relation, 'order_delivered_customer_date' AS column_name, 'dim_dates.date_day' AS parent, (SELECT count(*) FROM fact_orders AS c WHERE c.order_delivered_customer_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_dates AS p WHERE p.date_day = c.order_delivered_customer_date)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'order_id' AS column_name, 'fact_orders.order_id' AS parent, (SELECT count(*) FROM fact_order_items AS c WHERE c.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fact_orders AS p WHERE p.order_id = c.order_id)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'product_id' AS column_name, 'dim_products.product_id' AS parent, (SELECT count(*) FROM fact_order_items AS c WHERE c.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_products AS p WHERE p.product_id = c.product_id)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'seller_id' AS column_name, 'dim_sellers.seller_id' AS parent, (SELECT count(*) FROM fact_order_items AS c WHERE c.seller_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_sellers AS p WHERE p.seller_id = c.seller_id)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'shipping_limit_date_day' AS column_name, 'dim_dates.date_day' AS parent, (SELECT count(*) FROM fact_order_items AS c WHERE c.shipping_limit_date_day IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_dates AS p WHERE p.date_day = c.shipping_limit_date_day)) AS failures
+    UNION ALL
+    SELECT 'fact_payments' AS relation, 'order_id' AS column_name, 'fact_orders.order_id' AS parent, (SELECT count(*) FROM fact_payments AS c WHERE c.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fact_orders AS p WHERE p.order_id = c.order_id)) AS failures
+)
+SELECT relation, column_name, parent, failures, failures = 0 AS passed FROM counts

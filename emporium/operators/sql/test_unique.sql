@@ -1,0 +1,39 @@
+-- Repeated non-NULL values of every declared unique column across layers.
+, counts AS (
+    SELECT 'customers' AS relation, 'customer_id' AS column_name, (SELECT count(*) FROM (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'order_headers' AS relation, 'order_id' AS column_name, (SELECT count(*) FROM (SELECT order_id FROM order_headers WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'products' AS relation, 'product_id' AS column_name, (SELECT count(*) FROM (SELECT product_id FROM products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'sellers' AS relation, 'seller_id' AS column_name, (SELECT count(*) FROM (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'product_category_name_translation' AS relation, 'product_category_name' AS column_name, (SELECT count(*) FROM (SELECT product_category_name FROM product_category_name_translation WHERE product_category_name IS NOT NULL GROUP BY product_category_name HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_customers' AS relation, 'customer_id' AS column_name, (SELECT count(*) FROM (SELECT customer_id FROM stg_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_orders' AS relation, 'order_id' AS column_name, (SELECT count(*) FROM (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_products' AS relation, 'product_id' AS column_name, (SELECT count(*) FROM (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_sellers' AS relation, 'seller_id' AS column_name, (SELECT count(*) FROM (SELECT seller_id FROM stg_sellers WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'stg_category_translation' AS relation, 'product_category_name' AS column_name, (SELECT count(*) FROM (SELECT product_category_name FROM stg_category_translation WHERE product_category_name IS NOT NULL GROUP BY product_category_name HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'int_orders_enriched' AS relation, 'order_id' AS column_name, (SELECT count(*) FROM (SELECT order_id FROM int_orders_enriched WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'dim_customers' AS relation, 'customer_id' AS column_name, (SELECT count(*) FROM (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'dim_products' AS relation, 'product_id' AS column_name, (SELECT count(*) FROM (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'dim_sellers' AS relation, 'seller_id' AS column_name, (SELECT count(*) FROM (SELECT seller_id FROM dim_sellers WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'dim_dates' AS relation, 'date_day' AS column_name, (SELECT count(*) FROM (SELECT date_day FROM dim_dates WHERE date_day IS NOT NULL GROUP BY date_day HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'fact_orders' AS relation, 'order_id' AS column_name, (SELECT count(*) FROM (SELECT order_id FROM fact_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'fact_order_items' AS relation, 'order_item_key' AS column_name, (SELECT count(*) FROM (SELECT order_item_key FROM fact_order_items WHERE order_item_key IS NOT NULL GROUP BY order_item_key HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'fact_payments' AS relation, 'payment_key' AS column_name, (SELECT count(*) FROM (SELECT payment_key FROM fact_payments WHERE payment_key IS NOT NULL GROUP BY payment_key HAVING count(*) > 1)) AS failures
+)
+SELECT relation, column_name, failures, failures = 0 AS passed FROM counts

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import reports
+from emporium.contracts import RAW_TABLES
+from emporium.operators import profile, quality, reports
 from emporium.plans.build import Warehouse
+from emporium.session import checkpoint_root, warehouse_root
+from emporium.sources.raw import read_raw_tables, try_read_table
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -180,3 +183,131 @@ def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery days per state with exact median and 90th percentile."""
     wh = _wh(spark, source_dir)
     return reports.delivery_performance(wh.fact_orders, wh.dim_customers)
+
+
+# Quality --------------------------------------------------------------------------
+def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return read_raw_tables(spark, source_dir)
+
+
+def check_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw table exists with exactly its contracted columns in order."""
+    tables = {c.name: try_read_table(spark, source_dir, c.name) for c in RAW_TABLES}
+    return quality.check_schema(spark, tables)
+
+
+def check_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blank required values per raw (table, column)."""
+    return quality.check_required(_raw(spark, source_dir))
+
+
+def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicated key groups per raw unique key."""
+    return quality.check_unique_keys(_raw(spark, source_dir))
+
+
+def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw child rows without a parent, per raw relationship."""
+    return quality.check_orphans(_raw(spark, source_dir))
+
+
+def all_relations(wh: Warehouse) -> dict[str, DataFrame]:
+    """Raw, staged, intermediate and mart relations by name."""
+    relations = dict(wh.raw)
+    relations.update(wh.staged())
+    relations["int_orders_enriched"] = wh.int_orders_enriched
+    relations["int_order_items_enriched"] = wh.int_order_items_enriched
+    relations.update(wh.marts())
+    return relations
+
+
+def test_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts for every declared not-null column across layers."""
+    return quality.test_not_null(all_relations(_wh(spark, source_dir)))
+
+
+def test_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated non-NULL values for every declared unique column across layers."""
+    return quality.test_unique(all_relations(_wh(spark, source_dir)))
+
+
+def test_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart child values without a parent, per declared relationship."""
+    return quality.test_relationships(all_relations(_wh(spark, source_dir)))
+
+
+def declared_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All declared tests over raw, staged, intermediate and mart relations.
+
+    The marts are materialized once (reliable checkpoints in the session's
+    checkpoint folder) so the tests do not rebuild them per test.
+    """
+    checkpoint_root(spark)
+    wh = _wh(spark, source_dir)
+    relations = all_relations(wh)
+    for name in ("int_orders_enriched", "int_order_items_enriched", *wh.marts()):
+        relations[name] = relations[name].checkpoint(eager=True)
+    return quality.declared_test_suite(relations)
+
+
+# Profiles -------------------------------------------------------------------------
+def _stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return _union_all([profile.column_stats(spark, name, df) for name, df in raw.items()])
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count, column count and column names of each raw table."""
+    raw = _raw(spark, source_dir)
+    return _union_all([profile.profile_shape(spark, name, df) for name, df in raw.items()])
+
+
+def profile_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inferred type of each raw text column."""
+    return profile.profile_types(_stats(spark, source_dir))
+
+
+def profile_missing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns with NULLs in each raw table, with count and percent."""
+    return profile.profile_missing(_stats(spark, source_dir))
+
+
+def profile_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus full-row copies in each raw table."""
+    raw = _raw(spark, source_dir)
+    return _union_all([profile.profile_duplicate_rows(name, df) for name, df in raw.items()])
+
+
+def profile_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct non-NULL values of every raw column."""
+    return profile.profile_cardinality(_stats(spark, source_dir))
+
+
+def profile_candidate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw columns with no NULL and no repeated value."""
+    return profile.profile_candidate_keys(_stats(spark, source_dir))
+
+
+def profile_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten stored rows of each raw table."""
+    raw = _raw(spark, source_dir)
+    return _union_all([profile.profile_sample(name, df) for name, df in raw.items()])
+
+
+def dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column statistic of every raw table, one row per (table, column).
+
+    The ten-row samples are a side output, written under the warehouse
+    folder (``profiles/samples``), replacing the previous samples.
+    """
+    raw = _raw(spark, source_dir)
+    samples = _union_all([profile.profile_sample(name, df) for name, df in raw.items()])
+    samples.write.mode("overwrite").parquet(f"{warehouse_root(spark)}/profiles/samples")
+    return profile.dataset_profile(spark, raw)
