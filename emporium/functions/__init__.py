@@ -1,25 +1,7 @@
 """Column expressions shared by every layer: cleaning, strict casts,
 exact rounding of decimal measures and calendar attributes.
 
-All of them are built from ``pyspark.sql.functions`` so they run inside
+They are written as Spark SQL expression text, handed to Spark in one
+``selectExpr`` or ``expr`` call per projection, so they run inside
 whole-stage code generation; none is a Python UDF.
 """
-
-from emporium.functions.calendar import calendar_attributes, whole_days_between
-from emporium.functions.cleaning import blank, clean, converted, is_blank
-from emporium.functions.measures import exact_mean, mean_to_scale, money, percent, ratio, round2
-
-__all__ = [
-    "blank",
-    "calendar_attributes",
-    "clean",
-    "converted",
-    "exact_mean",
-    "is_blank",
-    "mean_to_scale",
-    "money",
-    "percent",
-    "ratio",
-    "round2",
-    "whole_days_between",
-]

@@ -1,12 +1,9 @@
-"""Calendar attributes of a date and whole-day durations."""
+"""Calendar attributes of a date and whole-day durations, as SQL expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def whole_days_between(start: Column, end: Column) -> Column:
+def whole_days_between(start: str, end: str) -> str:
     """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero.
 
     On zone-less timestamps the difference is a day-time interval, so daylight
@@ -14,30 +11,30 @@ def whole_days_between(start: Column, end: Column) -> Column:
     day and a delivery 36 hours before purchase is minus one.  NULL when
     either side is NULL.
     """
-    return F.extract(F.lit("DAY"), end - start).cast("int")
+    return f"CAST(extract(DAY FROM ({end} - {start})) AS int)"
 
 
-def calendar_attributes(day: Column) -> list[Column]:
+def calendar_attributes(day: str) -> list[str]:
     """The twelve attributes of a calendar day, in dimension column order.
 
     day_of_week runs from 0 (Sunday) to 6 (Saturday); iso_year and
     iso_week_of_year follow ISO 8601; calendar_week_of_year counts 7-day
     blocks from 1 January; month_name is the English name padded to 9.
     """
-    day_of_week = F.dayofweek(day) - 1
-    iso_year = F.extract(F.lit("YEAROFWEEK"), day).cast("int")
-    iso_week = F.weekofyear(day)
+    dow = f"(dayofweek({day}) - 1)"
+    iso_year = f"CAST(extract(YEAROFWEEK FROM {day}) AS int)"
+    iso_week = f"weekofyear({day})"
     return [
-        F.year(day).alias("year"),
-        F.quarter(day).alias("quarter"),
-        F.month(day).alias("month"),
-        F.dayofmonth(day).alias("day_of_month"),
-        day_of_week.alias("day_of_week"),
-        iso_year.alias("iso_year"),
-        iso_week.alias("iso_week_of_year"),
-        F.format_string("%04d-%02d", iso_year, iso_week).alias("iso_year_week"),
-        (F.floor((F.dayofyear(day) - 1) / 7) + 1).cast("int").alias("calendar_week_of_year"),
-        F.date_format(day, "yyyy-MM").alias("year_month"),
-        F.rpad(F.date_format(day, "MMMM"), 9, " ").alias("month_name"),
-        day_of_week.isin(0, 6).alias("is_weekend"),
+        f"year({day}) AS year",
+        f"quarter({day}) AS quarter",
+        f"month({day}) AS month",
+        f"dayofmonth({day}) AS day_of_month",
+        f"{dow} AS day_of_week",
+        f"{iso_year} AS iso_year",
+        f"{iso_week} AS iso_week_of_year",
+        f"format_string('%04d-%02d', {iso_year}, {iso_week}) AS iso_year_week",
+        f"CAST((dayofyear({day}) - 1) div 7 + 1 AS int) AS calendar_week_of_year",
+        f"date_format({day}, 'yyyy-MM') AS year_month",
+        f"rpad(date_format({day}, 'MMMM'), 9, ' ') AS month_name",
+        f"{dow} IN (0, 6) AS is_weekend",
     ]

@@ -1,4 +1,10 @@
-"""Cleaning and strict type conversion of raw text columns."""
+"""Cleaning and strict type conversion of raw text columns.
+
+The helpers return Spark SQL expression text.  A whole projection is then
+handed to Spark in one ``selectExpr`` call, which keeps plan construction
+cheap however many columns a table has, and every expression still runs
+inside whole-stage code generation.
+"""
 
 from __future__ import annotations
 
@@ -9,41 +15,52 @@ from pyspark.sql import functions as F
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def clean(c: str | Column) -> Column:
+def clean_sql(column: str) -> str:
     """Trim leading and trailing U+0020 spaces; an empty result becomes NULL.
 
-    Tabs and line breaks are kept: ``trim`` removes the space character only.
+    ``trim`` removes the space character only, so tabs and line breaks stay.
     """
-    return F.nullif(F.trim(_col(c)), F.lit(""))
+    return f"nullif(trim({quote(column)}), '')"
 
 
-def is_blank(c: str | Column) -> Column:
+def blank_sql(column: str) -> str:
     """True when the value is NULL, empty or only U+0020 spaces."""
-    return F.coalesce(F.trim(_col(c)), F.lit("")) == F.lit("")
-
-
-def blank(c: str | Column) -> Column:
-    """Alias of :func:`is_blank` for use in filters."""
-    return is_blank(c)
+    return f"(coalesce(trim({quote(column)}), '') = '')"
 
 
-def converted(c: str | Column, type_name: str, label: str) -> Column:
-    """Clean ``c`` and convert it to ``type_name``, failing the job on a bad value.
+def converted_sql(column: str, type_name: str, label: str) -> str:
+    """Clean ``column`` and convert it to ``type_name``, failing the job on a bad value.
 
     NULL and blank values become NULL.  Any other value that does not convert
     (bad syntax, out of range, too many integer digits for a decimal, a
     timestamp not in 'YYYY-MM-DD HH:MM:SS' form) raises an error naming the
-    column and the value, whatever the session's ANSI setting.  Decimals round
-    extra fraction digits half away from zero.
+    column and the value, whatever the session's ANSI setting.  Decimals
+    round extra fraction digits half away from zero.
     """
-    value = clean(c)
-    typed = value.try_cast(type_name)
-    bad = value.isNotNull() & typed.isNull()
+    value = clean_sql(column)
+    typed = f"try_cast({value} AS {type_name})"
+    bad = f"{value} IS NOT NULL AND {typed} IS NULL"
     if type_name == "timestamp_ntz":
-        bad = value.isNotNull() & (typed.isNull() | ~value.rlike(TIMESTAMP_PATTERN))
-    message = F.concat(F.lit(f"cannot convert {label} to {type_name}: '"), value, F.lit("'"))
-    return F.when(bad, F.raise_error(message)).otherwise(typed)
+        bad = f"{value} IS NOT NULL AND ({typed} IS NULL OR NOT {value} RLIKE '{TIMESTAMP_PATTERN}')"
+    message = f"concat('cannot convert {label} to {type_name}: \"', {value}, '\"')"
+    return f"CASE WHEN {bad} THEN raise_error({message}) ELSE {typed} END"
+
+
+def clean(column: str) -> Column:
+    """:func:`clean_sql` as a Column."""
+    return F.expr(clean_sql(column))
+
+
+def is_blank(column: str) -> Column:
+    """:func:`blank_sql` as a Column."""
+    return F.expr(blank_sql(column))
+
+
+def converted(column: str, type_name: str, label: str) -> Column:
+    """:func:`converted_sql` as a Column."""
+    return F.expr(converted_sql(column, type_name, label))

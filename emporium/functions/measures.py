@@ -6,6 +6,9 @@ round twice, and a double cannot hold most cents exactly.  These helpers
 work on exact integers instead: a ratio is scaled to whole hundredths and
 divided with integral division, which is exact for any size that fits in
 38 digits.
+
+Each helper returns Spark SQL expression text over its argument
+expressions; :func:`col` wraps one as a Column.
 """
 
 from __future__ import annotations
@@ -14,57 +17,50 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REPORT_DECIMAL = "decimal(38,2)"
-_WHOLE = "decimal(38,0)"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def col(sql: str, name: str | None = None) -> Column:
+    """An expression as a Column, optionally named."""
+    return F.expr(f"{sql} AS `{name}`" if name else sql)
 
 
-def money(c: str | Column) -> Column:
+def money(expr: str) -> str:
     """A report amount: rounded half away from zero to cents, as decimal(38,2)."""
-    return F.round(_col(c), 2).cast(REPORT_DECIMAL)
+    return f"CAST(round({expr}, 2) AS {REPORT_DECIMAL})"
 
 
-def round2(c: str | Column) -> Column:
+def round2(expr: str) -> str:
     """Round a double half away from zero to two places, as decimal(38,2).
 
     The double goes through its shortest decimal form first, as a database
     does when it turns a float into a numeric, so 9.1 stays 9.10.
     """
-    return F.round(_col(c).cast("decimal(38,18)"), 2).cast(REPORT_DECIMAL)
-
-
-def _rounded_quotient(top: Column, bottom: Column) -> Column:
-    """top / bottom rounded half away from zero to an integer; NULL if bottom is 0."""
-    top = top.cast(_WHOLE)
-    bottom = F.nullif(bottom.cast(_WHOLE), F.lit(0).cast(_WHOLE))
-    magnitude = F.call_function("div", F.abs(top) * 2 + F.abs(bottom), F.abs(bottom) * 2)
-    negative = (top < 0) != (bottom < 0)
-    return F.when(negative, -magnitude).otherwise(magnitude)
+    return f"CAST(round(CAST({expr} AS decimal(38,18)), 2) AS {REPORT_DECIMAL})"
 
 
-def ratio(numerator: Column, denominator: Column, *, factor: int = 1, scale: int = 0) -> Column:
+def ratio(numerator: str, denominator: str, *, factor: int = 1, scale: int = 0) -> str:
     """factor * numerator / denominator, rounded once to two places, as decimal(38,2).
 
     Both sides hold exact values with at most ``scale`` fraction digits
     (0 for counts, 2 for money).  They are scaled to whole numbers and the
-    result is taken in whole hundredths by integral division, so the one
-    rounding is exact.  A zero or NULL denominator gives NULL.
+    result is taken in whole hundredths by integral division,
+    ``(2|top| + |bottom|) div (2|bottom|)``, so the one rounding is exact and
+    half away from zero.  A zero or NULL denominator gives NULL.
     """
-    unit = F.lit(10**scale)
-    top = (numerator * unit).cast(_WHOLE) * F.lit(factor * 100)
-    bottom = (denominator * unit).cast(_WHOLE)
-    hundredths = _rounded_quotient(top, bottom)
-    return (hundredths.cast(_WHOLE) / F.lit(100)).cast(REPORT_DECIMAL)
+    unit = 10**scale
+    top = f"(CAST(({numerator}) * {unit} AS decimal(38,0)) * {factor * 100})"
+    bottom = f"nullif(CAST(({denominator}) * {unit} AS decimal(38,0)), 0)"
+    magnitude = f"((abs({top}) * 2 + abs({bottom})) div (abs({bottom}) * 2))"
+    signed = f"CASE WHEN ({top} < 0) <> ({bottom} < 0) THEN -{magnitude} ELSE {magnitude} END"
+    return f"CAST(CAST({signed} AS decimal(38,0)) / 100 AS {REPORT_DECIMAL})"
 
 
-def exact_mean(total: Column, count: Column, *, total_scale: int = 0) -> Column:
+def exact_mean(total: str, count: str, *, total_scale: int = 0) -> str:
     """Mean ``total / count`` rounded once to two places; NULL when count is 0."""
     return ratio(total, count, scale=total_scale)
 
 
-def percent(part: Column, whole: Column, *, scale: int = 0) -> Column:
+def percent(part: str, whole: str, *, scale: int = 0) -> str:
     """100 * part / whole rounded once to two places; NULL when whole is 0 or NULL.
 
     ``part`` and ``whole`` have at most ``scale`` fraction digits (0 for
@@ -73,11 +69,11 @@ def percent(part: Column, whole: Column, *, scale: int = 0) -> Column:
     return ratio(part, whole, factor=100, scale=scale)
 
 
-def mean_to_scale(total: Column, count: Column, scale: int) -> Column:
+def mean_to_scale(total: str, count: str, scale: int) -> str:
     """Mean of integer values rounded half up to ``scale`` places, as decimal(38, scale).
 
     The quotient is taken with 27 fraction digits before the one rounding,
     so the result is exact for any realistic count.
     """
-    quotient = F.try_divide(total.cast("decimal(31,20)"), count.cast("decimal(20,0)"))
-    return F.round(quotient, scale).cast(f"decimal(38,{scale})")
+    quotient = f"try_divide(CAST({total} AS decimal(31,20)), CAST({count} AS decimal(20,0)))"
+    return f"CAST(round({quotient}, {scale}) AS decimal(38,{scale}))"

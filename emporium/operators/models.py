@@ -1,6 +1,10 @@
 """Enriched views, dimensions and facts of the star schema.
 
-Inputs are staged tables.  Children (payments, reviews) are aggregated per
+Inputs are staged tables.  Join strategies are left to the planner: it
+broadcasts a side only when that side's size estimate is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans
+with the measured size of each shuffle, so a dimension that grows with the
+data falls back to a sort-merge join by itself.  Children (payments, reviews) are aggregated per
 order *before* they are joined, so an order never fans out; lookups are left
 joins so unmatched rows stay.  Joins on ``order_id`` share one hash
 partitioning, so the enriched order view shuffles each input once.
@@ -12,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.calendar import calendar_attributes, whole_days_between
-from emporium.functions.measures import mean_to_scale
-from emporium.operators.joins import broadcast_if_small
+from emporium.functions.measures import col, mean_to_scale
 
 PRODUCT_MEASURES = (
     "product_name_length",
@@ -29,16 +32,16 @@ PRODUCT_MEASURES = (
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order: sum of payment values and number of payment rows."""
     return payments.groupBy("order_id").agg(
-        F.sum("payment_value").alias("total_payment_value"),
-        F.count(F.lit(1)).alias("payment_count"),
+        F.expr("sum(payment_value) AS total_payment_value"),
+        F.expr("count(1) AS payment_count"),
     )
 
 
 def review_summary(reviews: DataFrame) -> DataFrame:
     """Per order: exact mean of non-NULL scores (16 places) and number of review rows."""
     return reviews.groupBy("order_id").agg(
-        mean_to_scale(F.sum("review_score"), F.count("review_score"), 16).alias("average_review_score"),
-        F.count(F.lit(1)).alias("review_count"),
+        col(mean_to_scale("sum(review_score)", "count(review_score)", 16), "average_review_score"),
+        F.expr("count(1) AS review_count"),
     )
 
 
@@ -83,10 +86,13 @@ def int_orders_enriched(
 
 
 def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Each staged product with its English category; NULL when untranslated."""
-    lookup = broadcast_if_small(
-        translation.select("product_category_name", "product_category_name_english")
-    )
+    """Each staged product with its English category; NULL when untranslated.
+
+    The translation list is small, so the planner broadcasts it when its
+    size estimate is under the broadcast threshold; nothing forces a
+    broadcast of a table whose size is not known.
+    """
+    lookup = translation.select("product_category_name", "product_category_name_english")
     return products.join(lookup, "product_category_name", "left").select(
         "product_id", "product_category_name", "product_category_name_english", *PRODUCT_MEASURES
     )
@@ -126,22 +132,20 @@ def dim_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     statuses count; customers without orders get 0, 0.00 and NULL times.
     """
     per_customer = orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("total_payment_value").alias("lifetime_payment_value"),
-        F.min("order_purchase_timestamp").alias("first_order_at"),
-        F.max("order_purchase_timestamp").alias("last_order_at"),
+        F.expr("count(1) AS total_orders"),
+        F.expr("sum(total_payment_value) AS lifetime_payment_value"),
+        F.expr("min(order_purchase_timestamp) AS first_order_at"),
+        F.expr("max(order_purchase_timestamp) AS last_order_at"),
     )
     joined = customers.join(per_customer, "customer_id", "left")
-    return joined.select(
+    return joined.selectExpr(
         "customer_id",
         "customer_unique_id",
         "customer_zip_code_prefix",
         "customer_city",
         "customer_state",
-        F.coalesce("total_orders", F.lit(0).cast("bigint")).alias("total_orders"),
-        F.coalesce("lifetime_payment_value", F.lit(0))
-        .cast("decimal(22,2)")
-        .alias("lifetime_payment_value"),
+        "coalesce(total_orders, 0L) AS total_orders",
+        "CAST(coalesce(lifetime_payment_value, 0) AS decimal(22,2)) AS lifetime_payment_value",
         "first_order_at",
         "last_order_at",
     )
@@ -158,21 +162,15 @@ def date_bounds(orders: DataFrame, items: DataFrame) -> DataFrame:
     Each table is reduced to its own bounds first (a partial aggregate per
     task), then the two one-row results are combined, so nothing is shuffled.
     """
-    order_bounds = orders.agg(
-        F.least(
-            F.min(F.to_date("order_purchase_timestamp")),
-            F.min(F.to_date("order_delivered_customer_date")),
-        ).alias("low"),
-        F.greatest(
-            F.max(F.to_date("order_purchase_timestamp")),
-            F.max(F.to_date("order_delivered_customer_date")),
-        ).alias("high"),
+    order_bounds = orders.selectExpr(
+        "least(min(to_date(order_purchase_timestamp)), min(to_date(order_delivered_customer_date))) AS low",
+        "greatest(max(to_date(order_purchase_timestamp)), max(to_date(order_delivered_customer_date))) AS high",
     )
-    item_bounds = items.agg(
-        F.min(F.to_date("shipping_limit_date")).alias("low"),
-        F.max(F.to_date("shipping_limit_date")).alias("high"),
+    item_bounds = items.selectExpr(
+        "min(to_date(shipping_limit_date)) AS low",
+        "max(to_date(shipping_limit_date)) AS high",
     )
-    return order_bounds.unionByName(item_bounds).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return order_bounds.unionByName(item_bounds).selectExpr("min(low) AS low", "max(high) AS high")
 
 
 def dim_dates(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -182,28 +180,26 @@ def dim_dates(orders: DataFrame, items: DataFrame) -> DataFrame:
     The calendar is generated from two bounds, so its size depends on the
     date span, not on the number of orders.
     """
-    spine = date_bounds(orders, items).select(F.explode(F.sequence("low", "high")).alias("date_day"))
-    day = F.col("date_day")
-    return spine.select(day, *calendar_attributes(day))
+    spine = date_bounds(orders, items).selectExpr("explode(sequence(low, high)) AS date_day")
+    return spine.selectExpr("date_day", *calendar_attributes("date_day"))
 
 
 def fact_orders(orders_enriched: DataFrame) -> DataFrame:
     """Order fact: enriched order measures with date keys and whole delivery days."""
-    purchased = F.col("order_purchase_timestamp")
-    delivered = F.col("order_delivered_customer_date")
-    return orders_enriched.select(
+    delivery_days = whole_days_between("order_purchase_timestamp", "order_delivered_customer_date")
+    return orders_enriched.selectExpr(
         "order_id",
         "customer_id",
         "order_status",
-        purchased.alias("order_purchase_timestamp"),
-        F.to_date(purchased).alias("order_purchase_date"),
-        delivered.alias("order_delivered_customer_timestamp"),
-        F.to_date(delivered).alias("order_delivered_customer_date"),
+        "order_purchase_timestamp",
+        "to_date(order_purchase_timestamp) AS order_purchase_date",
+        "order_delivered_customer_date AS order_delivered_customer_timestamp",
+        "to_date(order_delivered_customer_date) AS order_delivered_customer_date",
         "total_payment_value",
         "payment_count",
         "average_review_score",
         "review_count",
-        whole_days_between(purchased, delivered).alias("delivery_days"),
+        f"{delivery_days} AS delivery_days",
     )
 
 
@@ -213,24 +209,24 @@ def fact_order_items(items: DataFrame) -> DataFrame:
     ``items`` is the enriched item view (or any frame with the staged item
     columns).  A NULL key part or a NULL amount makes the key or total NULL.
     """
-    return items.select(
-        F.concat("order_id", F.lit("-"), F.col("order_item_id").cast("string")).alias("order_item_key"),
+    return items.selectExpr(
+        "concat(order_id, '-', CAST(order_item_id AS string)) AS order_item_key",
         "order_id",
         "order_item_id",
         "product_id",
         "seller_id",
         "shipping_limit_date",
-        F.to_date("shipping_limit_date").alias("shipping_limit_date_day"),
+        "to_date(shipping_limit_date) AS shipping_limit_date_day",
         "price",
         "freight_value",
-        (F.col("price") + F.col("freight_value")).alias("total_item_value"),
+        "price + freight_value AS total_item_value",
     )
 
 
 def fact_payments(payments: DataFrame) -> DataFrame:
     """Payment fact: text key ``order_id-payment_sequential`` and the staged columns."""
-    return payments.select(
-        F.concat("order_id", F.lit("-"), F.col("payment_sequential").cast("string")).alias("payment_key"),
+    return payments.selectExpr(
+        "concat(order_id, '-', CAST(payment_sequential AS string)) AS payment_key",
         "order_id",
         "payment_sequential",
         "payment_type",

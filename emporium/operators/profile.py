@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.functions.cleaning import TIMESTAMP_PATTERN
+from emporium.functions.cleaning import TIMESTAMP_PATTERN, quote
 
 # Inferred types, in the order they are tried.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -46,14 +46,14 @@ def column_list(spark: SparkSession, table_name: str, df: DataFrame) -> DataFram
     return spark.createDataFrame(rows, COLUMNS_SCHEMA)
 
 
-def _converts(value: Column) -> dict[str, Column]:
-    text = F.trim(value)
-    integral = text.rlike(INTEGER_PATTERN)
+def _converts(value: str) -> dict[str, str]:
+    text = f"trim({value})"
+    integral = f"{text} RLIKE '{INTEGER_PATTERN}'"
     return {
-        "int": integral & text.try_cast("int").isNotNull(),
-        "bigint": integral & text.try_cast("bigint").isNotNull(),
-        "double": text.rlike(DOUBLE_PATTERN),
-        "timestamp": text.rlike(TIMESTAMP_PATTERN) & text.try_cast("timestamp_ntz").isNotNull(),
+        "int": f"{integral} AND try_cast({text} AS int) IS NOT NULL",
+        "bigint": f"{integral} AND try_cast({text} AS bigint) IS NOT NULL",
+        "double": f"{text} RLIKE '{DOUBLE_PATTERN}'",
+        "timestamp": f"{text} RLIKE '{TIMESTAMP_PATTERN}' AND try_cast({text} AS timestamp_ntz) IS NOT NULL",
     }
 
 
@@ -65,39 +65,41 @@ def column_stats(spark: SparkSession, table_name: str, df: DataFrame) -> DataFra
     (ignoring surrounding spaces), else string; an empty table or an
     all-NULL column is string.
     """
-    cells = F.array(
-        *[F.struct(F.lit(i + 1).alias("position"), F.col(f"`{c}`").cast("string").alias("value")) for i, c in enumerate(df.columns)]
+    cells = ", ".join(
+        f"named_struct('position', {i + 1}, 'value', CAST({quote(c)} AS string))" for i, c in enumerate(df.columns)
     )
     per_value = (
-        df.select(F.explode(cells).alias("cell"))
-        .select("cell.position", "cell.value")
+        df.selectExpr(f"inline(array({cells}))")
         .groupBy("position", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.expr("count(1) AS n"))
     )
-    value = F.col("value")
-    converts = _converts(value)
+    converts = _converts("value")
     per_column = per_value.groupBy("position").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("missing_count"),
-        F.count(value).alias("unique_count"),
-        *[F.count_if(value.isNotNull() & ~ok).alias(f"not_{name}") for name, ok in converts.items()],
+        *[
+            F.expr(e)
+            for e in [
+                "sum(n) AS row_count",
+                "sum(CASE WHEN value IS NULL THEN n ELSE 0 END) AS missing_count",
+                "count(value) AS unique_count",
+                *[f"count_if(value IS NOT NULL AND NOT ({ok})) AS not_{name}" for name, ok in converts.items()],
+            ]
+        ]
     )
-    inferred = F.lit("string")
-    for name in reversed(list(converts)):
-        inferred = F.when((F.col("unique_count") > 0) & (F.col(f"not_{name}") == 0), F.lit(name)).otherwise(inferred)
+    inferred = " ".join(f"WHEN not_{name} = 0 THEN '{name}'" for name in converts)
+    inferred = f"CASE WHEN coalesce(unique_count, 0) = 0 THEN 'string' {inferred} ELSE 'string' END"
     # Every column of a table has one cell per row, so each column's cell
     # count is the row count; a column of an empty table has no cells.
     return (
         column_list(spark, table_name, df)
         .join(per_column, "position", "left")
-        .select(
+        .selectExpr(
             "table_name",
             "column_name",
             "position",
-            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-            F.coalesce("missing_count", F.lit(0)).cast("bigint").alias("missing_count"),
-            F.coalesce("unique_count", F.lit(0)).cast("bigint").alias("unique_count"),
-            inferred.alias("inferred_type"),
+            "CAST(coalesce(row_count, 0) AS bigint) AS row_count",
+            "CAST(coalesce(missing_count, 0) AS bigint) AS missing_count",
+            "CAST(coalesce(unique_count, 0) AS bigint) AS unique_count",
+            f"{inferred} AS inferred_type",
         )
     )
 

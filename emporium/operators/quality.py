@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.contracts import RAW_FOREIGN_KEYS, RAW_TABLES, ForeignKey, TableContract
-from emporium.functions.cleaning import is_blank
+from emporium.functions.cleaning import blank_sql, quote
 
 
 class QualityGateError(RuntimeError):
@@ -39,24 +39,19 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _passed(df: DataFrame) -> DataFrame:
-    return df.withColumn("passed", F.coalesce(F.col("failures") == 0, F.lit(False)))
+    return df.withColumn("passed", F.expr("coalesce(failures = 0, false)"))
 
 
-def _count_matches(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
-    """One row: for each name, the number of rows where its condition holds."""
-    return df.agg(*[F.count_if(cond).alias(name) for name, cond in conditions.items()])
+def _count_matches(df: DataFrame, conditions: dict[str, str]) -> DataFrame:
+    """One row: for each name, the number of rows where its SQL condition holds."""
+    return df.selectExpr(*[f"count_if({cond}) AS {quote(name)}" for name, cond in conditions.items()])
 
 
 def _long(wide: DataFrame, label_columns: dict[str, str], names: list[str], name_column: str) -> DataFrame:
     """Turn a one-row frame of counts into one row per name."""
-    stacked = wide.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias(name_column), F.col(f"`{n}`").cast("bigint").alias("failures")) for n in names])
-        ).alias("cell")
-    ).select("cell.*")
-    for column, value in label_columns.items():
-        stacked = stacked.withColumn(column, F.lit(value))
-    return stacked
+    pairs = ", ".join(f"'{n}', CAST({quote(n)} AS bigint)" for n in names)
+    labels = [f"'{value}' AS {column}" for column, value in label_columns.items()]
+    return wide.selectExpr(*labels, f"stack({len(names)}, {pairs}) AS ({name_column}, failures)")
 
 
 # Raw checks ----------------------------------------------------------------------
@@ -95,7 +90,7 @@ def check_required(
     for contract in contracts:
         if not contract.required or contract.name not in tables:
             continue
-        wide = _count_matches(tables[contract.name], {c: is_blank(c) for c in contract.required})
+        wide = _count_matches(tables[contract.name], {c: blank_sql(c) for c in contract.required})
         parts.append(_long(wide, {"table_name": contract.name}, list(contract.required), "column_name"))
     return _passed(_union(parts).select("table_name", "column_name", "failures"))
 
@@ -108,12 +103,8 @@ def duplicated_groups(df: DataFrame, key: tuple[str, ...], *, skip_nulls: bool =
     in one task.
     """
     if skip_nulls:
-        df = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-    return (
-        df.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).cast("bigint").alias("failures"))
-    )
+        df = df.where(" AND ".join(f"{quote(c)} IS NOT NULL" for c in key))
+    return df.groupBy(*key).agg(F.expr("count(1) AS n")).selectExpr("count_if(n > 1) AS failures")
 
 
 def check_unique_keys(
@@ -142,10 +133,11 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
     space-only child value is not an orphan; otherwise only NULL is skipped.
     Repeated child rows count each time.
     """
-    keep = ~is_blank(column) if skip_blank else F.col(column).isNotNull()
-    keys = parent.select(F.col(parent_column).alias("__parent_key"))
-    orphans = child.where(keep).select(column).join(keys, F.col(column) == F.col("__parent_key"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+    keep = f"NOT {blank_sql(column)}" if skip_blank else f"{quote(column)} IS NOT NULL"
+    values = child.where(keep).selectExpr(f"{quote(column)} AS __child_key")
+    keys = parent.selectExpr(f"{quote(parent_column)} AS __parent_key")
+    orphans = values.join(keys, F.col("__child_key") == F.col("__parent_key"), "left_anti")
+    return orphans.selectExpr("count(1) AS failures")
 
 
 def check_orphans(
@@ -249,7 +241,7 @@ def test_not_null(relations: dict[str, DataFrame], tests: list[tuple[str, str]]
         by_relation.setdefault(relation, []).append(column)
     parts = []
     for relation, columns in by_relation.items():
-        wide = _count_matches(relations[relation], {c: F.col(c).isNull() for c in columns})
+        wide = _count_matches(relations[relation], {c: f"{quote(c)} IS NULL" for c in columns})
         parts.append(_long(wide, {"relation": relation}, columns, "column_name"))
     return _passed(_union(parts).select("relation", "column_name", "failures"))
 

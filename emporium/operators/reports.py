@@ -21,7 +21,7 @@ spread over every task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.measures import exact_mean, money, percent, ratio, round2
@@ -33,13 +33,19 @@ UNKNOWN_CATEGORY = "unknown"
 SALES_COLUMNS = ("order_count", "item_count", "revenue", "freight_value", "customer_spend")
 
 
-def delivered_orders(orders_fact: DataFrame, *columns: str | Column) -> DataFrame:
-    """Order ids (and ``columns``) of orders whose status is exactly 'delivered'."""
-    return orders_fact.where(F.col("order_status") == DELIVERED).select("order_id", *columns)
+def _agg(*expressions: str) -> list:
+    return [F.expr(e) for e in expressions]
+
+
+def delivered_orders(orders_fact: DataFrame, *columns: str) -> DataFrame:
+    """Order ids (and ``columns``, SQL expressions) of orders whose status is exactly 'delivered'."""
+    return orders_fact.where(f"order_status = '{DELIVERED}'").selectExpr("order_id", *columns)
 
 
 def _item_measures(items_fact: DataFrame) -> DataFrame:
-    return items_fact.select("order_id", "product_id", "seller_id", "order_item_key", "price", "freight_value", "total_item_value")
+    return items_fact.select(
+        "order_id", "product_id", "seller_id", "order_item_key", "price", "freight_value", "total_item_value"
+    )
 
 
 def sales_by(joined: DataFrame, *keys: str) -> DataFrame:
@@ -49,53 +55,54 @@ def sales_by(joined: DataFrame, *keys: str) -> DataFrame:
     ``revenue_sum``, ``freight_sum`` and ``spend_sum``.
     """
     per_order = joined.groupBy("order_id", *keys).agg(
-        F.count("order_item_key").alias("item_count"),
-        F.sum("price").alias("revenue_sum"),
-        F.sum("freight_value").alias("freight_sum"),
-        F.sum("total_item_value").alias("spend_sum"),
+        *_agg(
+            "count(order_item_key) AS item_count",
+            "sum(price) AS revenue_sum",
+            "sum(freight_value) AS freight_sum",
+            "sum(total_item_value) AS spend_sum",
+        )
     )
     return per_order.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("item_count").alias("item_count"),
-        F.sum("revenue_sum").alias("revenue_sum"),
-        F.sum("freight_sum").alias("freight_sum"),
-        F.sum("spend_sum").alias("spend_sum"),
+        *_agg(
+            "count(1) AS order_count",
+            "sum(item_count) AS item_count",
+            "sum(revenue_sum) AS revenue_sum",
+            "sum(freight_sum) AS freight_sum",
+            "sum(spend_sum) AS spend_sum",
+        )
     )
 
 
-def _sales_columns() -> list[Column]:
-    return [
-        F.col("order_count"),
-        F.col("item_count"),
-        money("revenue_sum").alias("revenue"),
-        money("freight_sum").alias("freight_value"),
-        money("spend_sum").alias("customer_spend"),
-    ]
+SALES_MEASURES = (
+    "order_count",
+    "item_count",
+    f"{money('revenue_sum')} AS revenue",
+    f"{money('freight_sum')} AS freight_value",
+    f"{money('spend_sum')} AS customer_spend",
+)
 
 
 def monthly_revenue(items_fact: DataFrame, orders_fact: DataFrame, dates_dim: DataFrame) -> DataFrame:
     """Delivered sales per purchase month, through the calendar; month ascending."""
     orders = delivered_orders(orders_fact, "order_purchase_date").join(
-        dates_dim.select(F.col("date_day").alias("order_purchase_date"), "year_month"),
-        "order_purchase_date",
+        dates_dim.selectExpr("date_day AS order_purchase_date", "year_month"), "order_purchase_date"
     )
     joined = _item_measures(items_fact).join(orders.select("order_id", "year_month"), "order_id")
     return (
         sales_by(joined, "year_month")
-        .select("year_month", *_sales_columns())
+        .selectExpr("year_month", *SALES_MEASURES)
         .orderBy(F.asc_nulls_last("year_month"))
     )
 
 
 def _category_sales(items_fact: DataFrame, orders_fact: DataFrame, products_dim: DataFrame) -> DataFrame:
-    category = F.coalesce(F.col("product_category_name_english"), F.lit(UNKNOWN_CATEGORY))
     with_category = _item_measures(items_fact).join(
         products_dim.select("product_id", "product_category_name_english"), "product_id", "left"
     )
     joined = with_category.join(delivered_orders(orders_fact), "order_id").withColumn(
-        "product_category", category
+        "product_category", F.expr(f"coalesce(product_category_name_english, '{UNKNOWN_CATEGORY}')")
     )
-    return sales_by(joined, "product_category").select("product_category", *_sales_columns())
+    return sales_by(joined, "product_category").selectExpr("product_category", *SALES_MEASURES)
 
 
 def _by_revenue(df: DataFrame, tie: str) -> DataFrame:
@@ -127,17 +134,15 @@ def top_sellers(
     """
     joined = _item_measures(items_fact).join(delivered_orders(orders_fact), "order_id")
     per_seller = sales_by(joined, "seller_id")
-    sellers = sellers_dim.groupBy("seller_id", "seller_city", "seller_state").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    ranked = per_seller.join(sellers, "seller_id").select(
+    sellers = sellers_dim.groupBy("seller_id", "seller_city", "seller_state").agg(F.expr("count(1) AS copies"))
+    ranked = per_seller.join(sellers, "seller_id").selectExpr(
         "seller_id",
         "seller_city",
         "seller_state",
         "order_count",
-        (F.col("item_count") * F.col("copies")).alias("item_count"),
-        money(F.col("revenue_sum") * F.col("copies")).alias("revenue"),
-        money(F.col("freight_sum") * F.col("copies")).alias("freight_value"),
+        "item_count * copies AS item_count",
+        f"{money('revenue_sum * copies')} AS revenue",
+        f"{money('freight_sum * copies')} AS freight_value",
     )
     return _by_revenue(ranked, "seller_id").limit(k)
 
@@ -147,49 +152,53 @@ def orders_by_state(orders_fact: DataFrame, customers_dim: DataFrame) -> DataFra
     joined = orders_fact.select("order_id", "customer_id", "order_status").join(
         customers_dim.select("customer_id", "customer_state"), "customer_id"
     )
-    status = F.col("order_status")
     counts = joined.groupBy("customer_state").agg(
-        F.count("order_id").alias("total_orders"),
-        F.count(F.when(status == DELIVERED, F.col("order_id"))).alias("delivered_orders"),
-        F.count(F.when(status == CANCELED, F.col("order_id"))).alias("canceled_orders"),
+        *_agg(
+            "count(order_id) AS total_orders",
+            f"count(CASE WHEN order_status = '{DELIVERED}' THEN order_id END) AS delivered_orders",
+            f"count(CASE WHEN order_status = '{CANCELED}' THEN order_id END) AS canceled_orders",
+        )
     )
-    return counts.select(
+    return counts.selectExpr(
         "customer_state",
         "total_orders",
         "delivered_orders",
         "canceled_orders",
-        percent(F.col("delivered_orders"), F.col("total_orders")).alias("delivery_rate_pct"),
+        f"{percent('delivered_orders', 'total_orders')} AS delivery_rate_pct",
     ).orderBy(F.desc_nulls_first("total_orders"), F.asc_nulls_last("customer_state"))
 
 
 def _payment_totals(payments_fact: DataFrame, orders_fact: DataFrame) -> DataFrame:
     joined = payments_fact.join(delivered_orders(orders_fact), "order_id")
     per_order = joined.groupBy("order_id", "payment_type").agg(
-        F.count("payment_key").alias("payment_count"),
-        F.sum("payment_value").alias("value_sum"),
-        F.count("payment_value").alias("value_count"),
-        F.sum("payment_installments").alias("installments_sum"),
-        F.count("payment_installments").alias("installments_count"),
+        *_agg(
+            "count(payment_key) AS payment_count",
+            "sum(payment_value) AS value_sum",
+            "count(payment_value) AS value_count",
+            "sum(payment_installments) AS installments_sum",
+            "count(payment_installments) AS installments_count",
+        )
     )
     return per_order.groupBy("payment_type").agg(
-        F.sum("payment_count").alias("payment_count"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("value_sum").alias("value_sum"),
-        F.sum("value_count").alias("value_count"),
-        F.sum("installments_sum").alias("installments_sum"),
-        F.sum("installments_count").alias("installments_count"),
+        *_agg(
+            "sum(payment_count) AS payment_count",
+            "count(1) AS order_count",
+            "sum(value_sum) AS value_sum",
+            "sum(value_count) AS value_count",
+            "sum(installments_sum) AS installments_sum",
+            "sum(installments_count) AS installments_count",
+        )
     )
 
 
-def _payment_columns() -> list[Column]:
-    return [
-        F.col("payment_type"),
-        F.col("payment_count"),
-        F.col("order_count"),
-        money("value_sum").alias("total_payment_value"),
-        exact_mean(F.col("value_sum"), F.col("value_count"), total_scale=2).alias("average_payment_value"),
-        exact_mean(F.col("installments_sum"), F.col("installments_count")).alias("average_installments"),
-    ]
+PAYMENT_MEASURES = (
+    "payment_type",
+    "payment_count",
+    "order_count",
+    f"{money('value_sum')} AS total_payment_value",
+    f"{exact_mean('value_sum', 'value_count', total_scale=2)} AS average_payment_value",
+    f"{exact_mean('installments_sum', 'installments_count')} AS average_installments",
+)
 
 
 def _by_total(df: DataFrame) -> DataFrame:
@@ -198,7 +207,7 @@ def _by_total(df: DataFrame) -> DataFrame:
 
 def payments_by_type(payments_fact: DataFrame, orders_fact: DataFrame) -> DataFrame:
     """Delivered payments per payment type: counts, orders, total and exact means."""
-    return _by_total(_payment_totals(payments_fact, orders_fact).select(*_payment_columns()))
+    return _by_total(_payment_totals(payments_fact, orders_fact).selectExpr(*PAYMENT_MEASURES))
 
 
 def payment_method_share(payments_fact: DataFrame, orders_fact: DataFrame) -> DataFrame:
@@ -208,10 +217,9 @@ def payment_method_share(payments_fact: DataFrame, orders_fact: DataFrame) -> Da
     The overall total is a window over the grouped result, which has one row
     per payment type.
     """
-    totals = _payment_totals(payments_fact, orders_fact)
-    overall = F.sum("value_sum").over(Window.partitionBy())
-    shared = totals.withColumn("payment_share_pct", percent(F.col("value_sum"), overall, scale=2))
-    return _by_total(shared.select(*_payment_columns(), "payment_share_pct"))
+    totals = _payment_totals(payments_fact, orders_fact).withColumn("overall_sum", F.expr("sum(value_sum) OVER ()"))
+    share = percent("value_sum", "overall_sum", scale=2)
+    return _by_total(totals.selectExpr(*PAYMENT_MEASURES, f"{share} AS payment_share_pct"))
 
 
 def category_review_scores(
@@ -223,63 +231,59 @@ def category_review_scores(
     in one category does not weigh more.  The pairs are made distinct within
     an ``order_id`` hash partitioning that the following join reuses.
     """
-    category = F.coalesce(F.col("product_category_name_english"), F.lit(UNKNOWN_CATEGORY))
     pairs = (
         items_fact.select("order_id", "product_id")
         .join(products_dim.select("product_id", "product_category_name_english"), "product_id", "left")
-        .select("order_id", category.alias("product_category"))
+        .selectExpr("order_id", f"coalesce(product_category_name_english, '{UNKNOWN_CATEGORY}') AS product_category")
         .repartition("order_id")
         .distinct()
     )
     joined = pairs.join(delivered_orders(orders_fact, "average_review_score"), "order_id")
     scores = joined.groupBy("product_category").agg(
-        F.count("average_review_score").alias("reviewed_order_count"),
-        F.sum("average_review_score").alias("score_sum"),
+        *_agg("count(average_review_score) AS reviewed_order_count", "sum(average_review_score) AS score_sum")
     )
-    return scores.select(
-        "product_category",
-        "reviewed_order_count",
-        ratio(F.col("score_sum"), F.col("reviewed_order_count"), scale=16).alias(
-            "average_review_score"
-        ),
+    mean = ratio("score_sum", "reviewed_order_count", scale=16)
+    return scores.selectExpr(
+        "product_category", "reviewed_order_count", f"{mean} AS average_review_score"
     ).orderBy(F.desc_nulls_last("average_review_score"), F.asc_nulls_last("product_category"))
 
 
 def _delivery_stats(orders_fact: DataFrame, customers_dim: DataFrame, quantiles: tuple[float, ...]) -> DataFrame:
-    orders = orders_fact.where(
-        (F.col("order_status") == DELIVERED) & F.col("delivery_days").isNotNull()
-    ).select("order_id", "customer_id", "delivery_days")
+    orders = orders_fact.where(f"order_status = '{DELIVERED}' AND delivery_days IS NOT NULL").select(
+        "order_id", "customer_id", "delivery_days"
+    )
     joined = orders.join(customers_dim.select("customer_id", "customer_state"), "customer_id")
-    days = F.col("delivery_days")
+    levels = ", ".join(str(q) for q in quantiles)
     return joined.groupBy("customer_state").agg(
-        F.count("order_id").alias("delivered_order_count"),
-        F.sum(days).alias("days_sum"),
-        F.count(days).alias("days_count"),
-        # Exact, interpolated percentiles; the aggregation state is a map of
-        # distinct day counts, which stays small however many orders there are.
-        F.percentile(days, list(quantiles)).alias("quantiles"),
-        F.min(days).alias("minimum_delivery_days"),
-        F.max(days).alias("maximum_delivery_days"),
+        *_agg(
+            "count(order_id) AS delivered_order_count",
+            "sum(delivery_days) AS days_sum",
+            "count(delivery_days) AS days_count",
+            # Exact, interpolated percentiles; the aggregation state is a map of
+            # distinct day counts, which stays small however many orders there are.
+            f"percentile(delivery_days, array({levels})) AS quantiles",
+            "min(delivery_days) AS minimum_delivery_days",
+            "max(delivery_days) AS maximum_delivery_days",
+        )
     )
 
 
-def _delivery_columns(with_p90: bool) -> list[Column]:
+def _delivery_columns(with_p90: bool) -> list[str]:
     columns = [
-        F.col("customer_state"),
-        F.col("delivered_order_count"),
-        exact_mean(F.col("days_sum"), F.col("days_count")).alias("average_delivery_days"),
-        round2(F.col("quantiles")[0]).alias("median_delivery_days"),
+        "customer_state",
+        "delivered_order_count",
+        f"{exact_mean('days_sum', 'days_count')} AS average_delivery_days",
+        f"{round2('quantiles[0]')} AS median_delivery_days",
     ]
     if with_p90:
-        columns.append(round2(F.col("quantiles")[1]).alias("p90_delivery_days"))
-    columns += [F.col("minimum_delivery_days"), F.col("maximum_delivery_days")]
-    return columns
+        columns.append(f"{round2('quantiles[1]')} AS p90_delivery_days")
+    return columns + ["minimum_delivery_days", "maximum_delivery_days"]
 
 
 def delivery_time_by_state(orders_fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """Delivery days of delivered orders per state; mean ascending."""
     stats = _delivery_stats(orders_fact, customers_dim, (0.5,))
-    return stats.select(*_delivery_columns(False)).orderBy(
+    return stats.selectExpr(*_delivery_columns(False)).orderBy(
         F.asc_nulls_last("average_delivery_days"), F.asc_nulls_last("customer_state")
     )
 
@@ -287,24 +291,19 @@ def delivery_time_by_state(orders_fact: DataFrame, customers_dim: DataFrame) ->
 def delivery_performance(orders_fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """:func:`delivery_time_by_state` plus the 90th percentile; slowest states first."""
     stats = _delivery_stats(orders_fact, customers_dim, (0.5, 0.9))
-    return stats.select(*_delivery_columns(True)).orderBy(
+    return stats.selectExpr(*_delivery_columns(True)).orderBy(
         F.desc_nulls_first("average_delivery_days"), F.asc_nulls_last("customer_state")
     )
 
 
 def revenue_by_month(orders_fact: DataFrame, items_fact: DataFrame) -> DataFrame:
     """Delivered sales per purchase month with average order value; month ascending."""
-    orders = delivered_orders(orders_fact, F.trunc("order_purchase_date", "month").alias("order_month"))
+    orders = delivered_orders(orders_fact, "trunc(order_purchase_date, 'month') AS order_month")
     joined = _item_measures(items_fact).join(orders, "order_id")
+    average = exact_mean("revenue_sum", "order_count", total_scale=2)
     return (
         sales_by(joined, "order_month")
-        .select(
-            "order_month",
-            *_sales_columns(),
-            exact_mean(F.col("revenue_sum"), F.col("order_count"), total_scale=2).alias(
-                "average_order_value"
-            ),
-        )
+        .selectExpr("order_month", *SALES_MEASURES, f"{average} AS average_order_value")
         .orderBy(F.asc_nulls_last("order_month"))
     )
 
@@ -314,10 +313,8 @@ def order_status_share(orders_fact: DataFrame) -> DataFrame:
 
     The overall count is a window over the grouped result, one row per status.
     """
-    counts = orders_fact.groupBy("order_status").agg(F.count("order_id").alias("order_count"))
-    overall = F.sum("order_count").over(Window.partitionBy())
-    return counts.select(
-        "order_status",
-        "order_count",
-        percent(F.col("order_count"), overall).alias("order_share_pct"),
+    counts = orders_fact.groupBy("order_status").agg(F.expr("count(order_id) AS order_count"))
+    with_total = counts.withColumn("all_orders", F.expr("sum(order_count) OVER ()"))
+    return with_total.selectExpr(
+        "order_status", "order_count", f"{percent('order_count', 'all_orders')} AS order_share_pct"
     ).orderBy(F.desc_nulls_first("order_count"), F.asc_nulls_last("order_status"))

@@ -13,20 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from emporium import contracts as C
-from emporium.functions.cleaning import clean, converted
+from emporium.functions.cleaning import clean_sql, converted_sql, quote
 
 
 def stage(raw: DataFrame, contract: C.TableContract) -> DataFrame:
     """Clean and type ``raw`` by its contract, renaming misspelt columns."""
     columns = []
     for name in contract.columns:
-        target = contract.staged_column(name)
+        target = quote(contract.staged_column(name))
         type_name = contract.types.get(name)
         if type_name is None:
-            columns.append(clean(name).alias(target))
+            columns.append(f"{clean_sql(name)} AS {target}")
         else:
-            columns.append(converted(name, type_name, f"{contract.name}.{name}").alias(target))
-    return raw.select(*columns)
+            columns.append(f"{converted_sql(name, type_name, f'{contract.name}.{name}')} AS {target}")
+    return raw.selectExpr(*columns)
 
 
 def stg_customers(raw: DataFrame) -> DataFrame:

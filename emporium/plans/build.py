@@ -7,6 +7,7 @@ the way down when a report reads only part of a mart.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from emporium.sources.raw import read_raw_tables
 class Warehouse:
     """The layers of one warehouse built from nine raw tables."""
 
-    def __init__(self, raw: dict[str, DataFrame]):
+    def __init__(self, raw: Mapping[str, DataFrame]):
         self.raw = raw
 
     @classmethod

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.contracts import RAW_TABLES
 from emporium.operators import profile, quality, reports
+from emporium.plans import refresh
 from emporium.plans.build import Warehouse
 from emporium.session import checkpoint_root, warehouse_root
 from emporium.sources.raw import read_raw_tables, try_read_table
@@ -213,7 +214,7 @@ def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def all_relations(wh: Warehouse) -> dict[str, DataFrame]:
     """Raw, staged, intermediate and mart relations by name."""
-    relations = dict(wh.raw)
+    relations = {name: wh.raw[name] for name in wh.raw}
     relations.update(wh.staged())
     relations["int_orders_enriched"] = wh.int_orders_enriched
     relations["int_order_items_enriched"] = wh.int_order_items_enriched
@@ -311,3 +312,28 @@ def dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     samples = _union_all([profile.profile_sample(name, df) for name, df in raw.items()])
     samples.write.mode("overwrite").parquet(f"{warehouse_root(spark)}/profiles/samples")
     return profile.dataset_profile(spark, raw)
+
+
+# Stored builds --------------------------------------------------------------------
+def staging_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage and store the nine raw tables in the warehouse; (relation, row_count)."""
+    return refresh.staging_build(spark, _raw(spark, source_dir), warehouse_root(spark))
+
+
+def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, store and commit the seven marts; (table_name, row_count)."""
+    return refresh.star_schema_build(spark, _raw(spark, source_dir), warehouse_root(spark))
+
+
+def analytics_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the marts, then store the seven analytical reports; (report_name, row_count)."""
+    root = warehouse_root(spark)
+    refresh.star_schema_build(spark, _raw(spark, source_dir), root)
+    return refresh.analytics_report_run(spark, root)
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the marts, then store the five dashboard results; (result_name, row_count)."""
+    root = warehouse_root(spark)
+    refresh.star_schema_build(spark, _raw(spark, source_dir), root)
+    return refresh.dashboard_refresh(spark, root)

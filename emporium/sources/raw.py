@@ -7,6 +7,8 @@ stored so the quality checks see exactly what was delivered.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.contracts import CONTRACTS, RAW_TABLES
@@ -21,13 +23,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_raw_tables(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+class RawTables(Mapping[str, DataFrame]):
+    """The raw tables of a folder, each opened on first use.
+
+    Opening a Parquet table lists its files and reads a footer, so a job
+    that needs three tables opens only those three.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names: tuple[str, ...]):
+        self._spark = spark
+        self._folder = folder
+        self._names = names
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self._spark, self._folder, name)
+        return self._opened[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_raw_tables(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> RawTables:
     """The named raw tables (all nine by default), keyed by table name."""
     wanted = names or tuple(t.name for t in RAW_TABLES)
     unknown = [n for n in wanted if n not in CONTRACTS]
     if unknown:
         raise ValueError(f"unknown raw tables: {unknown}")
-    return {n: read_table(spark, folder, n) for n in wanted}
+    return RawTables(spark, folder, wanted)
 
 
 def try_read_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
