@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.contracts import RAW_TABLES
-from emporium.operators import profile, quality, reports
+from emporium.operators import approx, learning, profile, quality, reports
 from emporium.plans import refresh
 from emporium.plans.build import Warehouse
 from emporium.session import checkpoint_root, warehouse_root
@@ -337,3 +337,33 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     root = warehouse_root(spark)
     refresh.star_schema_build(spark, _raw(spark, source_dir), root)
     return refresh.dashboard_refresh(spark, root)
+
+
+# Approximate reports and learned models ----------------------------------------------------
+def approx_delivery_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per state."""
+    wh = _wh(spark, source_dir)
+    return approx.approx_delivery_percentiles(wh.fact_orders, wh.dim_customers)
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact orders and approximate distinct buying persons per purchase month."""
+    wh = _wh(spark, source_dir)
+    return approx.approx_distinct_buyers_by_month(wh.stg_orders, wh.stg_customers)
+
+
+def _order_features(wh: Warehouse) -> DataFrame:
+    per_order = learning.item_features(wh.stg_order_items, wh.stg_products, wh.stg_sellers)
+    return learning.order_features(wh.stg_orders, wh.stg_customers, per_order)
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery probability of the latest delivered orders, from a model of earlier ones."""
+    return learning.late_delivery_classifier(_order_features(_wh(spark, source_dir))).predictions
+
+
+def review_score_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted review score of the latest reviewed orders, from a model of earlier ones."""
+    wh = _wh(spark, source_dir)
+    labelled = learning.review_features(_order_features(wh), wh.stg_order_reviews, wh.stg_order_payments)
+    return learning.review_score_prediction(labelled).predictions
