@@ -47,7 +47,8 @@ def ratio(numerator: str, denominator: str, *, factor: int = 1, scale: int = 0)
     ``(2|top| + |bottom|) div (2|bottom|)``, so the one rounding is exact and
     half away from zero.  A zero or NULL denominator gives NULL.
     """
-    unit = 10**scale
+    # Scaling happens in decimal(38,0), never in bigint, so large counts cannot overflow.
+    unit = f"CAST({10**scale} AS decimal(38,0))"
     top = f"(CAST(({numerator}) * {unit} AS decimal(38,0)) * {factor * 100})"
     bottom = f"nullif(CAST(({denominator}) * {unit} AS decimal(38,0)), 0)"
     magnitude = f"((abs({top}) * 2 + abs({bottom})) div (abs({bottom}) * 2))"

@@ -19,6 +19,7 @@ reach the driver.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,22 @@ def csv_path(csv_dir: str, table: str) -> str:
 
 
 # 1. Load ----------------------------------------------------------------------------------
+def create_raw_tables(spark: SparkSession, root: str) -> Run:
+    """Make the raw layer exist: nine empty text tables, unless a raw run is already committed.
+
+    Existing data is never dropped; readers see empty tables before the first load.
+    """
+    layer = Layer(spark, root, RAW)
+    current = layer.latest()
+    if current is not None:
+        return current
+    run = layer.begin()
+    for contract in RAW_TABLES:
+        run.write(contract.name, spark.createDataFrame([], contract.raw_schema))
+    run.commit()
+    return run
+
+
 def load_raw(spark: SparkSession, csv_dir: str, root: str) -> Run:
     """Load ``<table>.csv`` for the nine tables into a new raw run and commit it.
 
@@ -67,6 +84,7 @@ def load_raw(spark: SparkSession, csv_dir: str, root: str) -> Run:
     number of fields.  Any failure leaves the previous raw run as the
     current one.
     """
+    create_raw_tables(spark, root)
     paths = {c.name: csv_path(csv_dir, c.name) for c in RAW_TABLES}
     csv.assert_well_formed(spark, list(paths.values()))
     run = Layer(spark, root, RAW).begin()
@@ -142,9 +160,8 @@ def raw_quality_gate(spark: SparkSession, csv_dir: str, tables: dict[str, DataFr
     ]
     missing = []
     required_ok = {c.name: tuple(col for col in c.required if usable(c.name, (col,))) for c in RAW_TABLES}
-    required = quality.check_required(
-        present, tuple(c for c in RAW_TABLES if required_ok[c.name] and c.name in present)
-    ) if any(required_ok.values()) else None
+    checkable = tuple(replace(c, required=required_ok[c.name]) for c in RAW_TABLES if required_ok[c.name])
+    required = quality.check_required(present, checkable) if checkable else None
     for contract in RAW_TABLES:
         for col in contract.required:
             if col not in required_ok[contract.name]:

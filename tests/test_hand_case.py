@@ -108,3 +108,18 @@ def test_order_status_share(wh):
 
 def test_geolocation_rounds_half_away_from_zero(wh):
     assert wh.stg_geolocation.first().geolocation_lat == D("-23.123457")
+
+
+def test_ratio_is_exact_for_large_counts(spark):
+    from emporium.functions.measures import ratio
+
+    row = spark.range(1).selectExpr(
+        f"{ratio('CAST(3.5 AS decimal(38,16)) * 5000000', 'CAST(5000000 AS bigint)', scale=16)} AS mean",
+        f"{ratio('CAST(1 AS bigint)', 'CAST(3 AS bigint)', factor=100)} AS third",
+        f"{ratio('CAST(-5 AS bigint)', 'CAST(8 AS bigint)')} AS negative",
+        f"{ratio('CAST(922337203685477580 AS bigint)', 'CAST(4611686018427387904 AS bigint)', factor=100)} AS big",
+    ).first()
+    assert str(row.mean) == "3.50"
+    assert str(row.third) == "33.33"
+    assert str(row.negative) == "-0.63"
+    assert str(row.big) == "20.00"

@@ -123,3 +123,19 @@ def test_enforce_raises_on_failure(spark):
     raw = raw_tables(spark, {"sellers": SELLERS + [(None, "1", "x", "SP")]})
     with pytest.raises(quality.QualityGateError):
         quality.enforce(quality.check_required(raw), "raw checks")
+
+
+def test_gate_reports_missing_table_and_column_as_failed(spark, scratch_dir):
+    from emporium.plans import refresh
+
+    raw = raw_tables(spark)
+    raw["products"] = None
+    raw["sellers"] = raw["sellers"].drop("seller_id")
+    report = refresh.raw_quality_gate(spark, scratch_dir, raw).collect()
+    assert len(report) == 51
+    by_key = {(r.check, r.table_name, r.columns): r for r in report}
+    assert by_key[("schema", "products", "")].failures == 1
+    assert by_key[("required", "products", "product_id")].failures is None
+    assert not by_key[("required", "sellers", "seller_id")].passed
+    assert by_key[("orphans", "order_items", "product_id")].failures is None
+    assert by_key[("required", "customers", "customer_id")].passed

@@ -28,3 +28,12 @@ def test_register_makes_tables_readable_by_name(spark, scratch_dir):
     run.commit()
     layer.register()
     assert spark.sql("SELECT count(*) AS n FROM numbers_table").first().n == 4
+
+
+def test_raw_tables_exist_before_the_first_load(spark, scratch_dir):
+    from emporium.plans import refresh
+
+    first = refresh.create_raw_tables(spark, scratch_dir)
+    tables = Layer(spark, scratch_dir, "raw").open()
+    assert len(tables) == 9 and all(df.count() == 0 for df in tables.values())
+    assert refresh.create_raw_tables(spark, scratch_dir).run_id == first.run_id
