@@ -148,17 +148,28 @@ def top_sellers(
 
 
 def orders_by_state(orders_fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
-    """Orders of all statuses per customer state with delivered, canceled and rate."""
-    joined = orders_fact.select("order_id", "customer_id", "order_status").join(
-        customers_dim.select("customer_id", "customer_state"), "customer_id"
-    )
-    counts = joined.groupBy("customer_state").agg(
+    """Orders of all statuses per customer state with delivered, canceled and rate.
+
+    Orders are counted per customer before the customer lookup, so the join
+    sees one row per customer and a customer with a large share of all
+    orders never fills one join task.  Counts are then multiplied out over
+    the customer rows they join, exactly as joining every order would.
+    """
+    per_customer = orders_fact.groupBy("customer_id").agg(
         *_agg(
             "count(order_id) AS total_orders",
             f"count(CASE WHEN order_status = '{DELIVERED}' THEN order_id END) AS delivered_orders",
             f"count(CASE WHEN order_status = '{CANCELED}' THEN order_id END) AS canceled_orders",
         )
     )
+    joined = per_customer.join(customers_dim.select("customer_id", "customer_state"), "customer_id")
+    counts = joined.groupBy("customer_state").agg(
+        *_agg(
+            "sum(total_orders) AS total_orders",
+            "sum(delivered_orders) AS delivered_orders",
+            "sum(canceled_orders) AS canceled_orders",
+        )
+    )
     return counts.selectExpr(
         "customer_state",
         "total_orders",
@@ -249,19 +260,28 @@ def category_review_scores(
 
 
 def _delivery_stats(orders_fact: DataFrame, customers_dim: DataFrame, quantiles: tuple[float, ...]) -> DataFrame:
-    orders = orders_fact.where(f"order_status = '{DELIVERED}' AND delivery_days IS NOT NULL").select(
-        "order_id", "customer_id", "delivery_days"
+    """Per state: order count, day sum and count, exact percentiles, minimum and maximum.
+
+    Delivered orders are first counted per (customer, delivery days), so the
+    customer lookup joins one row per customer and day count, and the
+    percentiles take those counts as frequencies: the result is the same as
+    over every order, but no join task holds all orders of a hot customer.
+    """
+    per_customer = (
+        orders_fact.where(f"order_status = '{DELIVERED}' AND delivery_days IS NOT NULL")
+        .groupBy("customer_id", "delivery_days")
+        .agg(*_agg("count(order_id) AS orders", "count(1) AS n"))
     )
-    joined = orders.join(customers_dim.select("customer_id", "customer_state"), "customer_id")
+    joined = per_customer.join(customers_dim.select("customer_id", "customer_state"), "customer_id")
     levels = ", ".join(str(q) for q in quantiles)
     return joined.groupBy("customer_state").agg(
         *_agg(
-            "count(order_id) AS delivered_order_count",
-            "sum(delivery_days) AS days_sum",
-            "count(delivery_days) AS days_count",
+            "sum(orders) AS delivered_order_count",
+            "sum(delivery_days * n) AS days_sum",
+            "sum(n) AS days_count",
             # Exact, interpolated percentiles; the aggregation state is a map of
             # distinct day counts, which stays small however many orders there are.
-            f"percentile(delivery_days, array({levels})) AS quantiles",
+            f"percentile(delivery_days, array({levels}), n) AS quantiles",
             "min(delivery_days) AS minimum_delivery_days",
             "max(delivery_days) AS maximum_delivery_days",
         )

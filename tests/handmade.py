@@ -1,5 +1,7 @@
 """A small hand-computed marketplace, built as raw text tables.
 
+All ids, names and amounts are made up for the tests.
+
 Customers c1 and c3 live in SP and c2 in RJ; c3 never ordered.  Product p1's
 category translates to 'toys', p2's has no translation.  Seller s1 sells
 everything, and each shipping limit equals its order's purchase time.
