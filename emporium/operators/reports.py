@@ -338,3 +338,55 @@ def order_status_share(orders_fact: DataFrame) -> DataFrame:
     return with_total.selectExpr(
         "order_status", "order_count", f"{percent('order_count', 'all_orders')} AS order_share_pct"
     ).orderBy(F.desc_nulls_first("order_count"), F.asc_nulls_last("order_status"))
+
+
+def seller_delivery_performance(items_fact: DataFrame, orders: DataFrame, sellers_dim: DataFrame) -> DataFrame:
+    """Per seller: delivered orders, how many arrived after the promised date, and delivery days.
+
+    ``orders`` is the staged order table (it holds the estimated date).  An
+    order counts once per seller whose items it holds, when its status is
+    exactly 'delivered' and both its delivery and estimated dates are known.
+    Orders are reduced to (seller, delivery days) counts before the seller
+    lookup, so a seller with a large share of all items never fills one task,
+    and the exact median takes those counts as frequencies.  Sellers without
+    such orders are absent; a seller listed under several rows of the seller
+    table is reported once, with its smallest state.  Sorted by late share
+    descending, then seller id.
+    """
+    pairs = items_fact.select("order_id", "seller_id").where("seller_id IS NOT NULL").repartition("order_id").distinct()
+    delivered = orders.where(
+        f"order_status = '{DELIVERED}' AND order_delivered_customer_date IS NOT NULL "
+        "AND order_estimated_delivery_date IS NOT NULL"
+    ).selectExpr(
+        "order_id",
+        "CAST(extract(DAY FROM order_delivered_customer_date - order_purchase_timestamp) AS int) AS delivery_days",
+        "order_delivered_customer_date > order_estimated_delivery_date AS late",
+    )
+    per_days = (
+        pairs.join(delivered, "order_id")
+        .groupBy("seller_id", "delivery_days")
+        .agg(*_agg("count(1) AS n", "count_if(late) AS late_n"))
+    )
+    per_seller = per_days.groupBy("seller_id").agg(
+        *_agg(
+            "sum(n) AS delivered_order_count",
+            "sum(late_n) AS late_order_count",
+            "sum(CASE WHEN delivery_days IS NOT NULL THEN delivery_days * n END) AS days_sum",
+            "sum(CASE WHEN delivery_days IS NOT NULL THEN n END) AS days_count",
+            "percentile(delivery_days, 0.5, n) AS median_days",
+        )
+    )
+    sellers = sellers_dim.groupBy("seller_id").agg(F.expr("min(seller_state) AS seller_state"))
+    return (
+        per_seller.join(sellers, "seller_id")
+        .selectExpr(
+            "seller_id",
+            "seller_state",
+            "delivered_order_count",
+            "late_order_count",
+            f"{percent('late_order_count', 'delivered_order_count')} AS late_share_pct",
+            f"{exact_mean('days_sum', 'days_count')} AS average_delivery_days",
+            f"{round2('median_days')} AS median_delivery_days",
+        )
+        .orderBy(F.desc_nulls_first("late_share_pct"), F.asc_nulls_last("seller_id"))
+    )

@@ -367,3 +367,9 @@ def review_score_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     labelled = learning.review_features(_order_features(wh), wh.stg_order_reviews, wh.stg_order_payments)
     return learning.review_score_prediction(labelled).predictions
+
+
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: delivered orders, share delivered late, mean and median delivery days."""
+    wh = _wh(spark, source_dir)
+    return reports.seller_delivery_performance(wh.fact_order_items, wh.stg_orders, wh.dim_sellers)

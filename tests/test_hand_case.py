@@ -123,3 +123,8 @@ def test_ratio_is_exact_for_large_counts(spark):
     assert str(row.third) == "33.33"
     assert str(row.negative) == "-0.63"
     assert str(row.big) == "20.00"
+
+
+def test_seller_delivery_performance(wh):
+    got = rows(reports.seller_delivery_performance(wh.fact_order_items, wh.stg_orders, wh.dim_sellers))
+    assert got == [("s1", "SP", 2, 0, D("0.00"), D("5.50"), D("5.50"))]
