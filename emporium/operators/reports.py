@@ -390,3 +390,50 @@ def seller_delivery_performance(items_fact: DataFrame, orders: DataFrame, seller
         )
         .orderBy(F.desc_nulls_first("late_share_pct"), F.asc_nulls_last("seller_id"))
     )
+
+
+def repeat_purchase_by_cohort(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per first-purchase month: buying persons and how many bought again within 90 and 180 days.
+
+    ``orders`` and ``customers`` are staged tables; a person is a
+    customer_unique_id, across all of its customer ids, and every order
+    status counts.  A person repeats within d days when another of their
+    purchases falls after the first one and no more than d days later.
+    Purchases are first reduced to distinct (person, time) pairs, so the
+    join back to each person's first purchase carries at most one row per
+    purchase instant; a person with a very large share of all orders is
+    split across tasks by adaptive skew handling of that join.
+    """
+    purchases = (
+        orders.where("order_purchase_timestamp IS NOT NULL")
+        .select("customer_id", "order_purchase_timestamp")
+        .join(customers.where("customer_unique_id IS NOT NULL").select("customer_id", "customer_unique_id"), "customer_id")
+        .select("customer_unique_id", F.col("order_purchase_timestamp").alias("purchased_at"))
+        .distinct()
+    )
+    firsts = purchases.groupBy("customer_unique_id").agg(F.expr("min(purchased_at) AS first_at"))
+    per_person = (
+        purchases.join(firsts, "customer_unique_id")
+        .groupBy("customer_unique_id", "first_at")
+        .agg(
+            *_agg(
+                "max(purchased_at > first_at AND purchased_at <= first_at + INTERVAL 90 DAYS) AS repeat_90",
+                "max(purchased_at > first_at AND purchased_at <= first_at + INTERVAL 180 DAYS) AS repeat_180",
+            )
+        )
+    )
+    cohorts = per_person.groupBy(F.expr("trunc(to_date(first_at), 'month') AS cohort_month")).agg(
+        *_agg(
+            "count(1) AS buyers",
+            "count_if(repeat_90) AS repeat_90_days",
+            "count_if(repeat_180) AS repeat_180_days",
+        )
+    )
+    return cohorts.selectExpr(
+        "cohort_month",
+        "buyers",
+        "repeat_90_days",
+        "repeat_180_days",
+        f"{percent('repeat_90_days', 'buyers')} AS repeat_90_pct",
+        f"{percent('repeat_180_days', 'buyers')} AS repeat_180_pct",
+    ).orderBy(F.asc_nulls_last("cohort_month"))

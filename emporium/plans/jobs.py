@@ -373,3 +373,9 @@ def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFra
     """Per seller: delivered orders, share delivered late, mean and median delivery days."""
     wh = _wh(spark, source_dir)
     return reports.seller_delivery_performance(wh.fact_order_items, wh.stg_orders, wh.dim_sellers)
+
+
+def repeat_purchase_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per first-purchase month: buyers and the share buying again within 90 and 180 days."""
+    wh = _wh(spark, source_dir)
+    return reports.repeat_purchase_by_cohort(wh.stg_orders, wh.stg_customers)

@@ -128,3 +128,11 @@ def test_ratio_is_exact_for_large_counts(spark):
 def test_seller_delivery_performance(wh):
     got = rows(reports.seller_delivery_performance(wh.fact_order_items, wh.stg_orders, wh.dim_sellers))
     assert got == [("s1", "SP", 2, 0, D("0.00"), D("5.50"), D("5.50"))]
+
+
+def test_repeat_purchase_by_cohort(wh):
+    got = rows(reports.repeat_purchase_by_cohort(wh.stg_orders, wh.stg_customers))
+    assert got == [
+        (dt.date(2016, 12, 1), 1, 1, 1, D("100.00"), D("100.00")),
+        (dt.date(2017, 1, 1), 1, 1, 1, D("100.00"), D("100.00")),
+    ]
