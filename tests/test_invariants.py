@@ -36,3 +36,13 @@ def test_star_schema_rebuild_is_identical(spark, sf_small, scratch_dir):
     second = {name: sorted(map(repr, df.collect())) for name, df in Layer(spark, scratch_dir, "marts").open().items()}
     assert first == second
     assert len(first) == 7
+
+
+def test_recommended_settings_scale_with_input():
+    from emporium.session import recommended_settings
+
+    small = recommended_settings(10 << 30)
+    large = recommended_settings(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 1000
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
