@@ -437,3 +437,34 @@ def repeat_purchase_by_cohort(orders: DataFrame, customers: DataFrame) -> DataFr
         f"{percent('repeat_90_days', 'buyers')} AS repeat_90_pct",
         f"{percent('repeat_180_days', 'buyers')} AS repeat_180_pct",
     ).orderBy(F.asc_nulls_last("cohort_month"))
+
+
+def freight_share_by_state(items_fact: DataFrame, orders_fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """Per customer state: delivered item value, freight, and freight as a percent of item value.
+
+    Items of delivered orders are summed per order on the ``order_id``
+    partitioning of their join, then per customer, and only then joined to
+    the customer's state, so hot customers and states never gather their
+    rows in one task.  Sums skip NULL prices and freights; the percent is
+    rounded once and NULL when the price sum is zero or NULL.  Sorted by the
+    percent descending, then state.
+    """
+    joined = _item_measures(items_fact).join(delivered_orders(orders_fact, "customer_id"), "order_id")
+    per_customer = (
+        joined.groupBy("order_id", "customer_id")
+        .agg(*_agg("count(order_item_key) AS item_count", "sum(price) AS price_sum", "sum(freight_value) AS freight_sum"))
+        .groupBy("customer_id")
+        .agg(*_agg("sum(item_count) AS item_count", "sum(price_sum) AS price_sum", "sum(freight_sum) AS freight_sum"))
+    )
+    per_state = (
+        per_customer.join(customers_dim.select("customer_id", "customer_state"), "customer_id")
+        .groupBy("customer_state")
+        .agg(*_agg("sum(item_count) AS item_count", "sum(price_sum) AS price_sum", "sum(freight_sum) AS freight_sum"))
+    )
+    return per_state.selectExpr(
+        "customer_state",
+        "item_count",
+        f"{money('price_sum')} AS item_value",
+        f"{money('freight_sum')} AS freight_value",
+        f"{percent('freight_sum', 'price_sum', scale=2)} AS freight_share_pct",
+    ).orderBy(F.desc_nulls_first("freight_share_pct"), F.asc_nulls_last("customer_state"))

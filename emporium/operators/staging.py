@@ -72,21 +72,3 @@ def stg_sellers(raw: DataFrame) -> DataFrame:
 def stg_category_translation(raw: DataFrame) -> DataFrame:
     """Category translations with both columns cleaned."""
     return stage(raw, C.CATEGORY_TRANSLATION)
-
-
-STAGERS = {
-    "customers": stg_customers,
-    "geolocation": stg_geolocation,
-    "order_items": stg_order_items,
-    "order_payments": stg_order_payments,
-    "order_reviews": stg_order_reviews,
-    "order_headers": stg_orders,
-    "products": stg_products,
-    "sellers": stg_sellers,
-    "product_category_name_translation": stg_category_translation,
-}
-
-
-def stage_all(raw_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Staged tables keyed by staged name (``stg_orders`` and so on)."""
-    return {C.CONTRACTS[name].staged_name: STAGERS[name](df) for name, df in raw_tables.items()}

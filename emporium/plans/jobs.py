@@ -379,3 +379,9 @@ def repeat_purchase_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame
     """Per first-purchase month: buyers and the share buying again within 90 and 180 days."""
     wh = _wh(spark, source_dir)
     return reports.repeat_purchase_by_cohort(wh.stg_orders, wh.stg_customers)
+
+
+def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state: delivered item value, freight and freight share."""
+    wh = _wh(spark, source_dir)
+    return reports.freight_share_by_state(wh.fact_order_items, wh.fact_orders, wh.dim_customers)

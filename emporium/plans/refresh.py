@@ -38,9 +38,6 @@ MART = "marts"
 REPORTS = "reports"
 DASHBOARD = "dashboard"
 
-ROW_COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
-
-
 class StageFailed(RuntimeError):
     """A refresh stage failed; the message names the stage."""
 
