@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.contracts import RAW_TABLES
-from emporium.operators import approx, learning, profile, quality, reports
+from emporium.operators import approx, learning, models, profile, quality, reports
 from emporium.plans import refresh
 from emporium.plans.build import Warehouse
 from emporium.session import checkpoint_root, warehouse_root
@@ -240,14 +240,25 @@ def test_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 def declared_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """All declared tests over raw, staged, intermediate and mart relations.
 
-    The marts are materialized once (reliable checkpoints in the session's
-    checkpoint folder) so the tests do not rebuild them per test.
+    The two enriched views are materialized once (reliable checkpoints in
+    the session's checkpoint folder) and the marts are derived from them,
+    so no join is computed more than once however many tests read it.
     """
     checkpoint_root(spark)
     wh = _wh(spark, source_dir)
-    relations = all_relations(wh)
-    for name in ("int_orders_enriched", "int_order_items_enriched", *wh.marts()):
-        relations[name] = relations[name].checkpoint(eager=True)
+    relations = {name: wh.raw[name] for name in wh.raw}
+    relations.update(wh.staged())
+    orders = wh.int_orders_enriched.checkpoint(eager=True)
+    items = wh.int_order_items_enriched.checkpoint(eager=True)
+    relations["int_orders_enriched"] = orders
+    relations["int_order_items_enriched"] = items
+    relations["fact_orders"] = models.fact_orders(orders).checkpoint(eager=True)
+    relations["dim_customers"] = models.dim_customers(wh.stg_customers, orders).checkpoint(eager=True)
+    relations["fact_order_items"] = models.fact_order_items(items)
+    relations["dim_products"] = wh.dim_products.checkpoint(eager=True)
+    relations["dim_dates"] = wh.dim_dates.checkpoint(eager=True)
+    relations["dim_sellers"] = wh.dim_sellers
+    relations["fact_payments"] = wh.fact_payments
     return quality.declared_test_suite(relations)
 
 
