@@ -134,10 +134,12 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
     Repeated child rows count each time.
     """
     keep = f"NOT {blank_sql(column)}" if skip_blank else f"{quote(column)} IS NOT NULL"
-    values = child.where(keep).selectExpr(f"{quote(column)} AS __child_key")
+    # Child rows are counted per key first (combined map-side), so the
+    # anti-join sees one row per distinct key and a hot key never fills a task.
+    per_key = child.where(keep).groupBy(F.col(column).alias("__child_key")).agg(F.expr("count(1) AS rows"))
     keys = parent.selectExpr(f"{quote(parent_column)} AS __parent_key")
-    orphans = values.join(keys, F.col("__child_key") == F.col("__parent_key"), "left_anti")
-    return orphans.selectExpr("count(1) AS failures")
+    orphans = per_key.join(keys, F.col("__child_key") == F.col("__parent_key"), "left_anti")
+    return orphans.selectExpr("CAST(coalesce(sum(rows), 0) AS bigint) AS failures")
 
 
 def check_orphans(
