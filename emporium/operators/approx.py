@@ -49,13 +49,16 @@ def approx_distinct_buyers_by_month(orders: DataFrame, customers: DataFrame) ->
     Orders of all statuses join their customer (inner); a person with several
     customer ids counts once.  The estimate has a 1% relative standard error.
     """
-    joined = orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
-        customers.select("customer_id", "customer_unique_id"), "customer_id"
-    )
+    # Orders are counted per (customer, month) first, so the customer lookup
+    # sees one row per customer and month however many orders a customer has.
+    per_customer = orders.groupBy(
+        "customer_id", F.expr("trunc(to_date(order_purchase_timestamp), 'month') AS order_month")
+    ).agg(F.expr("count(1) AS orders"))
+    joined = per_customer.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
     return (
-        joined.groupBy(F.expr("trunc(to_date(order_purchase_timestamp), 'month') AS order_month"))
+        joined.groupBy("order_month")
         .agg(
-            F.expr("count(1) AS order_count"),
+            F.expr("sum(orders) AS order_count"),
             F.expr(f"approx_count_distinct(customer_unique_id, {DISTINCT_RSD}) AS approx_distinct_buyers"),
         )
         .orderBy(F.asc_nulls_last("order_month"))
