@@ -46,3 +46,14 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 1000
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_stored_dashboard_results_keep_their_order(spark, sf_small, scratch_dir):
+    from emporium.plans.build import Marts
+
+    wh = Warehouse.from_folder(spark, sf_small)
+    results = refresh.dashboard_results(Marts(wh.marts()))
+    refresh.store_results(spark, results, scratch_dir, refresh.DASHBOARD, "result_name").collect()
+    stored = Layer(spark, scratch_dir, refresh.DASHBOARD).open()
+    for name, df in results.items():
+        assert [tuple(r) for r in stored[name].collect()] == [tuple(r) for r in df.collect()], name

@@ -79,3 +79,13 @@ def test_incremental_replaces_a_changed_order(spark, scratch_dir):
     assert len(rows) == 4
     assert rows["o3"].order_status == "delivered"
     assert rows["o3"].order_purchase_date.isoformat() == "2017-02-06"
+
+
+def test_bad_value_stops_the_stream(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    source, table, ckpt = (os.path.join(scratch_dir, n) for n in ("in", "out", "ckpt"))
+    arrive(spark, [ORDERS[0][:3] + ("2017-13-45 99:00:00",) + ORDERS[0][4:]], source)
+    with pytest.raises(StreamingQueryException):
+        orders.ingest_orders(spark, source, table, ckpt).awaitTermination()
