@@ -19,8 +19,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_committed"
 
@@ -45,13 +44,11 @@ class Run:
     def write(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as table ``name`` of this run and return its row count.
 
-        The count is observed while writing, so the table is computed once.
+        The table is computed once, by the write; the count then comes from
+        the row counts in the written Parquet footers, without reading data.
         """
-        observation = Observation(f"rows_{name}")
-        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            self.table_path(name)
-        )
-        rows = int(observation.get["rows"])
+        df.write.mode("overwrite").parquet(self.table_path(name))
+        rows = self.read(name).count()
         self.row_counts[name] = rows
         return rows
 

@@ -49,7 +49,11 @@ def test_approx_distinct_buyers_within_three_percent(spark, sf_medium):
         assert abs(r.approx_distinct_buyers - persons) <= 0.03 * persons
 
 
-def test_late_delivery_model_beats_chance(spark, sf_medium):
+def test_late_delivery_model_beats_chance(spark, sf_medium, scratch_dir):
+    from emporium.sources.warehouse import Layer
+
+    # A stored run written earlier in the same session must not break model fitting.
+    Layer(spark, scratch_dir, "probe").begin().write("t", spark.range(3))
     wh = Warehouse.from_folder(spark, sf_medium)
     result = learning.late_delivery_classifier(jobs._order_features(wh))
     assert result.metric > 0.6
