@@ -323,5 +323,5 @@ def warehouse_refresh(spark: SparkSession, csv_dir: str, root: str) -> DataFrame
         raise StageFailed("declared_test_suite", error) from error
     mart_run.commit()
     rows = [(RAW, name, raw_run.row_counts[name]) for name in CONTRACTS]
-    rows += [(MART, name, mart_run.row_counts[name]) for name in MARTS]
+    rows += [("mart", name, mart_run.row_counts[name]) for name in MARTS]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
