@@ -468,3 +468,31 @@ def freight_share_by_state(items_fact: DataFrame, orders_fact: DataFrame, custom
         f"{money('freight_sum')} AS freight_value",
         f"{percent('freight_sum', 'price_sum', scale=2)} AS freight_share_pct",
     ).orderBy(F.desc_nulls_first("freight_share_pct"), F.asc_nulls_last("customer_state"))
+
+
+def late_share_by_month(orders: DataFrame) -> DataFrame:
+    """Per purchase month: delivered orders, how many arrived after the estimate, and the percent.
+
+    ``orders`` is the staged order table.  An order counts when its status
+    is exactly 'delivered' and its purchase, delivery and estimated dates are
+    known.  Sorted by month.
+    """
+    counted = (
+        orders.where(
+            f"order_status = '{DELIVERED}' AND order_purchase_timestamp IS NOT NULL "
+            "AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL"
+        )
+        .groupBy(F.expr("trunc(to_date(order_purchase_timestamp), 'month') AS order_month"))
+        .agg(
+            *_agg(
+                "count(1) AS delivered_orders",
+                "count_if(order_delivered_customer_date > order_estimated_delivery_date) AS late_orders",
+            )
+        )
+    )
+    return counted.selectExpr(
+        "order_month",
+        "delivered_orders",
+        "late_orders",
+        f"{percent('late_orders', 'delivered_orders')} AS late_share_pct",
+    ).orderBy(F.asc_nulls_last("order_month"))

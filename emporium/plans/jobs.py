@@ -396,3 +396,8 @@ def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer state: delivered item value, freight and freight share."""
     wh = _wh(spark, source_dir)
     return reports.freight_share_by_state(wh.fact_order_items, wh.fact_orders, wh.dim_customers)
+
+
+def late_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month: delivered orders and the share delivered after the estimate."""
+    return reports.late_share_by_month(_wh(spark, source_dir).stg_orders)

@@ -141,3 +141,8 @@ def test_repeat_purchase_by_cohort(wh):
 def test_freight_share_by_state(wh):
     got = rows(reports.freight_share_by_state(wh.fact_order_items, wh.fact_orders, wh.dim_customers))
     assert got == [("SP", 4, D("75.00"), D("7.00"), D("9.33"))]
+
+
+def test_late_share_by_month(wh):
+    got = rows(reports.late_share_by_month(wh.stg_orders))
+    assert got == [(dt.date(2016, 12, 1), 1, 0, D("0.00")), (dt.date(2017, 1, 1), 1, 0, D("0.00"))]
