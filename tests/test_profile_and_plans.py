@@ -44,3 +44,11 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     plan = jobs.order_status_share(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "review_comment_message" not in plan
     assert "order_approved_at" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["revenue_by_month", "monthly_revenue", "category_revenue", "top_sellers", "payments_by_type", "payment_method_share"],
+)
+def test_distinct_order_counts_need_no_row_expansion(spark, sf_small, name):
+    assert "Expand" not in _plan(getattr(jobs, name)(spark, sf_small))
