@@ -18,24 +18,17 @@ class Scratch:
     """A fresh folder for the intermediate tables of one run.
 
     A stored table cuts the lineage: a lost executor costs the tasks that it was
-    running, not the steps before them.  ``drop`` removes a table that this run wrote.
+    running, not the steps before them.
     """
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.folder = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        self._written: set[str] = set()
+        self._written = 0
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return the stored table."""
-        path = f"{self.folder}/{name}"
+        """Write ``df`` and return the stored table; names may repeat."""
+        self._written += 1
+        path = f"{self.folder}/{self._written:03}-{name}"
         df.write.option("compression", "zstd").parquet(path)
-        self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
-
-    def drop(self, *names: str) -> None:
-        """Remove tables that no later step reads."""
-        for name in names:
-            self._written.remove(name)
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

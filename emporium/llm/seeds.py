@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.scratch import Scratch
 from emporium.llm.text_arrays import RollingHash, byte_symbols, slices, window_minima, word_hashes, words
 
 #: Symbols of many texts and the first symbol of each text (one more entry ends the last).
@@ -73,7 +74,10 @@ def regions(keyed: DataFrame, symbols: Symbols, length: int, gram: int) -> DataF
     return keyed.mapInArrow(of_batches, "key long, start int, windows int, seed long, region long")
 
 
-def repeated_seeds(found: DataFrame) -> DataFrame:
-    """The regions whose seed occurs more than once; in all others, no window repeats."""
+def repeated_seeds(found: DataFrame, scratch: Scratch) -> DataFrame:
+    """The regions whose seed occurs more than once; in all others, no window repeats.
+
+    The seeds are stored before the join, so that Spark can split a very common one over tasks.
+    """
     seeds = found.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1").select("seed")
-    return found.join(seeds, "seed")
+    return found.join(scratch.store("seeds", seeds), "seed")

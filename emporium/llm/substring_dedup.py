@@ -37,7 +37,7 @@ def repeated_passages(docs: DataFrame, length: int, id_column: str = "doc_id", t
         raise ValueError(f"length must be at least {SEED_WORDS} words")
     scratch = Scratch(docs.sparkSession, "substring-dedup")
     keyed = with_key(docs, id_column, text_column)
-    found = scratch.store("found", repeated_seeds(regions(keyed, as_words, length, SEED_WORDS)))
+    found = scratch.store("found", repeated_seeds(regions(keyed, as_words, length, SEED_WORDS), scratch))
     distinct = scratch.store(
         "distinct",
         found.groupBy("seed", "region").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("example")),
@@ -53,7 +53,9 @@ def repeated_passages(docs: DataFrame, length: int, id_column: str = "doc_id", t
         .agg(F.collect_list(F.struct("start", "windows", "single")).alias("examples"))
     )
     windows = scratch.store("windows", extensions(keyed.join(examples, "key").select("key", "text", "examples"), length))
-    again = windows.groupBy("low", "high").agg(F.count("*").alias("times")).where("times > 1").select("low", "high")
+    again = scratch.store(
+        "again", windows.groupBy("low", "high").agg(F.count("*").alias("times")).where("times > 1").select("low", "high")
+    )
     matched = windows.where("single").join(again, ["low", "high"]).select("key", "start", (F.col("start") + length).alias("end"))
     return whole.unionByName(matched).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 

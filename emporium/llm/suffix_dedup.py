@@ -106,7 +106,7 @@ def repeated_strings(docs: DataFrame, length: int, id_column: str = "doc_id", te
     which also start at any other place.  Texts without such strings have no row."""
     scratch = Scratch(docs.sparkSession, "suffix-dedup")
     keyed = with_key(docs, id_column, text_column)
-    found = scratch.store("found", repeated_seeds(regions(keyed, as_bytes, length, max(1, length // 4))))
+    found = scratch.store("found", repeated_seeds(regions(keyed, as_bytes, length, max(1, length // 4)), scratch))
     distinct = scratch.store(
         "distinct",
         found.groupBy("seed", "region").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("example")),
