@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, mixing, substring_dedup, suffix_dedup
+from emporium.llm import (
+    decontamination,
+    embedding_dedup,
+    language_model,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+    warc,
+)
+from emporium.llm.scratch import Scratch
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -41,3 +53,42 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains, replaced words tolerated."""
     return decontamination.find_benchmark_overlaps(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model that learns from six documents in seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_texts(table(spark, source_dir, "documents"), held_out)
+
+
+def quality_judgements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its chances to be good and toxic, and whether it is kept."""
+    docs, labels = (table(spark, source_dir, name) for name in ("documents", "labels"))
+    judged = quality.judge(docs, labels, host=F.col("source"), path=F.col("lang"))
+    return judged.select(F.col("id").alias("doc_id"), "good", "toxic", "kept")
+
+
+def linked_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vector, its links to others with a cosine of at least 0.9, and its group."""
+    return embedding_dedup.link_vectors(table(spark, source_dir, "embeddings"), cosine=0.9)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page, what reading back its web archive finds."""
+    folder = f"{Scratch(spark, 'archives').folder}/warc"
+    warc.write_archives(table(spark, source_dir, "pages"), folder)
+    return warc.archive_index(spark, folder)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its group of documents that share 85% of their three-word shingles."""
+    return near_dedup.near_duplicate_groups(table(spark, source_dir, "documents"), size=3, percent=85)
+
+
+def repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the numbers of its lines that repeat an earlier line but for two edits at most."""
+    docs = table(spark, source_dir, "documents")
+    found = line_dedup.repeated_lines(docs, edits=2).withColumnRenamed("key", "of")
+    keyed = docs.select("doc_id", F.size(F.split("text", "\n")).alias("n_lines"), F.xxhash64("doc_id", "text").alias("key"))
+    lines = F.coalesce("lines", F.expr("CAST(array() AS ARRAY<INT>)"))
+    return keyed.join(found, F.col("key") == F.col("of"), "left").select("doc_id", "n_lines", F.size(lines).alias("n_removed"), lines.alias("removed_lines"))
