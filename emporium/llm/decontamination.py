@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.membership import member_filter, passes
 from emporium.llm.scratch import Scratch
 from emporium.llm.text_arrays import lower_ascii, mix, slices, token_bounds, word_hashes
 
@@ -23,31 +24,22 @@ MASKS = ("11101011", "11001111")
 OVERLAP_WORDS = 13
 REPLACED_WORDS = 2
 
-#: Bits of the seed filter: 2 MB, whatever the number of items.
-FILTER_BITS = 1 << 24
-
 _INSIDE = np.zeros(256, dtype=bool)
 _INSIDE[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 SEEDS = "seed long, id long, word int, around binary"
 
 
-def filter_positions(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two filter bits of each seed."""
-    return (seeds % np.uint64(FILTER_BITS)).astype(np.int64), ((seeds >> np.uint64(32)) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
 def seeds_of(table: DataFrame, outside: int, wanted: Broadcast | None = None) -> DataFrame:
     """(seed, id, word, around) for a table of (id, text).
 
     ``around`` holds the hashes of all words that an overlap through the seed can reach;
-    ``outside`` stands for words beyond the text.  With ``wanted``, other seeds are left out.
+    ``outside`` stands for words beyond the text.  With the filter ``wanted``, most other seeds are left out.
     """
     reach = OVERLAP_WORDS - 1
     span = max(map(len, MASKS))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if wanted is None else np.unpackbits(wanted.value).view(bool)
         for batch in batches:
             ids = batch.column(0)
             for row, data, bounds in slices(batch.column(1)):
@@ -64,9 +56,8 @@ def seeds_of(table: DataFrame, outside: int, wanted: Broadcast | None = None) ->
                     for place in places:
                         seeds = mix(seeds ^ values[place : place + count]) * np.uint64(0x9E3779B97F4A7C15)
                     use = text_of[:count] == text_of[len(mask) - 1 :]
-                    if bits is not None:
-                        low, high = filter_positions(seeds)
-                        use &= bits[low] & bits[high]
+                    if wanted is not None:
+                        use &= passes(wanted.value, seeds)
                     at = np.flatnonzero(use)
                     if not len(at):
                         continue
@@ -110,11 +101,7 @@ def find_benchmark_overlaps(
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
     items = scratch.store("items", seeds_of(benchmark.select(F.col(item_column).cast("long"), text_column), outside=1))
-    bits = F.explode(F.array(F.expr(f"pmod(seed, {FILTER_BITS})"), F.expr(f"pmod(shiftrightunsigned(seed, 32), {FILTER_BITS})")))
-    wanted = np.zeros(FILTER_BITS, dtype=bool)
-    wanted[items.select(bits.alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True  # at most FILTER_BITS rows
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
-    hits = seeds_of(docs.select(F.col(id_column).cast("long"), text_column), outside=0, wanted=shared)
+    hits = seeds_of(docs.select(F.col(id_column).cast("long"), text_column), outside=0, wanted=member_filter(items, "seed"))
     same = F.arrow_udf(equal_words, "int")
     pairs = hits.join(items.select("seed", F.col("id").alias("item"), F.col("around").alias("item_around")), "seed")
     return (

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.linking import linked_groups, shared_buckets
+from emporium.llm.membership import may_be_in, member_filter
 from emporium.llm.scratch import Scratch
 from emporium.llm.text_arrays import RollingHash, lower_ascii, mix, slices, word_hashes, words
 
@@ -152,7 +153,8 @@ def near_duplicates(keyed: DataFrame, size: int, percent: int) -> DataFrame:
     )
     members = scratch.store("members", shared_buckets(bands(sets, band_size(percent / 100))))
     candidates = scratch.store("candidates", sets.join(members.select("node").distinct(), "node"))
-    full = scratch.store("full", full_sets(keyed.join(candidates.select("key", "node"), "key").select("key", "text", "node"), size).dropDuplicates(["node"]))
+    asked = keyed.where(may_be_in("key", member_filter(candidates, "key")))
+    full = scratch.store("full", full_sets(asked.join(candidates.select("key", "node"), "key").select("key", "text", "node"), size).dropDuplicates(["node"]))
     survives = likely(percent / 100)
     shared = F.arrow_udf(shared_shingles, "long")
 

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.membership import may_be_in, member_filter
 from emporium.llm.scratch import Scratch
 from emporium.llm.seeds import as_bytes, regions, repeated_seeds, with_key
 from emporium.llm.text_arrays import SLICE_BYTES, RollingHash, byte_symbols, covered, select_bytes, slices
@@ -115,13 +116,15 @@ def repeated_strings(docs: DataFrame, length: int, id_column: str = "doc_id", te
         "key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")
     )
     differing = distinct.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 AND fewest = 1")
-    examples = (
+    examples = scratch.store(
+        "examples",
         distinct.join(differing.select("seed"), "seed")
         .select("example.*", "seed", (F.col("copies") == 1).alias("single"))
         .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "windows", "seed", "single")).alias("examples"))
+        .agg(F.collect_list(F.struct("start", "windows", "seed", "single")).alias("examples")),
     )
-    stretches = cut_out(keyed.join(examples, "key").select("key", "text", "examples"), length)
+    asked = keyed.where(may_be_in("key", member_filter(examples, "key"))).join(examples, "key")
+    stretches = cut_out(asked.select("key", "text", "examples"), length)
     matched = in_suffix_order(stretches.repartition("seed").sortWithinPartitions("seed"), length)
     return whole.unionByName(matched).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
