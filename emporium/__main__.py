@@ -21,6 +21,7 @@ import inspect
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from emporium.plans import jobs, refresh
 
@@ -60,8 +61,13 @@ def main(argv: list[str] | None = None) -> int:
     result = getattr(jobs, args.name)(spark, args.source_dir)
     if args.output_dir:
         result.write.mode("overwrite").parquet(args.output_dir)
+        result = spark.read.parquet(args.output_dir)
     else:
-        result.show(50, truncate=False)
+        for row in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(row[0])
+    if "passed" in result.columns and not result.where("NOT passed").isEmpty():
+        print(f"{args.name}: some checks failed", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -8,11 +8,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The only accepted text form of a timestamp: 'YYYY-MM-DD HH:MM:SS'.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def quote(name: str) -> str:
@@ -46,21 +43,7 @@ def converted_sql(column: str, type_name: str, label: str) -> str:
     typed = f"try_cast({value} AS {type_name})"
     bad = f"{value} IS NOT NULL AND {typed} IS NULL"
     if type_name == "timestamp_ntz":
-        bad = f"{value} IS NOT NULL AND ({typed} IS NULL OR NOT {value} RLIKE '{TIMESTAMP_PATTERN}')"
+        bad = f"{value} IS NOT NULL AND ({typed} IS NULL OR NOT {value} RLIKE r'{TIMESTAMP_PATTERN}')"
     message = f"concat('cannot convert {label} to {type_name}: \"', {value}, '\"')"
     return f"CASE WHEN {bad} THEN raise_error({message}) ELSE {typed} END"
 
-
-def clean(column: str) -> Column:
-    """:func:`clean_sql` as a Column."""
-    return F.expr(clean_sql(column))
-
-
-def is_blank(column: str) -> Column:
-    """:func:`blank_sql` as a Column."""
-    return F.expr(blank_sql(column))
-
-
-def converted(column: str, type_name: str, label: str) -> Column:
-    """:func:`converted_sql` as a Column."""
-    return F.expr(converted_sql(column, type_name, label))

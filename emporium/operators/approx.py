@@ -17,7 +17,7 @@ from emporium.operators.reports import DELIVERED
 # Quantile sketch accuracy: the rank error is at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.005
 
 
 def approx_delivery_percentiles(orders_fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def approx_distinct_buyers_by_month(orders: DataFrame, customers: DataFrame) ->
     """Per purchase month: exact order count and estimated distinct buying persons.
 
     Orders of all statuses join their customer (inner); a person with several
-    customer ids counts once.  The estimate has a 1% relative standard error.
+    customer ids counts once.  The estimate has a 0.5% relative standard error.
     """
     # Orders are counted per (customer, month) first, so the customer lookup
     # sees one row per customer and month however many orders a customer has.

@@ -45,15 +45,13 @@ def review_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
-def int_orders_enriched(
-    orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """One row per staged order with customer attributes, payment totals and review averages.
+def order_measures(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per staged order with its payment totals and review averages.
 
     Orders without payments or reviews get NULL measures and NULL counts;
     payments and reviews of unknown orders are ignored.
     """
-    enriched = (
+    return (
         orders.select(
             "order_id",
             "customer_id",
@@ -63,11 +61,17 @@ def int_orders_enriched(
         )
         .join(payment_totals(payments), "order_id", "left")
         .join(review_summary(reviews), "order_id", "left")
-        .join(
-            customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state"),
-            "customer_id",
-            "left",
-        )
+    )
+
+
+def int_orders_enriched(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """:func:`order_measures` with the attributes of each order's customer."""
+    enriched = order_measures(orders, payments, reviews).join(
+        customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state"),
+        "customer_id",
+        "left",
     )
     return enriched.select(
         "order_id",
@@ -184,10 +188,10 @@ def dim_dates(orders: DataFrame, items: DataFrame) -> DataFrame:
     return spine.selectExpr("date_day", *calendar_attributes("date_day"))
 
 
-def fact_orders(orders_enriched: DataFrame) -> DataFrame:
-    """Order fact: enriched order measures with date keys and whole delivery days."""
+def fact_orders(orders: DataFrame) -> DataFrame:
+    """Order fact: :func:`order_measures` with date keys and whole delivery days."""
     delivery_days = whole_days_between("order_purchase_timestamp", "order_delivered_customer_date")
-    return orders_enriched.selectExpr(
+    return orders.selectExpr(
         "order_id",
         "customer_id",
         "order_status",
@@ -206,8 +210,7 @@ def fact_orders(orders_enriched: DataFrame) -> DataFrame:
 def fact_order_items(items: DataFrame) -> DataFrame:
     """Item fact: text key ``order_id-order_item_id``, shipping day and item total.
 
-    ``items`` is the enriched item view (or any frame with the staged item
-    columns).  A NULL key part or a NULL amount makes the key or total NULL.
+    ``items`` is any frame with the staged item columns.  A NULL key part or a NULL amount makes the key or total NULL.
     """
     return items.selectExpr(
         "concat(order_id, '-', CAST(order_item_id AS string)) AS order_item_key",

@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from emporium.functions.cleaning import TIMESTAMP_PATTERN, quote
 
 # Inferred types, in the order they are tried.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 COLUMNS_SCHEMA = T.StructType(
     [
@@ -48,12 +48,12 @@ def column_list(spark: SparkSession, table_name: str, df: DataFrame) -> DataFram
 
 def _converts(value: str) -> dict[str, str]:
     text = f"trim({value})"
-    integral = f"{text} RLIKE '{INTEGER_PATTERN}'"
+    integral = f"{text} RLIKE r'{INTEGER_PATTERN}'"
     return {
         "int": f"{integral} AND try_cast({text} AS int) IS NOT NULL",
         "bigint": f"{integral} AND try_cast({text} AS bigint) IS NOT NULL",
-        "double": f"{text} RLIKE '{DOUBLE_PATTERN}'",
-        "timestamp": f"{text} RLIKE '{TIMESTAMP_PATTERN}' AND try_cast({text} AS timestamp_ntz) IS NOT NULL",
+        "double": f"{text} RLIKE r'{DOUBLE_PATTERN}'",
+        "timestamp": f"{text} RLIKE r'{TIMESTAMP_PATTERN}' AND try_cast({text} AS timestamp_ntz) IS NOT NULL",
     }
 
 

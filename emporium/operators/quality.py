@@ -295,5 +295,5 @@ def enforce(report: DataFrame, stage: str) -> None:
     """Raise :class:`QualityGateError` when any row of ``report`` failed."""
     failed = failed_checks(report)
     if failed:
-        preview = "; ".join(str(r) for r in failed[:5])
+        preview = "; ".join(str(r) for r in failed)
         raise QualityGateError(f"{stage}: {len(failed)} check(s) failed: {preview}")

@@ -90,13 +90,18 @@ class Warehouse:
         )
 
     # Marts ------------------------------------------------------------------
+    # Facts keep no lookup columns, so they are built without the lookup joins of the enriched views.
+    @cached_property
+    def order_measures(self) -> DataFrame:
+        return models.order_measures(self.stg_orders, self.stg_order_payments, self.stg_order_reviews)
+
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return models.fact_orders(self.int_orders_enriched)
+        return models.fact_orders(self.order_measures)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return models.fact_order_items(self.int_order_items_enriched)
+        return models.fact_order_items(self.stg_order_items)
 
     @cached_property
     def fact_payments(self) -> DataFrame:
@@ -104,7 +109,7 @@ class Warehouse:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return models.dim_customers(self.stg_customers, self.int_orders_enriched)
+        return models.dim_customers(self.stg_customers, self.order_measures)
 
     @cached_property
     def dim_products(self) -> DataFrame:

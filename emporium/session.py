@@ -29,27 +29,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
-
-def recommended_settings(input_bytes: int, *, executor_cores: int = 1000, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
-    """Session settings for a warehouse job reading about ``input_bytes`` of Parquet.
-
-    The initial shuffle partition count gives every partition about
-    ``target_partition_bytes`` of input (at least one wave of tasks over all
-    cores); adaptive execution then coalesces small partitions, splits skewed
-    join partitions and turns joins whose measured side is small into
-    broadcasts.  Nothing here changes a running session: pass the result to
-    ``SparkSession.builder.config(map=...)`` when building one.
-    """
-    partitions = max(executor_cores, -(-input_bytes // target_partition_bytes))
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
-        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
-        "spark.sql.parquet.filterPushdown": "true",
-        "spark.sql.ansi.enabled": "true",
-    }

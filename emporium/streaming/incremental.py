@@ -74,28 +74,29 @@ class OrderFactStore:
 
     def merge(self, batch: DataFrame) -> int:
         """Upsert ``batch`` (order fact rows) by order_id; returns the months rewritten."""
+        if batch.isEmpty():
+            return 0
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         manifest = self.manifest()
-        batch = batch.withColumn(MONTH, F.date_format("order_purchase_date", "yyyy-MM"))
+        month = F.date_format("order_purchase_date", "yyyy-MM")
+        batch = batch.withColumn(MONTH, month)
         keys = batch.select(F.col("order_id").alias("__batch_order"))
+        known = F.col("order_id") == F.col("__batch_order")
+        touched = batch.select(MONTH)
         current = self.read()
-        if current is None:
-            touched = batch.select(MONTH).distinct()
-            kept = None
-        else:
-            current = current.withColumn(MONTH, F.date_format("order_purchase_date", "yyyy-MM"))
-            older = current.select("order_id", MONTH).join(keys, F.col("order_id") == F.col("__batch_order"), "left_semi")
-            touched = batch.select(MONTH).union(older.select(MONTH)).distinct()
-            months = touched.select(F.col(MONTH).alias("__month"))
-            in_touched = current.join(months, current[MONTH].eqNullSafe(F.col("__month")), "left_semi")
-            kept = in_touched.join(keys, F.col("order_id") == F.col("__batch_order"), "left_anti")
+        if current is not None:
+            # Only ids and months are read here; full rows are read for the touched months alone.
+            touched = touched.union(current.select("order_id", month.alias(MONTH)).join(keys, known, "left_semi").select(MONTH))
         # The months touched by one batch are few (one row each), so they are listed on the driver.
-        month_list = [r[0] for r in touched.collect()]
-        rewritten = batch if kept is None else kept.unionByName(batch)
+        month_list = [r[0] for r in touched.distinct().collect()]
+        paths = [manifest[m] for m in month_list if m in manifest]
+        rewritten = batch
+        if paths:
+            kept = self.spark.read.parquet(*paths).withColumn(MONTH, month).join(keys, known, "left_anti")
+            rewritten = kept.unionByName(batch)
         data = f"{self.root}/data/version={version}"
-        # A month holding a large share of the rows is spread over several writers.
-        spread = F.pmod(F.xxhash64("order_id"), F.lit(8))
-        rewritten.repartition(F.col(MONTH), spread).write.partitionBy(MONTH).parquet(data)
+        # Writers are dealt by measured size, so a large month gets as many as it needs.
+        rewritten.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(data)
         written = {r[0] for r in self.spark.read.option("basePath", data).parquet(data).select(
             F.col(MONTH).cast("string")).distinct().collect()}
         for month in month_list:

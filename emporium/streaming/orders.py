@@ -64,7 +64,7 @@ def daily_counts(staged_orders: DataFrame) -> DataFrame:
 def _store_epoch(result_dir: str):
     def store(batch: DataFrame, epoch_id: int) -> None:
         # One folder per batch, replaced whole when a batch is replayed.
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{result_dir}/epoch={epoch_id:012d}")
+        batch.repartition(1).write.mode("overwrite").parquet(f"{result_dir}/epoch={epoch_id:012d}")
 
     return store
 

@@ -38,16 +38,6 @@ def test_star_schema_rebuild_is_identical(spark, sf_small, scratch_dir):
     assert len(first) == 7
 
 
-def test_recommended_settings_scale_with_input():
-    from emporium.session import recommended_settings
-
-    small = recommended_settings(10 << 30)
-    large = recommended_settings(100 << 40)
-    assert int(small["spark.sql.shuffle.partitions"]) == 1000
-    assert int(large["spark.sql.shuffle.partitions"]) == 409600
-    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
-
-
 def test_stored_dashboard_results_keep_their_order(spark, sf_small, scratch_dir):
     from emporium.plans.build import Marts
 

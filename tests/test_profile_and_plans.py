@@ -52,3 +52,9 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 )
 def test_distinct_order_counts_need_no_row_expansion(spark, sf_small, name):
     assert "Expand" not in _plan(getattr(jobs, name)(spark, sf_small))
+
+
+@pytest.mark.parametrize(("name", "joins"), [("order_status_share", 0), ("fact_order_items", 0), ("revenue_by_month", 1)])
+def test_facts_join_no_lookup_they_do_not_keep(spark, sf_small, name, joins):
+    plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.lstrip(" :+-").startswith("Join ") for line in plan.splitlines()) == joins
