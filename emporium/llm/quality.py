@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,10 +79,11 @@ def features_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate([np.zeros(0, dtype=np.uint64), *found]), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
-def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Model:
-    """Logistic regression on the features that are significantly more common in one class."""
-    owner = np.repeat(np.arange(len(labels)), np.diff(bounds))
-    known, column = np.unique(features, return_inverse=True)
+def fit(known: np.ndarray, column: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> Model:
+    """Logistic regression on the features that are significantly more common in one class.
+
+    Text ``owner[i]`` has feature ``known[column[i]]``.
+    """
     inside = np.bincount(column, weights=labels[owner], minlength=len(known))
     outside = np.bincount(column, minlength=len(known)) - inside
     positives = labels.sum()
@@ -121,12 +123,21 @@ def fit_labelled(texts: DataFrame, labels: DataFrame, targets: tuple[str, ...],
     rows = texts.join(F.broadcast(scratch.store("drawn", drawn)), F.col("id") == F.col("labelled")).where("text IS NOT NULL")
     rows = rows.select("text", *[F.col(t).cast("double").alias(t) for t in targets])
     table = rows.mapInArrow(of_batches, ", ".join(["features binary", *(f"{t} double" for t in targets)])).toArrow()
+    sizes = pc.binary_length(table["features"]).to_numpy() // 8
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    features = np.frombuffer(b"".join(x for part in table["features"].chunks for x in part.to_pylist()), dtype=np.uint64)
+    labels_of = {t: table[t].to_numpy() for t in targets}
+    del table
+    known, column = np.unique(features, return_inverse=True)
+    # Only features of several texts can tell classes apart.
+    common = np.bincount(column, minlength=len(known)) >= LEAST_TEXTS
+    use = common[column]
+    column, owner, known = (np.cumsum(common, dtype=np.int32) - 1)[column[use]], owner[use], known[common]
     models = []
     for target in targets:
-        known = table.filter(table[target].is_valid())
-        lists = [np.frombuffer(x, dtype=np.uint64) for x in known["features"].to_pylist()]
-        bounds = np.concatenate(([0], np.cumsum([len(x) for x in lists], dtype=np.int64)))
-        models.append(fit(np.concatenate([np.zeros(0, dtype=np.uint64), *lists]), bounds, known[target].to_numpy()))
+        labelled = ~np.isnan(labels_of[target])
+        place, use = np.cumsum(labelled) - 1, labelled[owner]
+        models.append(fit(known, column[use], place[owner[use]], labels_of[target][labelled]))
     return models
 
 
@@ -182,147 +193,6 @@ def site_posteriors(rows: DataFrame, scratch: Scratch) -> DataFrame:
     return joined.withColumn("site", (F.col("s") - F.col("p") + weight * F.col("host_mean")) / (F.col("n") - 1 + weight))
 
 
-def log_odds(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.features, features), max(0, len(self.features) - 1))
-        values = np.where(self.features[at] == features, self.weights[at], 0.0) if len(self.features) else np.zeros(len(features))
-        sums = np.concatenate(([0.0], np.cumsum(values)))
-        return self.bias + sums[bounds[1:]] - sums[bounds[:-1]]
-
-
-def features_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text and their bounds: words without punctuation, and shape.
-
-    Shape is a set of binned shares: of letters and of capitals among the bytes, of distinct words
-    among all, and of the most common word.
-    """
-    starts, ends, first = token_bounds(data, bounds, _LETTER[data])
-    tokens = word_hashes(lower_ascii(data), starts, ends)
-    _, _, spaced = words(data, bounds)
-    letters, capitals = (np.concatenate(([0], np.cumsum(x[data]))) for x in (_LETTER, _UPPER))
-    found, sizes = [], []
-    for i in range(len(bounds) - 1):
-        distinct, times = np.unique(tokens[first[i] : first[i + 1]], return_counts=True)
-        begin, end, total = bounds[i], bounds[i + 1], max(1, first[i + 1] - first[i])
-        n_letters = letters[end] - letters[begin]
-        shares = np.array(
-            [
-                n_letters / max(1, end - begin),
-                (capitals[end] - capitals[begin]) / max(1, n_letters),
-                len(distinct) / total,
-                times.max(initial=0) / total,
-                (spaced[i + 1] - spaced[i]) / max(1, end - begin),
-            ]
-        )
-        bins = (np.minimum(shares, 1) * SHAPE_BINS).astype(np.uint64)
-        found += [distinct, mix(bins + np.arange(1, 6, dtype=np.uint64) * np.uint64(1000))]
-        sizes.append(len(distinct) + len(shares))
-    return np.concatenate([np.zeros(0, dtype=np.uint64), *found]), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-
-
-def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Model:
-    """Logistic regression on the features that are significantly more common in one class."""
-    owner = np.repeat(np.arange(len(labels)), np.diff(bounds))
-    known, column = np.unique(features, return_inverse=True)
-    inside = np.bincount(column, weights=labels[owner], minlength=len(known))
-    outside = np.bincount(column, minlength=len(known)) - inside
-    positives = labels.sum()
-    ratio = np.log((inside + 0.5) / (positives + 1)) - np.log((outside + 0.5) / (len(labels) - positives + 1))
-    use = (inside + outside >= LEAST_TEXTS) & (np.abs(ratio) >= LEAST_Z * np.sqrt(1 / (inside + 0.5) + 1 / (outside + 0.5)))
-    place = np.cumsum(use) - 1
-    kept = use[column]
-    owner, column = owner[kept], place[column[kept]]
-    weights, bias = np.zeros(use.sum()), float(np.log((positives + 1) / (len(labels) - positives + 1)))
-    squares, bias_squares = np.full(len(weights), 1e-8), 1e-8
-    for _ in range(STEPS):
-        odds = bias + np.bincount(owner, weights=weights[column], minlength=len(labels))
-        error = labels - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        slope = np.bincount(column, weights=error[owner], minlength=len(weights)) - 0.5 * weights
-        squares += slope**2
-        bias_squares += error.sum() ** 2
-        weights += 0.3 * slope / np.sqrt(squares)
-        bias += 0.3 * error.sum() / np.sqrt(bias_squares)
-    return Model(known[use], weights, bias)
-
-
-def fit_labelled(texts: DataFrame, labels: DataFrame, targets: tuple[str, ...], scratch: Scratch, sample: int = SAMPLE_TEXTS) -> list[Model]:
-    """One model for each 0/1 column in ``targets``, from about ``sample`` labelled texts at most.
-
-    The labels are drawn by a hash of their id, so every run fits the same models.
-    """
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, bounds in slices(batch.column(0)):
-                features, ends = features_of(data, bounds)
-                lists = [features[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(lists, pa.binary()), *(c.slice(row, len(lists)) for c in batch.columns[1:])], names=["features", *targets])
-
-    share = min(1.0, sample / max(1, labels.count()))
-    drawn = labels.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = texts.join(F.broadcast(scratch.store("drawn", drawn)), F.col("id") == F.col("labelled")).where("text IS NOT NULL")
-    rows = rows.select("text", *[F.col(t).cast("double").alias(t) for t in targets])
-    table = rows.mapInArrow(of_batches, ", ".join(["features binary", *(f"{t} double" for t in targets)])).toArrow()
-    models = []
-    for target in targets:
-        known = table.filter(table[target].is_valid())
-        lists = [np.frombuffer(x, dtype=np.uint64) for x in known["features"].to_pylist()]
-        bounds = np.concatenate(([0], np.cumsum([len(x) for x in lists], dtype=np.int64)))
-        models.append(fit(np.concatenate([np.zeros(0, dtype=np.uint64), *lists]), bounds, known[target].to_numpy()))
-    return models
-
-
-def text_log_odds(text: Column, models: Broadcast) -> Column:
-    """The log-odds of each model for a text; a null text counts as empty."""
-
-    def of(texts: pa.Array) -> pa.Array:
-        odds = [np.zeros((0, len(models.value)))]
-        for _, data, bounds in slices(texts):
-            features, ends = features_of(data, bounds)
-            odds.append(np.stack([m.log_odds(features, ends) for m in models.value], axis=1))
-        odds = np.concatenate(odds)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(odds) + 1, dtype=np.int32) * odds.shape[1]), pa.array(odds.ravel()))
-
-    return F.arrow_udf(of, "array<double>")(text)
-
-
-def strength(level: DataFrame, above: str) -> DataFrame:
-    """Number of texts that the level above counts for, from the groups' sizes ``n`` and sums ``s``.
-
-    It is the variance within groups over the variance between them (method of moments).
-    """
-    spread = level.agg(
-        F.sum("n").alias("all"),
-        F.sum(F.col("n") * F.col("n")).alias("squares"),
-        F.sum(F.col("n") * F.pow(F.col("s") / F.col("n") - F.col(above), 2)).alias("between"),
-        F.sum(F.col("q") - F.col("s") * F.col("s") / F.col("n")).alias("within"),
-        F.count("*").alias("groups"),
-    )
-    within = F.greatest(F.col("within") / F.greatest(F.col("all") - F.col("groups"), F.lit(1)), F.lit(1e-6))
-    between = (F.col("between") - (F.col("groups") - 1) * within) / F.greatest(F.col("all") - F.col("squares") / F.col("all"), F.lit(1))
-    return spread.select(F.least(within / F.greatest(between, F.lit(1e-9)), F.lit(1e9)).alias("strength"))
-
-
-def site_posteriors(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """``rows`` (host, path, p, ...) with ``prior``, the mean of all, and ``site``, that of the text's section.
-
-    A text's own ``p`` is left out of its site's mean.
-    """
-    sums = [F.count("*").cast("double").alias("n"), F.sum("p").alias("s"), F.sum(F.col("p") * F.col("p")).alias("q")]
-    paths = scratch.store("paths", rows.groupBy("host", "path").agg(*sums))
-    hosts = scratch.store("hosts", paths.groupBy("host").agg(*[F.sum(c).alias(c) for c in "nsq"]))
-    overall = hosts.agg((F.sum("s") / F.sum("n")).alias("prior"))
-    hosts = hosts.crossJoin(F.broadcast(overall))  # one row
-    hosts = hosts.crossJoin(F.broadcast(strength(hosts, "prior")))
-    host_mean = (F.col("s") + F.col("strength") * F.col("prior")) / (F.col("n") + F.col("strength"))
-    hosts = scratch.store("host-means", hosts.select(F.col("host").alias("of"), "prior", host_mean.alias("host_mean")))
-    paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("of"))).drop("of")
-    paths = paths.crossJoin(F.broadcast(strength(paths, "host_mean"))).withColumnsRenamed({"host": "host_of", "path": "path_of"})
-    paths = scratch.store("path-means", paths)
-    joined = rows.join(paths, F.col("host").eqNullSafe(F.col("host_of")) & F.col("path").eqNullSafe(F.col("path_of")))
-    site = (F.col("s") - F.col("p") + F.col("strength") * F.col("host_mean")) / (F.col("n") - 1 + F.col("strength"))
-    return joined.withColumn("site", site)
-
-
 def log_odds(p: Column) -> Column:
     bounded = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
     return F.log(bounded / (1 - bounded))
