@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.linking import linked_groups, shared_buckets
+from emporium.llm.membership import member_filter, passes
 from emporium.llm.scratch import Scratch
 from emporium.llm.text_arrays import RollingHash, byte_symbols, mix, select_bytes, slices, token_bounds
 
@@ -127,21 +129,26 @@ def banded(longer: list[bytes], shorter: list[bytes], edits: int) -> np.ndarray:
     return distance
 
 
-def line_texts(asked: DataFrame, least: int) -> DataFrame:
-    """(node, bytes) of the lines that (key, text, nodes) names."""
+def line_texts(keyed: DataFrame, least: int, wanted: Broadcast) -> DataFrame:
+    """(node, bytes, profile) of the lines that pass the filter; ``profile`` counts bytes by their last five bits."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, bounds in slices(batch.column(1)):
-                starts, ends, text_of, _ = long_lines(data, bounds, least)
-                nodes = RollingHash(byte_symbols(data)).of(starts, ends).view(np.int64)
-                wanted = batch.column(2).slice(row, len(bounds) - 1).flatten().to_numpy()
-                use = np.flatnonzero(np.isin(nodes, wanted))
-                whole = data.tobytes()
-                found = [whole[a:b] for a, b in zip(starts[use].tolist(), ends[use].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[use]), pa.array(found, pa.binary())], names=["node", "bytes"])
+            for _, data, bounds in slices(batch.column(1)):
+                starts, ends, _, _ = long_lines(data, bounds, least)
+                nodes, once = np.unique(RollingHash(byte_symbols(data)).of(starts, ends), return_index=True)
+                use = passes(wanted.value, nodes)
+                lines = [data[a:b] for a, b in zip(starts[once[use]], ends[once[use]], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(nodes[use].view(np.int64)),
+                        pa.array([x.tobytes() for x in lines], pa.binary()),
+                        pa.array([np.bincount(x & 31, minlength=32).astype(np.int32) for x in lines], pa.list_(pa.int32())),
+                    ],
+                    names=["node", "bytes", "profile"],
+                )
 
-    return asked.mapInArrow(of_batches, "node long, bytes binary")
+    return keyed.mapInArrow(of_batches, "node long, bytes binary, profile array<int>")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 30, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -156,15 +163,19 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 30, id_column:
     keyed = docs.select(key, F.col(text_column).alias("text"))
     lines = scratch.store("lines", lines_of(keyed, least))
     members = scratch.store("members", shared_buckets(segments(keyed, edits, least)))
-    examples = lines.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
-    asked = scratch.store("asked", examples.groupBy("key").agg(F.collect_list("node").alias("nodes")))
-    texts = scratch.store("texts", line_texts(keyed.join(asked, "key").select("key", "text", "nodes"), least).dropDuplicates(["node"]))
+    nodes = scratch.store("nodes", members.select("node").distinct())
+    found = line_texts(keyed, least, member_filter(nodes, "node")).join(nodes, "node").dropDuplicates(["node"])
+    texts = scratch.store("texts", found)
+    # An edit changes two counts of a profile at most.
+    alike = F.expr(f"aggregate(zip_with(one_traits, other_traits, (x, y) -> abs(x - y)), 0, (sum, x) -> sum + x) <= {2 * edits}")
     close = F.arrow_udf(lambda a, b: pa.array(within_distance(a.to_pylist(), b.to_pylist(), edits)), "boolean")
 
+    bytes_of = texts.select("node", "bytes")
+
     def verify(pairs: DataFrame) -> DataFrame:
-        return pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b").where(close("one", "other")).select("a", "b")
+        return pairs.join(bytes_of.toDF("a", "one"), "a").join(bytes_of.toDF("b", "other"), "b").where(close("one", "other")).select("a", "b")
 
-    groups = linked_groups(members, verify, scratch)
+    groups = linked_groups(members, verify, scratch, texts.select("node", "profile"), alike)
     ids = docs.select(key, F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id")).alias("id")).distinct()
     placed = scratch.store(
         "placed", lines.distinct().join(groups, "node", "left").join(ids, "key").select("key", F.coalesce("component", "node").alias("of"), F.struct("id", "key", "line").alias("place"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.scratch import Scratch
@@ -52,15 +52,21 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return near.where("before != node OR after != node").select("bucket", "node").distinct()
 
 
-def linked_groups(members: DataFrame, verify: Verify, scratch: Scratch) -> DataFrame:
+def linked_groups(members: DataFrame, verify: Verify, scratch: Scratch, traits: DataFrame | None = None, alike: Column | None = None) -> DataFrame:
     """(node, component) over all links between nodes that share a bucket (see ``shared_buckets``).
 
-    First every node is compared with the smallest node of each of its buckets.  That joins most
-    of a large group.  Then only pairs of a bucket that are still in different components are
+    First every node is compared with one node of each of its buckets, the one that meets the most
+    others.  In a group of altered copies that is the text they stem from, so this joins most of the
+    group.  Then only pairs of a bucket that are still in different components are
     compared.  So no group of copies gives all of its pairs, and no link between groups is lost.
+
+    Many unlinked nodes may share a bucket.  With ``traits`` (node, value), their pairs are tested in
+    the join itself: ``alike`` must hold for the columns one_traits and other_traits of every link.
     """
-    hubs = scratch.store("hubs", members.groupBy("bucket").agg(F.min("node").alias("hub")))
-    first = members.join(hubs, "bucket").where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    sizes = scratch.store("sizes", members.groupBy("bucket").agg(F.count("*").alias("size")))
+    central = scratch.store("central", members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("met")))
+    hubs = scratch.store("hubs", members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("hub")))
+    first = members.join(hubs, "bucket").where("node != hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
     first = scratch.store("first", first)
     links = scratch.store("links", verify(first))
     groups = components(links, scratch)
@@ -69,15 +75,17 @@ def linked_groups(members: DataFrame, verify: Verify, scratch: Scratch) -> DataF
         members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")),
     )
     split = named.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    parts = scratch.store("parts", named.join(split.select("bucket"), "bucket").select("bucket", "component").distinct())
-    sides = parts.toDF("bucket", "one").join(parts.toDF("bucket", "other"), "bucket").where("one < other")
-    second = (
-        sides.join(named.toDF("bucket", "a", "one"), ["bucket", "one"])
-        .join(named.toDF("bucket", "b", "other"), ["bucket", "other"])
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
+    mixed = named.join(scratch.store("split", split.select("bucket")), "bucket")
+    if traits is None:
+        parts = scratch.store("parts", mixed.select("bucket", "component").distinct())
+        sides = parts.toDF("bucket", "one").join(parts.toDF("bucket", "other"), "bucket").where("one < other")
+        second = sides.join(named.toDF("bucket", "a", "one"), ["bucket", "one"]).join(named.toDF("bucket", "b", "other"), ["bucket", "other"])
+    else:
+        known = scratch.store("mixed", mixed.join(traits.toDF("node", "traits"), "node").select("bucket", "node", "component", "traits"))
+        second = known.toDF("bucket", "a", "one", "one_traits").join(
+            known.toDF("same_bucket", "b", "other", "other_traits"), (F.col("bucket") == F.col("same_bucket")) & (F.col("one") < F.col("other")) & alike
+        )
+    second = second.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     across = scratch.store("across", verify(scratch.store("second", second)))
     if across.isEmpty():
         return groups
