@@ -16,8 +16,8 @@ from emporium import contracts as C
 from emporium.functions.cleaning import clean_sql, converted_sql, quote
 
 
-def stage(raw: DataFrame, contract: C.TableContract) -> DataFrame:
-    """Clean and type ``raw`` by its contract, renaming misspelt columns."""
+def typed_columns(contract: C.TableContract) -> list[str]:
+    """SQL that cleans, types and names each column of a raw table by its contract."""
     columns = []
     for name in contract.columns:
         target = quote(contract.staged_column(name))
@@ -26,7 +26,12 @@ def stage(raw: DataFrame, contract: C.TableContract) -> DataFrame:
             columns.append(f"{clean_sql(name)} AS {target}")
         else:
             columns.append(f"{converted_sql(name, type_name, f'{contract.name}.{name}')} AS {target}")
-    return raw.selectExpr(*columns)
+    return columns
+
+
+def stage(raw: DataFrame, contract: C.TableContract) -> DataFrame:
+    """Clean and type ``raw`` by its contract, renaming misspelt columns."""
+    return raw.selectExpr(*typed_columns(contract))
 
 
 def stg_customers(raw: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.contracts import RAW_TABLES
-from emporium.operators import approx, learning, models, profile, quality, reports
+from emporium.operators import approx, buyers, changes, demand, learning, models, payments, places, profile, quality, reports
 from emporium.plans import refresh
 from emporium.plans.build import Warehouse
 from emporium.session import checkpoint_root, warehouse_root
-from emporium.sources.raw import read_raw_tables, try_read_table
+from emporium.sources.raw import read_raw_tables, read_table, try_read_table
+from emporium.sources.warehouse import Layer
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -401,3 +402,65 @@ def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per purchase month: delivered orders and the share delivered after the estimate."""
     return reports.late_share_by_month(_wh(spark, source_dir).stg_orders)
+
+
+def installments_by_value_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered payments per value band: count, mean installments and share paid by card."""
+    wh = _wh(spark, source_dir)
+    return payments.installments_by_value_band(wh.fact_payments, wh.stg_orders)
+
+
+def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: what its items cost against what was paid."""
+    wh = _wh(spark, source_dir)
+    return payments.order_payment_reconciliation(wh.stg_orders, wh.stg_order_items, wh.stg_order_payments)
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buying person: recency, frequency and value of purchases, each scored from 1 to 5."""
+    checkpoint_root(spark)
+    wh = _wh(spark, source_dir)
+    persons = buyers.purchases_by_person(wh.stg_orders, wh.stg_customers, wh.stg_order_payments)
+    return buyers.customer_value_scores(persons.checkpoint())
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: the five products that most of its buyers also bought."""
+    wh = _wh(spark, source_dir)
+    return buyers.bought_together(wh.stg_order_items, wh.stg_orders, wh.stg_customers)
+
+
+def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per distance between seller and customer: delivered items, freight and delivery days."""
+    wh = _wh(spark, source_dir)
+    return places.freight_by_distance(wh.fact_order_items, wh.fact_orders, wh.stg_customers, wh.stg_sellers, wh.stg_geolocation)
+
+
+def city_names_unify(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One spelling per city; stores customers, sellers and geolocation with it under the warehouse folder."""
+    wh = _wh(spark, source_dir)
+    tables = {
+        "stg_customers": (wh.stg_customers, "customer_state", "customer_city"),
+        "stg_sellers": (wh.stg_sellers, "seller_state", "seller_city"),
+        "stg_geolocation": (wh.stg_geolocation, "geolocation_state", "geolocation_city"),
+    }
+    found = _union_all([table.selectExpr(f"{state} AS state", f"{city} AS city") for table, state, city in tables.values()])
+    run = Layer(spark, warehouse_root(spark), "cities").begin()
+    run.write("city_names", places.city_names_unify(found))
+    cities = run.read("city_names")
+    for name, (table, state, city) in tables.items():
+        run.write(name, places.with_unified_city(table, cities, state, city))
+    run.commit()
+    return cities
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product category: forecast items of the coming eight weeks, and of the last eight as a test."""
+    wh = _wh(spark, source_dir)
+    return demand.category_demand_forecast(wh.fact_order_items, wh.fact_orders, wh.dim_products)
+
+
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every order, from the stored orders and the feed of changes."""
+    feed = changes.stg_order_changes(read_table(spark, source_dir, "order_changes"))
+    return changes.order_history(_wh(spark, source_dir).stg_orders, feed)
