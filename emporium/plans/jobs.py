@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.contracts import RAW_TABLES
-from emporium.operators import approx, buyers, changes, demand, learning, models, payments, places, profile, quality, reports
+from emporium.contracts import CONTRACTS, RAW_TABLES
+from emporium.operators import approx, buyers, changes, demand, learning, models, payments, places, profile, quality, repair, reports
 from emporium.plans import refresh
 from emporium.plans.build import Warehouse
 from emporium.session import checkpoint_root, warehouse_root
@@ -464,3 +464,23 @@ def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every order, from the stored orders and the feed of changes."""
     feed = changes.stg_order_changes(read_table(spark, source_dir, "order_changes"))
     return changes.order_history(_wh(spark, source_dir).stg_orders, feed)
+
+
+def raw_tables_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per raw table and outcome of its repair.
+
+    Stores the repaired tables under the warehouse folder, and beside each the rows set aside
+    (``<table>_set_aside``) with their table and outcome.
+    """
+    checkpoint_root(spark)
+    run = Layer(spark, warehouse_root(spark), "repaired").begin()
+    kept, counts = {}, []
+    for name in repair.REPAIR_ORDER:
+        marked = repair.repair(read_table(spark, source_dir, name), CONTRACTS[name], kept).checkpoint()
+        run.write(name, marked.where("outcome = 'kept'").drop("outcome"))
+        run.write(f"{name}_set_aside", marked.where("outcome != 'kept'").selectExpr(f"'{name}' AS table_name", "*"))
+        kept[name] = run.read(name)
+        found = dict(marked.groupBy("outcome").count().collect())
+        counts += [(name, outcome, found.get(outcome, 0)) for outcome in repair.OUTCOMES]
+    run.commit()
+    return spark.createDataFrame(counts, "table_name string, outcome string, row_count bigint")
