@@ -175,7 +175,13 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 30, id_column:
     def verify(pairs: DataFrame) -> DataFrame:
         return pairs.join(bytes_of.toDF("a", "one"), "a").join(bytes_of.toDF("b", "other"), "b").where(close("one", "other")).select("a", "b")
 
-    groups = linked_groups(members, verify, scratch, texts.select("node", "profile"), alike)
+    def across(mixed: DataFrame) -> DataFrame:
+        # Many lines may share a segment and nothing else, so their pairs are tested in the join itself.
+        known = scratch.store("mixed", mixed.join(texts, "node").select("bucket", "node", "component", "profile"))
+        one, other = known.toDF("bucket", "a", "one", "one_traits"), known.toDF("same_bucket", "b", "other", "other_traits")
+        return one.join(other, (F.col("bucket") == F.col("same_bucket")) & (F.col("one") < F.col("other")) & alike).select("a", "b")
+
+    groups = linked_groups(members, verify, scratch, across)
     ids = docs.select(key, F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id")).alias("id")).distinct()
     placed = scratch.store(
         "placed", lines.distinct().join(groups, "node", "left").join(ids, "key").select("key", F.coalesce("component", "node").alias("of"), F.struct("id", "key", "line").alias("place"))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.scratch import Scratch
 
 #: Takes pairs (a, b) and returns those that are links.
 Verify = Callable[[DataFrame], DataFrame]
+#: Takes (bucket, node, component) and returns pairs (a, b) that hold every link between components.
+Candidates = Callable[[DataFrame], DataFrame]
 
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -52,16 +54,14 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return near.where("before != node OR after != node").select("bucket", "node").distinct()
 
 
-def linked_groups(members: DataFrame, verify: Verify, scratch: Scratch, traits: DataFrame | None = None, alike: Column | None = None) -> DataFrame:
+def linked_groups(members: DataFrame, verify: Verify, scratch: Scratch, across: Candidates) -> DataFrame:
     """(node, component) over all links between nodes that share a bucket (see ``shared_buckets``).
 
     First every node is compared with one node of each of its buckets, the one that meets the most
     others.  In a group of altered copies that is the text they stem from, so this joins most of the
-    group.  Then only pairs of a bucket that are still in different components are
-    compared.  So no group of copies gives all of its pairs, and no link between groups is lost.
-
-    Many unlinked nodes may share a bucket.  With ``traits`` (node, value), their pairs are tested in
-    the join itself: ``alike`` must hold for the columns one_traits and other_traits of every link.
+    group.  Then the buckets whose nodes are still in different components go to ``across``, which
+    names the pairs that may link them.  So no group of copies gives all of its pairs, and no link
+    between groups is lost.
     """
     sizes = scratch.store("sizes", members.groupBy("bucket").agg(F.count("*").alias("size")))
     central = scratch.store("central", members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("met")))
@@ -75,18 +75,16 @@ def linked_groups(members: DataFrame, verify: Verify, scratch: Scratch, traits:
         members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")),
     )
     split = named.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    mixed = named.join(scratch.store("split", split.select("bucket")), "bucket")
-    if traits is None:
-        parts = scratch.store("parts", mixed.select("bucket", "component").distinct())
-        sides = parts.toDF("bucket", "one").join(parts.toDF("bucket", "other"), "bucket").where("one < other")
-        second = sides.join(named.toDF("bucket", "a", "one"), ["bucket", "one"]).join(named.toDF("bucket", "b", "other"), ["bucket", "other"])
-    else:
-        known = scratch.store("mixed", mixed.join(traits.toDF("node", "traits"), "node").select("bucket", "node", "component", "traits"))
-        second = known.toDF("bucket", "a", "one", "one_traits").join(
-            known.toDF("same_bucket", "b", "other", "other_traits"), (F.col("bucket") == F.col("same_bucket")) & (F.col("one") < F.col("other")) & alike
-        )
+    split = scratch.store("split", split.select("bucket"))
+    if split.isEmpty():
+        return groups
+    second = across(named.join(split, "bucket"))
     second = second.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    across = scratch.store("across", verify(scratch.store("second", second)))
-    if across.isEmpty():
+    found = scratch.store("across", verify(scratch.store("second", second)))
+    if found.isEmpty():
         return groups
-    return components(links.unionByName(across), scratch)
+    # Only whole groups are merged now; nodes without a link so far are groups of their own.
+    bridges = found.join(groups.toDF("a", "one"), "a", "left").join(groups.toDF("b", "other"), "b", "left")
+    merged = components(bridges.select(F.coalesce("one", "a").alias("a"), F.coalesce("other", "b").alias("b")), scratch)
+    renamed = groups.join(merged.toDF("component", "into"), "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    return scratch.store("groups", renamed.unionByName(merged.join(groups, "node", "left_anti")))

@@ -4,6 +4,10 @@ Texts with equal shingle sets are one node.  Nodes that agree in a whole band of
 signatures are candidates.  Signatures are then compared a batch of hashes at a time, and a pair
 is dropped once the posterior chance that it is similar enough falls below the chosen chance of
 a miss.  What remains is verified on the full shingle sets.
+
+Altered copies of one text that are just too different to be linked still meet in the bands.
+Sets that no link has joined are therefore listed by their rarest shingles: two sets can only be
+similar enough if they share one of those early on, and what is new in a copy is rare.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,8 @@ MISS = 1e-4
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64))
 _SHINGLES_AT_ONCE = 4096
+#: Cells of the table of shingle frequencies: 2 MB, whatever the number of shingles.
+CELLS = 1 << 18
 
 
 def band_size(similarity: float) -> int:
@@ -139,6 +146,50 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets], pa.int64())
 
 
+def cell_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(CELLS)).astype(np.int64)
+
+
+def frequencies(sets: DataFrame) -> Broadcast:
+    """How many shingles of ``sets`` (shingles) fall in each cell; at most CELLS rows reach the driver."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, dtype=np.int64)
+        for batch in batches:
+            counts += np.bincount(cell_of(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)), minlength=CELLS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["cell", "times"])
+
+    table = sets.select("shingles").mapInArrow(of_batches, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
+    counts = np.zeros(CELLS, dtype=np.int64)
+    counts[table["cell"].to_numpy()] = table["times"].to_numpy()
+    return sets.sparkSession.sparkContext.broadcast(counts)
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, node, component, size, place) for the sets (node, component, shingles).
+
+    Each set is ordered by the frequency of its shingles, rarest first.  It is listed by the first
+    of them: as many as a similar set may lack, and one more.
+    """
+    known = frequencies(sets)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest, sizes = [np.zeros(0, dtype=np.uint64)], []
+            for row in batch.column(2).to_pylist():
+                shingles = np.frombuffer(row, np.uint64)
+                order = np.lexsort((shingles, known.value[cell_of(shingles)]))
+                rarest.append(shingles[order[: len(shingles) * (100 - percent) // 100 + 1]])
+                sizes.append(len(shingles))
+            counts = np.array([len(x) for x in rarest[1:]], dtype=np.int64)
+            places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            columns = [np.concatenate(rarest).view(np.int64), *(np.repeat(x, counts) for x in (batch.column(0).to_numpy(), batch.column(1).to_numpy(), np.array(sizes, dtype=np.int64))), places]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["shingle", "node", "component", "size", "place"])
+
+    return sets.select("node", "component", "shingles").mapInArrow(of_batches, "shingle long, node long, component long, size long, place long")
+
+
 def near_duplicates(keyed: DataFrame, size: int, percent: int) -> DataFrame:
     """(key, n_shingles, node, component) for the rows (key, text) of ``keyed``.
 
@@ -168,7 +219,15 @@ def near_duplicates(keyed: DataFrame, size: int, percent: int) -> DataFrame:
         )
         return common.where(f"100 * common >= {percent} * (n_one + n_other - common)").select("a", "b")
 
-    groups = linked_groups(members, verify, scratch)
+    def across(mixed: DataFrame) -> DataFrame:
+        sets_left = scratch.store("left", full.join(mixed.select("node", "component").distinct(), "node"))
+        listed = scratch.store("listed", rarest_shingles(sets_left, percent))
+        one, other = listed.toDF("shingle", "a", "one", "n_one", "at_one"), listed.toDF("same", "b", "other", "n_other", "at_other")
+        # All that two sets share comes at or after the first shingle they share.
+        enough = F.expr(f"{100 + percent} * least(n_one - at_one, n_other - at_other) >= {percent} * (n_one + n_other)")
+        return one.join(other, (F.col("shingle") == F.col("same")) & (F.col("one") < F.col("other")) & enough).select("a", "b")
+
+    groups = linked_groups(members, verify, scratch, across)
     return texts.select("key", "n_shingles", "node").join(groups, "node", "left").select("key", "n_shingles", "node", F.coalesce("component", "node").alias("component"))
 
 

@@ -85,6 +85,29 @@ def test_near_duplicates_share_a_component(rows, docs):
     assert {0, 1, 2, 3, 34, 35, 36} <= set(ids) and not {30, 31, 33, None} & set(ids)
 
 
+def test_altered_copies_are_grouped_as_by_all_pairs(spark):
+    draw = random.Random(5)
+    text = [f"w{i}" for i in range(150)]
+    texts = [text]
+    for i in range(120):
+        # Every third one alters an altered copy further, so some links run past the first text.
+        changed = list(texts[draw.randrange(len(texts))] if i % 3 == 0 else text)
+        for at in draw.sample(range(150), draw.randrange(1, 14)):
+            changed[at] = f"new{draw.randrange(10**6)}"
+        texts.append(changed)
+    sets = [{tuple(t[i : i + 3]) for i in range(148)} for t in texts]
+    component = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if 100 * len(one & other) >= 85 * len(one | other):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs, size=3, percent=85).collect()}
+    assert 10 < len(set(component)) < 110
+    assert got == dict(enumerate(component))
+
+
 def test_scores_count_every_token(rows, docs):
     held_out = F.col("doc_id") % 4 == 1
     got = language_model.score_texts(docs, held_out).collect()
