@@ -17,10 +17,14 @@ from emporium.sources.raw import read_raw_tables
 
 
 class Warehouse:
-    """The layers of one warehouse built from nine raw tables."""
+    """The layers of one warehouse built from nine raw tables.
 
-    def __init__(self, raw: Mapping[str, DataFrame]):
+    Stored staged tables, where given, take the place of the lazy ones.
+    """
+
+    def __init__(self, raw: Mapping[str, DataFrame], staged: Mapping[str, DataFrame] | None = None):
         self.raw = raw
+        vars(self).update(staged or {})
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str) -> "Warehouse":

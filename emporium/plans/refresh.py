@@ -6,9 +6,11 @@ The stages of a refresh, in order, each stopping the run on failure:
    commits it (all nine tables or none);
 2. :func:`raw_quality_gate` runs the 51 raw checks against the committed
    raw tables and their CSV files;
-3. :func:`build_star_schema` stages the raw tables and writes the seven
-   marts into a new, uncommitted mart run;
-4. the declared tests run over raw, staged, intermediate and mart
+3. :func:`stage_tables` stores the nine staged tables, so a value in any
+   column that does not convert stops the run;
+4. :func:`build_star_schema` writes the seven marts from them into a new,
+   uncommitted mart run;
+5. the declared tests run over raw, staged, intermediate and mart
    relations, and only when all pass is the mart run committed.
 
 So readers of the marts always see the last run whose tests passed, while a
@@ -30,13 +32,15 @@ from emporium.contracts import CONTRACTS, MARTS, RAW_FOREIGN_KEYS, RAW_TABLES
 from emporium.operators import models, quality, reports
 from emporium.plans.build import Marts, Warehouse
 from emporium.sources import csv
-from emporium.sources.warehouse import Layer, Run
+from emporium.sources.warehouse import Layer, Run, only_refresh
 
 RAW = "raw"
 STAGED = "staged"
 MART = "marts"
 REPORTS = "reports"
 DASHBOARD = "dashboard"
+#: The catalog namespace of the marts; raw tables are in the namespace ``raw``.
+ANALYTICS = "analytics"
 
 class StageFailed(RuntimeError):
     """A refresh stage failed; the message names the stage."""
@@ -88,6 +92,7 @@ def load_raw(spark: SparkSession, csv_dir: str, root: str) -> Run:
     for contract in RAW_TABLES:
         run.write(contract.name, csv.read_csv_table(spark, paths[contract.name], contract.columns))
     run.commit()
+    run.publish(RAW)
     return run
 
 
@@ -193,8 +198,8 @@ def raw_quality_gate(spark: SparkSession, csv_dir: str, tables: dict[str, DataFr
 
 
 # 3. Build -------------------------------------------------------------------------------
-def staging_build(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write the nine staged tables into a new staged run; (relation, row_count).
+def stage_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> Run:
+    """Write the nine staged tables into a new staged run and commit it.
 
     Writing reads every column, so a value that does not convert fails the
     job here.  Each staged table keeps its raw table's row count.
@@ -204,16 +209,23 @@ def staging_build(spark: SparkSession, raw: dict[str, DataFrame], root: str) ->
     for name, df in wh.staged().items():
         run.write(name, df)
     run.commit()
-    return _counts_frame(spark, run.row_counts, "relation")
+    return run
+
+
+def staging_build(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Store the nine staged tables; (relation, row_count)."""
+    return _counts_frame(spark, stage_tables(spark, raw, root).row_counts, "relation")
 
 
-def build_star_schema(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> tuple[Run, Warehouse]:
+def build_star_schema(
+    spark: SparkSession, raw: dict[str, DataFrame], root: str, staged: dict[str, DataFrame] | None = None
+) -> tuple[Run, Warehouse]:
     """Write the seven marts into a new mart run, not yet committed.
 
     The order fact is written first and the customer dimension is built from
     the stored fact, so the enriched order view is computed once.
     """
-    wh = Warehouse(raw)
+    wh = Warehouse(raw, staged)
     run = Layer(spark, root, MART).begin()
     run.write("fact_orders", wh.fact_orders)
     run.write("dim_customers", models.dim_customers(wh.stg_customers, run.read("fact_orders")))
@@ -223,9 +235,14 @@ def build_star_schema(spark: SparkSession, raw: dict[str, DataFrame], root: str)
 
 
 def star_schema_build(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
-    """Build, store and commit the seven marts; (table_name, row_count) in mart order."""
+    """Build, store and commit the seven marts; (table_name, row_count) in mart order.
+
+    They are readable as ``analytics.<table>`` afterwards, and in this session by the bare name too.
+    """
     run, _ = build_star_schema(spark, raw, root)
     run.commit()
+    run.publish(ANALYTICS)
+    Layer(spark, root, MART).register()
     return _counts_frame(spark, {name: run.row_counts[name] for name in MARTS})
 
 
@@ -302,8 +319,14 @@ def warehouse_refresh(spark: SparkSession, csv_dir: str, root: str) -> DataFrame
 
     Returns (layer, table_name, row_count) for the nine raw and seven mart
     tables.  A failure raises :class:`StageFailed` naming the stage; marts
-    are committed only after the declared tests pass.
+    are committed only after the declared tests pass.  A second refresh of the
+    same folder fails while this one runs.
     """
+    with only_refresh(spark, root):
+        return _refresh(spark, csv_dir, root)
+
+
+def _refresh(spark: SparkSession, csv_dir: str, root: str) -> DataFrame:
     try:
         raw_run = load_raw(spark, csv_dir, root)
     except Exception as error:
@@ -314,7 +337,12 @@ def warehouse_refresh(spark: SparkSession, csv_dir: str, root: str) -> DataFrame
     except Exception as error:
         raise StageFailed("raw_quality_gate", error) from error
     try:
-        mart_run, wh = build_star_schema(spark, raw, root)
+        staged_run = stage_tables(spark, raw, root)
+        staged = {name: staged_run.read(name) for name in staged_run.row_counts}
+    except Exception as error:
+        raise StageFailed("staging_build", error) from error
+    try:
+        mart_run, wh = build_star_schema(spark, raw, root, staged)
     except Exception as error:
         raise StageFailed("star_schema_build", error) from error
     try:
@@ -322,6 +350,7 @@ def warehouse_refresh(spark: SparkSession, csv_dir: str, root: str) -> DataFrame
     except Exception as error:
         raise StageFailed("declared_test_suite", error) from error
     mart_run.commit()
+    mart_run.publish(ANALYTICS)
     rows = [(RAW, name, raw_run.row_counts[name]) for name in CONTRACTS]
     rows += [("mart", name, mart_run.row_counts[name]) for name in MARTS]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")

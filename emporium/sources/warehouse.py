@@ -17,11 +17,40 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_committed"
+LOCK = "_refreshing"
+
+
+class RefreshRunning(RuntimeError):
+    """Another refresh of the same warehouse folder has not ended."""
+
+
+@contextmanager
+def only_refresh(spark: SparkSession, root: str) -> Iterator[None]:
+    """Hold the warehouse folder for one refresh; a second one fails at once.
+
+    The storage creates the lock file for one caller only.  A refresh that is killed leaves the file,
+    and the error of the next one names it.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{LOCK}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        files.create(path, False).close()
+    except Py4JJavaError as error:
+        if files.exists(path):
+            raise RefreshRunning(f"a refresh holds {path.toString()}; delete that file if none is running") from error
+        raise
+    try:
+        yield
+    finally:
+        files.delete(path, False)
 
 
 def new_run_id() -> str:
@@ -65,6 +94,17 @@ class Run:
             .json(f"{self.path}/{MARKER}")
         )
 
+    def publish(self, namespace: str) -> None:
+        """Point the catalog tables ``namespace.<table>`` at this run, and create those that are missing."""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        for name in self.row_counts:
+            table, path = f"{namespace}.{name}", self.table_path(name)
+            if self.spark.catalog.tableExists(table):
+                quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+            else:
+                self.spark.catalog.createTable(table, path=path, source="parquet", schema=self.read(name).schema)
+
 
 class Layer:
     """The runs of one warehouse layer (``raw`` or ``marts``) under ``root``."""

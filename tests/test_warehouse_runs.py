@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from emporium.sources.warehouse import Layer
+import pytest
+
+from emporium.sources.warehouse import Layer, RefreshRunning, only_refresh
 
 
 def test_uncommitted_run_is_invisible(spark, scratch_dir):
@@ -37,3 +39,25 @@ def test_raw_tables_exist_before_the_first_load(spark, scratch_dir):
     tables = Layer(spark, scratch_dir, "raw").open()
     assert len(tables) == 9 and all(df.count() == 0 for df in tables.values())
     assert refresh.create_raw_tables(spark, scratch_dir).run_id == first.run_id
+
+
+def test_names_follow_the_newest_build(spark, sf_small, scratch_dir):
+    from emporium.plans import refresh
+    from emporium.sources.raw import read_raw_tables
+
+    raw = read_raw_tables(spark, sf_small)
+    for orders in (raw["order_headers"], raw["order_headers"].where("order_status = 'delivered'")):
+        built = refresh.star_schema_build(spark, {**raw, "order_headers": orders}, scratch_dir)
+        counts = {r.table_name: r.row_count for r in built.collect()}
+        assert len(counts) == 7 and counts["fact_orders"] == orders.count()
+        assert {name: spark.table(f"analytics.{name}").count() for name in counts} == counts
+        assert spark.table("fact_orders").count() == counts["fact_orders"]
+
+
+def test_a_second_refresh_is_refused(spark, scratch_dir):
+    with only_refresh(spark, scratch_dir):
+        with pytest.raises(RefreshRunning):
+            with only_refresh(spark, scratch_dir):
+                pass
+    with only_refresh(spark, scratch_dir):
+        pass
