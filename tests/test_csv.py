@@ -55,6 +55,16 @@ def test_discover_counts_records_not_lines(spark, scratch_dir):
     assert got == [("a.csv", 0), ("b.csv", 2)]
 
 
+def test_an_export_may_be_a_folder_of_files(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "t.csv"))
+    for i in range(3):
+        write(os.path.join(scratch_dir, "t.csv", f"part-{i}.csv"), f'a,b\n{i},"x\ny"\n')
+    write(os.path.join(scratch_dir, "u.csv"), "a\n1\n")
+    assert [tuple(r) for r in csv.csv_discover(spark, scratch_dir).collect()] == [("t.csv", 3), ("u.csv", 1)]
+    rows = csv.read_csv_table(spark, os.path.join(scratch_dir, "t.csv"), ("a", "b")).collect()
+    assert sorted(map(tuple, rows)) == [(str(i), "x\ny") for i in range(3)]
+
+
 def test_discover_without_csv_files_fails(spark, scratch_dir):
     write(os.path.join(scratch_dir, "notes.txt"), "x\n")
     with pytest.raises(csv.NoCsvFilesError):
@@ -63,9 +73,9 @@ def test_discover_without_csv_files_fails(spark, scratch_dir):
 
 @pytest.mark.parametrize(
     "body",
-    ["a,b,c\n1,2\n", "a,b,c\n1,2,3,4\n"],
+    ["a,b,c\n1,2\n", "a,b,c\n1,2,3,4\n", 'a,b,c\n1,"open,3\n4,"five,6\n'],
 )
-def test_wrong_field_count_fails(spark, scratch_dir, body):
+def test_malformed_records_fail(spark, scratch_dir, body):
     path = write(os.path.join(scratch_dir, "bad.csv"), body)
     with pytest.raises((PySparkException, Py4JJavaError)):
         csv.read_csv_table(spark, path, ("a", "b", "c")).collect()
