@@ -206,18 +206,13 @@ def without_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
     return pa.concat_arrays(kept).cast(pa.large_string()).cast(pa.string())
 
 
-def remove_repeated_lines(
-    docs: DataFrame, edits: int = 2, least: int = 30, most_share: float = 1.0, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 30, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the lines that repeat an earlier one (see ``repeated_lines``), in the same columns.
 
-    Texts of which more than ``most_share`` of the lines repeat are copies of whole texts rather than
-    texts with common lines; they stay as they are, for document-level dedup to judge.  Null and
-    empty texts stay too.
+    Every row stays, also if its text is null, empty or repeated as a whole.
     """
     found = repeated_lines(docs, edits, least, id_column, text_column).select(F.col("key").alias("__found"), F.col("lines").alias("__lines"))
     text = F.col(text_column)
     joined = docs.withColumn("__key", F.xxhash64(F.col(id_column), text)).join(found, F.col("__key") == F.col("__found"), "left")
-    share = F.size("__lines") / F.greatest(F.regexp_count(text, F.lit("[^\n]+")), F.lit(1))
-    cut = F.when(F.col("__lines").isNotNull() & (share <= most_share), F.arrow_udf(without_lines, "string")(text, F.col("__lines"))).otherwise(text)
+    cut = F.when(F.col("__lines").isNotNull(), F.arrow_udf(without_lines, "string")(text, F.col("__lines"))).otherwise(text)
     return joined.withColumn(text_column, cut).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from emporium.llm import decontamination, language_model, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -131,6 +132,16 @@ def test_lines_that_repeat_but_for_two_edits_go(spark):
     assert got == {0: texts[0], 1: "other\n", 2: "short\nshort", 3: texts[3], 4: None, 5: ""}
 
 
+def test_pipeline_removes_common_lines_from_every_text(spark):
+    top, end = "a header of more than thirty bytes on every page", "a footer of more than thirty bytes on every page"
+    long = [" ".join(f"word{i}x{j}" for j in range(30)) for i in range(6)]
+    altered = [*long[:5], long[5].replace("word5x7 ", "quite another ")]
+    texts = [f"{top}\nfirst page with some words of its own\n{end}", f"{top}\nthe second one tells something different\n{end}", "\n".join(long), "\n".join(altered)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.remove_common_lines(spark, docs, "").collect()}
+    assert got == {0: texts[0], 1: "the second one tells something different\n", 2: texts[2]}
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = [f"word{i}" for i in range(20)]
     changed = [w if i not in (4, 9, 17) else "changed" for i, w in enumerate(item)]
