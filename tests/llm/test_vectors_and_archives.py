@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from emporium.llm import embedding_dedup, warc
@@ -27,6 +28,20 @@ def test_links_equal_those_of_all_pairs(spark):
     assert got[9006].component_id == 9005 and not got[9006].kept
 
 
+def test_isolated_pairs_are_found_among_many_vectors(spark):
+    draw = np.random.default_rng(6)
+    one, other = draw.standard_normal((2, 10_000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.concatenate([one, 0.901 * one + (1 - 0.901**2) ** 0.5 * other, np.repeat(one[:1], 500, axis=0)])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    got = embedding_dedup.link_vectors(table).toPandas().set_index("vec_id").sort_index()
+    assert (got["n_links"][:20_000] > 0).mean() > 0.999
+    assert got["n_links"][0] == 501 and (got["n_links"][20_000:] == 501).all() and got["n_links"][10_000] == 501
+    assert (got["component_id"][20_000:] == 0).all() and got["kept"].sum() <= 10_010
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 300
     pages = [(1, "http://a/ b", long), (2, None, long), (3, "u", long + "x" * 90_000), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", ""), (1, "http://a/ b", long)]
