@@ -4,6 +4,8 @@ A line is split into one more segment than edits are allowed, so a line within t
 holds at least one segment unchanged.  Each line is listed under its own segments, and under the
 substrings of itself that could be such segments of a line up to that many bytes shorter.  Lines
 that meet are verified with a banded bit-parallel edit distance over many pairs at once.
+
+Short lines would meet too many others that way, so only their exact repeats count.
 """
 
 from __future__ import annotations
@@ -36,14 +38,14 @@ def long_lines(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.nda
     return starts[use], ends[use], text_of[use], number[use]
 
 
-def lines_of(keyed: DataFrame, least: int) -> DataFrame:
-    """(key, line, node) for each long line; ``node`` is a hash of its bytes."""
+def lines_of(keyed: DataFrame) -> DataFrame:
+    """(key, line, node) for each line that is not empty; ``node`` is a hash of its bytes."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for row, data, bounds in slices(batch.column(1)):
-                starts, ends, text_of, number = long_lines(data, bounds, least)
+                starts, ends, text_of, number = long_lines(data, bounds, least=1)
                 nodes = RollingHash(byte_symbols(data)).of(starts, ends).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[row + text_of]), pa.array(number.astype(np.int32)), pa.array(nodes)], names=["key", "line", "node"])
 
@@ -156,12 +158,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 30, id_column:
 
     Lines are linked if at most ``edits`` byte edits apart, and linked lines form groups.  The first
     line of a group, by id and then by line, is no repeat; null ids come last.  Lines of fewer than
-    ``least`` bytes never count.  ``key`` is xxhash64(id, text).
+    ``least`` bytes are linked only if equal, and empty lines never count.  ``key`` is xxhash64(id, text).
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     key = F.xxhash64(F.col(id_column), F.col(text_column)).alias("key")
     keyed = docs.select(key, F.col(text_column).alias("text"))
-    lines = scratch.store("lines", lines_of(keyed, least))
+    lines = scratch.store("lines", lines_of(keyed))
     members = scratch.store("members", shared_buckets(segments(keyed, edits, least)))
     nodes = scratch.store("nodes", members.select("node").distinct())
     found = line_texts(keyed, least, member_filter(nodes, "node")).join(nodes, "node").dropDuplicates(["node"])

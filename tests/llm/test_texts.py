@@ -129,7 +129,14 @@ def test_lines_that_repeat_but_for_two_edits_go(spark):
     texts = [f"{line}\nown words", f"other\n{line[:-1]}!", f"{line.replace('line', 'lone')}x\nshort\nshort", f"{line} but with another end", None, ""]
     docs = spark.createDataFrame([(i, t, "line", i) for i, t in enumerate(texts)], "doc_id long, text string, lines string, key int")
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert got == {0: texts[0], 1: "other\n", 2: "short\nshort", 3: texts[3], 4: None, 5: ""}
+    assert got == {0: texts[0], 1: "other\n", 2: "short\n", 3: texts[3], 4: None, 5: ""}
+
+
+def test_short_lines_go_only_if_equal(spark):
+    texts = ["All rights reserved.\n\nown words", "other words\n\nAll rights reserved.", "All rights reserved!\n\nmore"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "other words\n\n", 2: texts[2]}
 
 
 def test_pipeline_removes_common_lines_from_every_text(spark):
