@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
+    centroid_clustering,
     decontamination,
     embedding_dedup,
+    fill_in_middle,
     language_model,
     line_dedup,
     mixing,
     near_dedup,
+    nearest_neighbours,
     quality,
     substring_dedup,
     suffix_dedup,
@@ -92,3 +95,25 @@ def repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     keyed = docs.select("doc_id", F.size(F.split("text", "\n")).alias("n_lines"), F.xxhash64("doc_id", "text").alias("key"))
     lines = F.coalesce("lines", F.expr("CAST(array() AS ARRAY<INT>)"))
     return keyed.join(found, F.col("key") == F.col("of"), "left").select("doc_id", "n_lines", F.size(lines).alias("n_removed"), lines.alias("removed_lines"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vector of 64 components, its cluster of 16 and how far it is from the centroid."""
+    members, centroids = centroid_clustering.cluster_vectors(table(spark, source_dir, "embeddings"), clusters=16, rounds=3)
+    total = centroids.agg(F.sum("inertia")).first()[0] or 0
+    # One row per centroid.
+    digests = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+    found = members.join(F.broadcast(digests), "cluster")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    return nearest_neighbours.nearest_neighbours(table(spark, source_dir, "embeddings"), queries=F.col("vec_id") % 20 == 0, count=20)
+
+
+def documents_with_middle_last(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its form for fill-in-the-middle training, and the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, source_dir, "documents"))
+    digests = [F.sha2(F.encode(text, "UTF-8"), 256).alias(name) for text, name in ((F.col("output"), "output_sha256"), (fill_in_middle.restored(F.col("output"), F.col("form")), "restored_sha256"))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
