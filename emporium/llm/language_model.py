@@ -3,7 +3,7 @@
 A word's chance mixes three maximum-likelihood estimates: after the word before it, on its own,
 and uniform.  The mixture weights depend on how often the word before was seen, and are learned by
 expectation-maximisation on held-out counts: each training word in turn is deleted from the
-counts that predict it.
+counts that predict it.  After a word that was never seen, only the other two estimates count.
 
 Counts are looked up in bulk.  Texts are packed into chunks of many words.  A chunk sends each of its
 distinct words and pairs once to the task that sums them, and gets the totals back in the same
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from emporium.llm.scratch import Scratch
 from emporium.llm.text_arrays import lower_ascii, mix, slices, word_hashes, words
 
-CHUNK_WORDS = 1 << 20
+#: A task works on one chunk at a time and needs about 150 bytes per word.
+CHUNK_WORDS = 1 << 19
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x5EED)
 FREQUENCY_BUCKETS = 24
@@ -71,6 +72,13 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(of_batches, kinds)
 
 
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+    """The rows of all batches, each made when it is needed: a row holds a whole chunk."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 class Chunk:
     """One row of ``chunks``."""
 
@@ -92,29 +100,29 @@ class Chunk:
 def totals(packed: DataFrame, pairs: bool, parts: int) -> DataFrame:
     """(chunk, part, counts, entries, sum): how often each word (or pair) of a chunk occurs in all training texts.
 
-    Part i holds, in their sorted order, the hashes that leave i when divided by ``parts``.  ``entries``
+    Part i holds, in their sorted order, the hashes that leave i when divided by ``parts``.  A chunk has no
+    row for parts without its words, so there are never more rows than words.  ``entries``
     and ``sum`` are given once per part: its number of different words and of tokens.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row)
-                hashes, places = chunk.pairs() if pairs else (chunk.vocabulary, chunk.tokens)
-                counts = np.bincount(places[chunk.training], minlength=len(hashes)).astype(np.int32)
-                part = (hashes % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                pieces = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.arange(parts, dtype=np.int32)),
-                        pa.array(np.full(parts, row["chunk"])),
-                        pa.array([hashes[x].tobytes() for x in pieces], pa.binary()),
-                        pa.array([counts[x].tobytes() for x in pieces], pa.binary()),
-                    ],
-                    names=["part", "chunk", "hashes", "counts"],
-                )
+        for row in one_by_one(batches):
+            chunk = Chunk(row)
+            hashes, places = chunk.pairs() if pairs else (chunk.vocabulary, chunk.tokens)
+            counts = np.bincount(places[chunk.training], minlength=len(hashes)).astype(np.int32)
+            part = (hashes % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            filled, begins = np.unique(part[order], return_index=True)
+            pieces = np.split(order, begins[1:])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(filled),
+                    pa.array(np.full(len(filled), row["chunk"])),
+                    pa.array([hashes[x].tobytes() for x in pieces], pa.binary()),
+                    pa.array([counts[x].tobytes() for x in pieces], pa.binary()),
+                ],
+                names=["part", "chunk", "hashes", "counts"],
+            )
 
     def add(group: pa.Table) -> pa.Table:
         lists = [np.frombuffer(x, dtype=np.uint64) for x in group["hashes"].to_pylist()]
@@ -137,10 +145,10 @@ def totals(packed: DataFrame, pairs: bool, parts: int) -> DataFrame:
     return sent.groupBy("part").applyInArrow(add, "chunk long, part int, counts binary, entries long, sum long")
 
 
-def in_place(hashes: np.ndarray, answers: list[dict[str, object]]) -> np.ndarray:
+def in_place(hashes: np.ndarray, answers: list[dict[str, object]], parts: int) -> np.ndarray:
     """The totals of a chunk's hashes, from the parts that came back."""
     counts = np.zeros(len(hashes), dtype=np.int64)
-    part = hashes % np.uint64(len(answers))
+    part = hashes % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     counts[order] = np.concatenate([np.frombuffer(x["counts"], dtype=np.int64) for x in sorted(answers, key=lambda x: x["part"])])
     return counts
@@ -149,12 +157,16 @@ def in_place(hashes: np.ndarray, answers: list[dict[str, object]]) -> np.ndarray
 class Estimates:
     """For each token of a chunk: the totals of its pair, of the word before and of the word itself."""
 
-    def __init__(self, row: dict[str, object]):
+    def __init__(self, row: dict[str, object], parts: int):
         self.chunk = Chunk(row)
         hashes, places = self.chunk.pairs()
-        of_words = in_place(self.chunk.vocabulary, row["words"])
-        self.pair, self.before, self.word = in_place(hashes, row["pairs"])[places], of_words[self.chunk.before], of_words[self.chunk.tokens]
-        self.bucket = np.minimum(np.frexp(self.before)[1], FREQUENCY_BUCKETS - 1)
+        of_words = in_place(self.chunk.vocabulary, row["words"], parts)
+        self.pair, self.before, self.word = in_place(hashes, row["pairs"], parts)[places], of_words[self.chunk.before], of_words[self.chunk.tokens]
+
+
+def frequency_bucket(times: np.ndarray) -> np.ndarray:
+    """Bucket of a context by how often it was seen; only those never seen are in bucket 0."""
+    return np.minimum(np.frexp(times)[1], FREQUENCY_BUCKETS - 1)
 
 
 def bins(p: np.ndarray) -> np.ndarray:
@@ -169,12 +181,14 @@ def learn_weights(cells: dict[str, np.ndarray], uniform: float) -> np.ndarray:
     A cell holds ``n`` held-out tokens of one bucket with the sums of their two estimates.
     """
     weights = np.full((FREQUENCY_BUCKETS, 3), 1 / 3)
+    weights[0] = 0, 1 / 2, 1 / 2
     chances = np.stack([cells["pair"] / cells["n"], cells["word"] / cells["n"], np.full(len(cells["n"]), uniform)], axis=1)
     for _ in range(ROUNDS):
         share = weights[cells["bucket"]] * chances
         share *= (cells["n"] / share.sum(axis=1))[:, None]
         for source in range(3):
             weights[:, source] = np.bincount(cells["bucket"], weights=share[:, source], minlength=FREQUENCY_BUCKETS) + 1e-3
+        weights[0, 0] = 0  # no pair starts with a word that was never seen
         weights /= weights.sum(axis=1, keepdims=True)
     return weights
 
@@ -204,16 +218,16 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     looked_up = packed.join(back[0], "chunk").join(back[1], "chunk")
 
     def held_out_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                seen = Estimates(row)
-                use = seen.chunk.training
-                pair = (seen.pair[use] - 1) / np.maximum(seen.before[use] - 1, 1)
-                word = (seen.word[use] - 1) / max(tokens - 1, 1)
-                cell = (seen.bucket[use] * PROBABILITY_BINS + bins(pair)) * PROBABILITY_BINS + bins(word)
-                cells, places = np.unique(cell, return_inverse=True)
-                sums = [np.bincount(places, weights=x, minlength=len(cells)) for x in (None, pair, word)]
-                yield pa.RecordBatch.from_arrays([pa.array(cells), *(pa.array(x.astype(np.float64)) for x in sums)], names=["cell", "n", "pair", "word"])
+        for row in one_by_one(batches):
+            seen = Estimates(row, parts)
+            use = seen.chunk.training
+            before = seen.before[use] - 1
+            pair = (seen.pair[use] - 1) / np.maximum(before, 1)
+            word = (seen.word[use] - 1) / max(tokens - 1, 1)
+            cell = (frequency_bucket(before) * PROBABILITY_BINS + bins(pair)) * PROBABILITY_BINS + bins(word)
+            cells, places = np.unique(cell, return_inverse=True)
+            sums = [np.bincount(places, weights=x, minlength=len(cells)) for x in (None, pair, word)]
+            yield pa.RecordBatch.from_arrays([pa.array(cells), *(pa.array(x.astype(np.float64)) for x in sums)], names=["cell", "n", "pair", "word"])
 
     found = looked_up.mapInArrow(held_out_cells, "cell long, n double, pair double, word double")
     # At most FREQUENCY_BUCKETS * PROBABILITY_BINS ** 2 rows, whatever the number of texts.
@@ -221,30 +235,25 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     weights = learn_weights(cells | {"bucket": cells["cell"] // PROBABILITY_BINS**2}, uniform)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                seen = Estimates(row)
-                chances = np.stack([seen.pair / np.maximum(seen.before, 1), seen.word / max(tokens, 1), np.full(len(seen.word), uniform)])
-                per_token = [
-                    np.ones(len(seen.word)),
-                    seen.word > 0,
-                    np.log10((seen.word + 1) / (tokens + types + 1)),
-                    np.log10((weights[seen.bucket].T * chances).sum(axis=0)),
-                ]
-                starts = np.concatenate(([0], seen.chunk.ends[:-1])).astype(np.int64)
-                count, known, base, score = (np.add.reduceat(x.astype(np.float64), starts) for x in per_token)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(seen.chunk.ids, pa.int64()),
-                        pa.array(seen.chunk.held_out),
-                        pa.array(count.astype(np.int64)),
-                        pa.array(known.astype(np.int64)),
-                        pa.array(np.full(len(count), tokens, dtype=np.int64)),
-                        pa.array(base),
-                        pa.array(score),
-                    ],
-                    names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+        for row in one_by_one(batches):
+            seen = Estimates(row, parts)
+            weight = weights[frequency_bucket(seen.before)].T
+            chance = weight[0] * seen.pair / np.maximum(seen.before, 1) + weight[1] * seen.word / max(tokens, 1) + weight[2] * uniform
+            per_token = [np.ones(len(chance)), seen.word > 0, np.log10((seen.word + 1) / (tokens + types + 1)), np.log10(chance)]
+            starts = np.concatenate(([0], seen.chunk.ends[:-1])).astype(np.int64)
+            count, known, base, score = (np.add.reduceat(x.astype(np.float64), starts) for x in per_token)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(seen.chunk.ids, pa.int64()),
+                    pa.array(seen.chunk.held_out),
+                    pa.array(count.astype(np.int64)),
+                    pa.array(known.astype(np.int64)),
+                    pa.array(np.full(len(count), tokens, dtype=np.int64)),
+                    pa.array(base),
+                    pa.array(score),
+                ],
+                names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
     kinds = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = scratch.store("scores", looked_up.mapInArrow(scores, kinds))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.linking import linked_groups, shared_buckets
-from emporium.llm.membership import member_filter, passes
+from emporium.llm.membership import member_filter, parted, passes
 from emporium.llm.scratch import Scratch
 from emporium.llm.text_arrays import RollingHash, byte_symbols, mix, select_bytes, slices, token_bounds
 
@@ -190,7 +190,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 30, id_column:
     )
     first = scratch.store("first", placed.groupBy("of").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1").select("of", "first"))
     later = placed.join(first, "of").where("place != first")
-    return later.groupBy("key").agg(F.sort_array(F.collect_list("place.line")).alias("lines"))
+    return scratch.finish("repeated", later.groupBy("key").agg(F.sort_array(F.collect_list("place.line")).alias("lines")))
 
 
 def without_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
@@ -215,6 +215,8 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 30, id_c
     """
     found = repeated_lines(docs, edits, least, id_column, text_column).select(F.col("key").alias("__found"), F.col("lines").alias("__lines"))
     text = F.col(text_column)
-    joined = docs.withColumn("__key", F.xxhash64(F.col(id_column), text)).join(found, F.col("__key") == F.col("__found"), "left")
+    whole, others = parted(docs.withColumn("__key", F.xxhash64(F.col(id_column), text)), "__key", found.select("__found"))
     cut = F.when(F.col("__lines").isNotNull(), F.arrow_udf(without_lines, "string")(text, F.col("__lines"))).otherwise(text)
-    return joined.withColumn(text_column, cut).select(*[F.col(f"`{c}`") for c in docs.columns])
+    joined = others.join(found, F.col("__key") == F.col("__found"), "left").withColumn(text_column, cut)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return whole.select(*columns).union(joined.select(*columns))

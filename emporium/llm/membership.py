@@ -35,3 +35,12 @@ def member_filter(members: DataFrame, column: str) -> Broadcast:
 def may_be_in(hashes: str, members: Broadcast) -> Column:
     """``passes`` for a column, to thin out a large table before a join."""
     return F.arrow_udf(lambda x: pa.array(passes(members.value, x.to_numpy())), "boolean")(F.col(hashes))
+
+
+def parted(rows: DataFrame, column: str, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash is surely not in ``members``, a table of one column, and the others.
+
+    Only the others need a join to settle it, so most rows of a large table stay where they are.
+    """
+    inside = may_be_in(column, member_filter(members, members.columns[0]))
+    return rows.where(~inside), rows.where(inside)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.linking import linked_groups, shared_buckets
-from emporium.llm.membership import may_be_in, member_filter
+from emporium.llm.membership import may_be_in, member_filter, parted
 from emporium.llm.scratch import Scratch
 from emporium.llm.text_arrays import RollingHash, lower_ascii, mix, slices, word_hashes, words
 
@@ -228,7 +228,8 @@ def near_duplicates(keyed: DataFrame, size: int, percent: int) -> DataFrame:
         return one.join(other, (F.col("shingle") == F.col("same")) & (F.col("one") < F.col("other")) & enough).select("a", "b")
 
     groups = linked_groups(members, verify, scratch, across)
-    return texts.select("key", "n_shingles", "node").join(groups, "node", "left").select("key", "n_shingles", "node", F.coalesce("component", "node").alias("component"))
+    found = texts.select("key", "n_shingles", "node").join(groups, "node", "left")
+    return scratch.finish("found", found.select("key", "n_shingles", "node", F.coalesce("component", "node").alias("component")))
 
 
 def full_sets(asked: DataFrame, size: int) -> DataFrame:
@@ -260,8 +261,10 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, id_colum
     scratch = Scratch(docs.sparkSession, "near-dedup-kept")
     named = scratch.store("named", docs.select(F.col(id_column).alias("id"), key.alias("key")).distinct().join(found.select("key", "component").distinct(), "key"))
     first = named.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "key"))["key"].alias("key"))
-    kept = scratch.store("kept", first.select("key").unionByName(named.where("component IS NULL").select("key")).select(F.col("key").alias("__kept")))
-    return docs.withColumn("__key", key).join(kept, F.col("__key") == F.col("__kept"), "left_semi").dropDuplicates(["__key"]).drop("__key")
+    later = scratch.store("later", named.where("component IS NOT NULL").join(first, "key", "left_anti").select(F.col("key").alias("__later")))
+    repeated = docs.groupBy(key.alias("key")).agg(F.count("*").alias("times")).where("times > 1").select("key")
+    alone, others = parted(docs.withColumn("__key", key), "__key", scratch.store("met", later.union(repeated).distinct()))
+    return alone.union(others.join(later, F.col("__key") == F.col("__later"), "left_anti").dropDuplicates(["__key"])).drop("__key")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.membership import parted
 from emporium.llm.scratch import Scratch
 from emporium.llm.text_arrays import lower_ascii, mix, slices, token_bounds, word_hashes, words
 
@@ -219,11 +220,12 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, id_col
         columns = [c for c in rows.columns]
         rows = site_posteriors(own, scratch).select(*columns, (1 / (1 + F.exp(-posterior))).alias(f"p_{target}"))
     rows = rows.withColumn("kept", F.expr("p_quality >= 0.5 AND p_toxic < 0.5"))
-    return rows.select("key", "id", F.col("p_quality").alias("good"), F.col("p_toxic").alias("toxic"), "kept")
+    return scratch.finish("judged", rows.select("key", "id", F.col("p_quality").alias("good"), F.col("p_toxic").alias("toxic"), "kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, host: Column, path: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, unchanged."""
     found = judge(docs, labels, host, path, id_column, text_column).where("NOT kept").select(F.col("key").alias("__rejected")).distinct()
     rejected = Scratch(docs.sparkSession, "quality-rejected").store("rejected", found)
-    return docs.join(rejected, F.xxhash64(F.col(id_column), F.col(text_column)) == F.col("__rejected"), "left_anti")
+    good, unsure = parted(docs.withColumn("__key", F.xxhash64(F.col(id_column), F.col(text_column))), "__key", rejected)
+    return good.union(unsure.join(rejected, F.col("__key") == F.col("__rejected"), "left_anti")).drop("__key")

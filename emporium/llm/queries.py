@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
@@ -39,18 +39,17 @@ def repeated_strings_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def labelled_quality(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column]:
-    """``docs`` with their labels, and a sampling weight: good texts come before unknown and bad ones."""
-    judged = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality_label"), F.max("toxic").alias("toxic_label"))
-    bad = (judged["quality_label"] == 0) | (judged["toxic_label"] == 1)
-    return docs.join(judged, docs["doc_id"] == judged["labelled"], "left"), F.when(bad, 0.25).when(judged["labelled"].isNotNull(), 2.0)
+def source_mixture(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A mix of all sources that prefers texts labelled as good to unknown ones, and those to bad ones."""
+    judged = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    texts = mixing.sized_texts(docs).join(judged, F.col("id") == F.col("labelled"), "left")
+    return mixing.mix_sources(texts, F.expr("CASE WHEN quality = 0 OR toxic = 1 THEN 0.25 WHEN labelled IS NOT NULL THEN 2 END"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the words that a mix of all sources takes from it."""
-    docs, quality = labelled_quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
-    mixed = mixing.mix_sources(docs, quality)
-    return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    mixed = source_mixture(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,6 +29,15 @@ class Scratch:
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` and return the stored table; names may repeat."""
         self._written += 1
-        path = f"{self.folder}/{self._written:03}-{name}"
+        return self._stored(f"{self.folder}/{self._written:03}-{name}", df)
+
+    def finish(self, name: str, df: DataFrame) -> DataFrame:
+        """Store the result of the run and delete what led to it."""
+        result = self._stored(f"{self.folder}-{name}", df)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    def _stored(self, path: str, df: DataFrame) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from emporium.llm import decontamination, language_model, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup
+from emporium.llm.queries import source_mixture
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, size int"
@@ -124,6 +126,47 @@ def test_scores_count_every_token(rows, docs):
     assert all(r.score <= 0 for r in got)
 
 
+def plain_language_model(training):
+    """Chance of a word after another, from counts in dictionaries and weights learned token by token."""
+    pairs = Counter((a, b) for x in training for a, b in zip([None, *x], x, strict=False))
+    single = Counter(w for x in training for w in x)
+    total, uniform = sum(single.values()), 1 / (len(single) + 1)
+    bucket = lambda n: n.bit_length()
+    weights = {k: [0, 0.5, 0.5] if k == 0 else [1 / 3] * 3 for k in range(64)}
+    seen = Counter()
+    for (a, b), n in pairs.items():
+        left = single[a] - 1
+        seen[bucket(left), (n - 1) / max(left, 1), (single[b] - 1) / (total - 1)] += n
+    for _ in range(language_model.ROUNDS):
+        gained = {k: [1e-3] * 3 for k in weights}
+        for (k, pair, word), n in seen.items():
+            share = [w * c for w, c in zip(weights[k], (pair, word, uniform), strict=True)]
+            gained[k] = [g + n * x / sum(share) for g, x in zip(gained[k], share, strict=True)]
+        gained[0][0] = 0
+        weights = {k: [x / sum(g) for x in g] for k, g in gained.items()}
+
+    def chance(before, word):
+        w = weights[bucket(single[before])]
+        return w[0] * pairs[before, word] / max(single[before], 1) + w[1] * single[word] / total + w[2] * uniform
+
+    return chance, list(single)
+
+
+def test_scores_equal_those_of_a_plain_model(spark):
+    draw = random.Random(9)
+    # Words follow each other by habit, and many are rare.
+    text = lambda: " ".join(f"w{int(draw.paretovariate(0.7)) % 400} then" if draw.random() < 0.5 else f"v{draw.randrange(30)}" for _ in range(draw.randrange(60)))
+    texts = [text() for _ in range(400)] + ["unseen words only here", "unseen v1 unseen v2", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 0).collect()}
+    lists = [[*t.split(), None] for t in texts]
+    chance, known = plain_language_model([x for i, x in enumerate(lists) if i % 5])
+    for before in ("nowhere", None, "v1", known[-1]):
+        assert sum(chance(before, w) for w in [*known, "nowhere"]) == pytest.approx(1)
+    expected = {i: sum(math.log10(chance(a, b)) for a, b in zip([None, *x], x, strict=False)) for i, x in enumerate(lists)}
+    assert got == pytest.approx(expected, rel=0.01)
+
+
 def test_lines_that_repeat_but_for_two_edits_go(spark):
     line = "a line of more than thirty bytes that is common"
     texts = [f"{line}\nown words", f"other\n{line[:-1]}!", f"{line.replace('line', 'lone')}x\nshort\nshort", f"{line} but with another end", None, ""]
@@ -163,15 +206,62 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
 def test_sources_reach_their_targets(spark):
     rows = [(i, "w " * (1 + i % 7), f"s{i % 4}" if i % 10 else None, "x") for i in range(2000)] + [(None, None, "s1", "x"), (5, "", "tiny", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
-    mix = mixing.mix_sources(docs, F.lit(None))
-    got = mix.select("doc.source", "size", "source_size", "target", "copies").toPandas()
+    mix = mixing.mix_sources(mixing.sized_texts(docs), F.lit(None))
+    got = mix.toPandas()
     assert len(got) == len(rows)
     assert got["copies"].max() <= mixing.MOST_EPOCHS
     by = got.assign(taken=got["copies"] * got["size"]).groupby("source", dropna=False).agg({"taken": "sum", "target": "first", "size": "sum"})
-    assert (by["taken"] - by["target"]).abs().max() <= 7
+    assert (by["taken"] - by["target"]).abs().max() <= 3.5
     assert by["target"].sum() == pytest.approx(got["size"].sum())
-    again = mixing.mix_sources(docs.repartition(5), F.lit(None)).select("doc.doc_id", "copies")
-    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, mix.select("doc.doc_id", "copies").collect()))
+    again = mixing.mix_sources(mixing.sized_texts(docs.repartition(5)), F.lit(None)).select("id", "copies")
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, mix.select("id", "copies").collect()))
+
+
+def plain_mix(rows, weights, quality, seed_values):
+    """Copies per row: all rows of a source in the order of their keys, added up one by one."""
+    sources = sorted({r[2] for r in rows}, key=lambda s: (s is None, s))
+    size = {s: sum(r[1] for r in rows if r[2] == s) for s in sources}
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sources)}
+    target, open_ = {}, set(sources)
+    while open_:
+        left = sum(size.values()) - sum(target.values())
+        full = {s for s in open_ if left * weight[s] / sum(weight[x] for x in open_) > 3 * size[s]}
+        if not full:
+            target |= {s: left * weight[s] / sum(weight[x] for x in open_) for s in open_}
+            break
+        target |= {s: 3 * size[s] for s in full}
+        open_ -= full
+    copies = {}
+    for s in sources:
+        epochs = int(target[s] // size[s]) if size[s] else 0
+        budget, total = target[s] - epochs * size[s], 0
+        for i, n, _ in sorted((r for r in rows if r[2] == s), key=lambda r: -math.log(seed_values[r[0]]) / quality[r[0]]):
+            copies[i] = (epochs + (total + n / 2 <= budget)) * (n > 0)
+            total += n
+    return target, copies
+
+
+def test_mix_equals_one_that_adds_up_text_by_text(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 20)
+    draw = random.Random(8)
+    # One source holds most of all words, and one text most of its source.
+    made = [(i, "w " * (draw.randrange(40) if i else 3000), draw.choice(["big"] * 8 + ["a", "b", None]) if i else "a") for i in range(3000)]
+    texts = mixing.sized_texts(spark.createDataFrame(made, "doc_id long, text string, source string"))
+    quality = {i: [0.25, 1.0, 2.0][i % 3] for i in range(3000)}
+    got = mixing.mix_sources(texts, F.expr("element_at(array(0.25, 1.0, 2.0), INT(id % 3) + 1)")).collect()
+    uniform = {r.id: r.uniform for r in texts.collect()}
+    target, copies = plain_mix([(i, t.count("w"), s) for i, t, s in made], (1, 2, 3), quality, uniform)
+    assert {r.id: r.copies for r in got} == copies
+    assert {made[r.id][2]: r.target for r in got} == pytest.approx(target)
+
+
+def test_taken_texts_carry_their_copies(spark):
+    docs = spark.createDataFrame([(i, "a b c", "s", "old", 1) for i in range(40)], "doc_id long, text string, source string, copies string, labelled int")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int")
+    mixed = source_mixture(docs, labels)
+    got = mixing.taken_texts(docs, mixed)
+    assert got.columns == ["doc_id", "text", "source", "labelled", "copies"]
+    assert {(r.doc_id, r.copies) for r in got.collect()} == {(r.id, r.copies) for r in mixed.collect() if r.copies}
 
 
 def test_classifier_tells_held_out_texts_apart(spark):
@@ -199,4 +289,4 @@ def test_empty_tables_give_empty_results(docs):
     assert line_dedup.remove_repeated_lines(empty).isEmpty()
     assert suffix_dedup.remove_repeated_strings(empty).isEmpty()
     assert language_model.score_texts(empty, F.lit(False)).isEmpty()
-    assert mixing.mix_sources(empty, F.lit(1.0)).isEmpty()
+    assert mixing.mix_sources(mixing.sized_texts(empty), F.lit(1.0)).isEmpty()
