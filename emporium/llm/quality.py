@@ -106,39 +106,58 @@ def fit(known: np.ndarray, column: np.ndarray, owner: np.ndarray, labels: np.nda
     return Model(known[use], weights, bias)
 
 
+def telling_features(sample: DataFrame, targets: tuple[str, ...]) -> np.ndarray:
+    """The sorted features of ``sample`` (features, one column per target) that ``fit`` may use for any target."""
+    totals = sample.agg(*[x for t in targets for x in (F.count(t).alias(f"all_{t}"), F.sum(t).alias(f"in_{t}"))]).first()
+    sums = [x for t in targets for x in (F.count(t).alias(f"all_{t}"), F.sum(t).alias(f"in_{t}"))]
+    seen = sample.select(F.explode("features").alias("feature"), *targets).groupBy("feature").agg(*sums)
+    telling = F.lit(False)
+    for t in targets:
+        positives = totals[f"in_{t}"] or 0
+        inside, outside = F.coalesce(f"in_{t}", F.lit(0.0)), F.col(f"all_{t}") - F.coalesce(f"in_{t}", F.lit(0.0))
+        ratio = F.log((inside + 0.5) / (positives + 1)) - F.log((outside + 0.5) / (totals[f"all_{t}"] - positives + 1))
+        # A little less than needed, as sums may be rounded otherwise there.
+        telling |= (inside + outside >= LEAST_TEXTS) & (F.abs(ratio) >= 0.999 * LEAST_Z * F.sqrt(1 / (inside + 0.5) + 1 / (outside + 0.5)))
+    return np.sort(seen.where(telling).select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+
+
 def fit_labelled(texts: DataFrame, labels: DataFrame, targets: tuple[str, ...], scratch: Scratch, sample: int = SAMPLE_TEXTS) -> list[Model]:
     """One model for each 0/1 column in ``targets``, from about ``sample`` labelled texts at most.
 
-    The labels are drawn by a hash of their id, so every run fits the same models.
+    The labels are drawn by a hash of their id, so every run fits the same models.  Executors count
+    the features; the driver gets only those that tell classes apart.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in slices(batch.column(0)):
                 features, ends = features_of(data, bounds)
-                lists = [features[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(lists, pa.binary()), *(c.slice(row, len(lists)) for c in batch.columns[1:])], names=["features", *targets])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(features.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([lists, *(c.slice(row, len(lists)) for c in batch.columns[1:])], names=["features", *targets])
 
     share = min(1.0, sample / max(1, labels.count()))
     drawn = labels.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 20)) < share * (1 << 20))
     rows = texts.join(F.broadcast(scratch.store("drawn", drawn)), F.col("id") == F.col("labelled")).where("text IS NOT NULL")
     rows = rows.select("text", *[F.col(t).cast("double").alias(t) for t in targets])
-    table = rows.mapInArrow(of_batches, ", ".join(["features binary", *(f"{t} double" for t in targets)])).toArrow()
-    sizes = pc.binary_length(table["features"]).to_numpy() // 8
+    found = scratch.store("features", rows.mapInArrow(of_batches, ", ".join(["features array<long>", *(f"{t} double" for t in targets)])))
+    known = telling_features(found, targets)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [x.values.to_numpy().view(np.uint64) for x in batch.column(0)]
+            at = [np.flatnonzero(np.isin(known, x, assume_unique=True)).astype(np.int32).tobytes() for x in lists]
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.binary()), *batch.columns[1:]], names=["places", *targets])
+
+    table = found.mapInArrow(places, ", ".join(["places binary", *(f"{t} double" for t in targets)])).toArrow()
+    sizes = pc.binary_length(table["places"]).to_numpy() // 4
     owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    features = np.frombuffer(b"".join(x for part in table["features"].chunks for x in part.to_pylist()), dtype=np.uint64)
-    labels_of = {t: table[t].to_numpy() for t in targets}
-    del table
-    known, column = np.unique(features, return_inverse=True)
-    # Only features of several texts can tell classes apart.
-    common = np.bincount(column, minlength=len(known)) >= LEAST_TEXTS
-    use = common[column]
-    column, owner, known = (np.cumsum(common, dtype=np.int32) - 1)[column[use]], owner[use], known[common]
+    column = np.frombuffer(b"".join(x.as_py() for x in table["places"]), dtype=np.int32)
     models = []
     for target in targets:
-        labelled = ~np.isnan(labels_of[target])
+        labels_of = table[target].to_numpy()
+        labelled = ~np.isnan(labels_of)
         place, use = np.cumsum(labelled) - 1, labelled[owner]
-        models.append(fit(known, column[use], place[owner[use]], labels_of[target][labelled]))
+        models.append(fit(known, column[use], place[owner[use]], labels_of[labelled]))
     return models
 
 
