@@ -5,7 +5,7 @@ The change with the greatest change_id is the newest, wherever it stands in the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.contracts import ORDERS, TIMESTAMP
@@ -25,25 +25,27 @@ def newest_changes(changes: DataFrame) -> DataFrame:
     return newest.select("change.*")
 
 
-def store_changes(batch: DataFrame, folder: str) -> None:
-    """Add a staged batch of the feed to the changes stored in ``folder``.
+def unchanged(orders: DataFrame) -> DataFrame:
+    """Staged ``orders`` before any change, as :func:`merge_changes` takes them."""
+    return orders.select(*ORDERS.staged_columns, F.lit(None).cast("long").alias("last_change_id"), F.lit(False).alias("deleted"))
 
-    Older changes and deletes stay stored, so late rows and replayed batches do no harm.
-    """
-    newest_changes(batch).write.mode("append").parquet(folder)
 
+def merge_changes(orders: DataFrame, batch: DataFrame) -> DataFrame:
+    """``orders`` after a staged batch of the feed.
 
-def stored_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)
+    Each order remembers the last change that counted, and deleted orders stay, marked.  So late rows,
+    replayed batches and changes older than a delete do no harm.
+    """
+    newest = newest_changes(batch).selectExpr(*ORDERS.staged_columns, "change_id AS last_change_id", "change_type = 'delete' AS deleted")
+    known = orders.where("last_change_id IS NOT NULL").selectExpr("order_id AS __known", "last_change_id AS __last")
+    due = newest.join(known, (F.col("order_id") == F.col("__known")) & (F.col("last_change_id") <= F.col("__last")), "left_anti")
+    replaced = due.select(F.col("order_id").alias("__due"))
+    return orders.join(replaced, F.col("order_id") == F.col("__due"), "left_anti").unionByName(due)
 
 
-def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The staged ``orders`` after all ``changes``, with ``last_change_id``, NULL for untouched orders."""
-    columns = list(ORDERS.staged_columns)
-    newest = newest_changes(changes).select(*columns, F.col("change_id").alias("last_change_id"), "change_type")
-    touched = newest.select(F.col("order_id").alias("__order"))
-    untouched = orders.join(touched, F.col("order_id") == F.col("__order"), "left_anti").select(*columns)
-    return untouched.withColumn("last_change_id", F.lit(None).cast("long")).unionByName(newest.where("change_type != 'delete'").drop("change_type"))
+def remaining(orders: DataFrame) -> DataFrame:
+    """The orders that are not deleted, with ``last_change_id``, NULL for those without a change."""
+    return orders.where("NOT deleted").drop("deleted")
 
 
 def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:

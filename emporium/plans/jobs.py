@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.contracts import CONTRACTS, RAW_TABLES
 from emporium.operators import approx, buyers, changes, demand, learning, models, payments, places, profile, quality, repair, reports
+from emporium.plans import changes as change_plans
 from emporium.plans import refresh
 from emporium.plans.build import Warehouse
 from emporium.session import checkpoint_root, warehouse_root
@@ -337,6 +338,20 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.star_schema_build(spark, _raw(spark, source_dir), warehouse_root(spark))
 
 
+def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store raw tables and marts and make all 27 relations readable by name, each with its columns and rows."""
+    return refresh.warehouse_catalog(spark, _raw(spark, source_dir), warehouse_root(spark))
+
+
+def marts_change_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the marts, bring them up to date with the feed of order changes, and count what changed in each."""
+    root, raw = warehouse_root(spark), _raw(spark, source_dir)
+    checkpoint_root(spark)
+    refresh.star_schema_build(spark, raw, root)
+    feed = changes.stg_order_changes(read_table(spark, source_dir, "order_changes"))
+    return change_plans.marts_change_refresh(spark, raw, feed, root)
+
+
 def analytics_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the marts, then store the seven analytical reports; (report_name, row_count)."""
     root = warehouse_root(spark)

@@ -2,19 +2,20 @@
 
 The stages of a refresh, in order, each stopping the run on failure:
 
-1. :func:`load_raw` loads the nine CSV exports into a new raw run and
-   commits it (all nine tables or none);
-2. :func:`raw_quality_gate` runs the 51 raw checks against the committed
+1. :func:`write_raw` loads the nine CSV exports into a new raw run;
+2. :func:`raw_quality_gate` runs the 51 raw checks against the new
    raw tables and their CSV files;
 3. :func:`stage_tables` stores the nine staged tables, so a value in any
    column that does not convert stops the run;
 4. :func:`build_star_schema` writes the seven marts from them into a new,
    uncommitted mart run;
 5. the declared tests run over raw, staged, intermediate and mart
-   relations, and only when all pass is the mart run committed.
+   relations, and only when all pass are raw, staged and mart tables
+   committed, all at the same moment.
 
-So readers of the marts always see the last run whose tests passed, while a
-failed gate leaves new raw tables next to the previous marts.  Every stage
+So readers always see the raw tables and marts of one run, the last that passed, wherever a later
+one was stopped.  Only a failed check or test leaves the new raw tables next to the previous
+marts, so that the rows at fault can be looked at.  Every stage
 is a set of Spark jobs; only small reports (a row per check or per table)
 reach the driver.
 """
@@ -30,17 +31,18 @@ from pyspark.sql import types as T
 
 from emporium.contracts import CONTRACTS, MARTS, RAW_FOREIGN_KEYS, RAW_TABLES
 from emporium.operators import models, quality, reports
+from emporium.plans import catalog
 from emporium.plans.build import Marts, Warehouse
+from emporium.plans.catalog import ANALYTICS
 from emporium.sources import csv
-from emporium.sources.warehouse import Layer, Run, only_refresh
+from emporium.sources.warehouse import Layer, Run, commit, only_refresh
 
 RAW = "raw"
 STAGED = "staged"
 MART = "marts"
 REPORTS = "reports"
 DASHBOARD = "dashboard"
-#: The catalog namespace of the marts; raw tables are in the namespace ``raw``.
-ANALYTICS = "analytics"
+
 
 class StageFailed(RuntimeError):
     """A refresh stage failed; the message names the stage."""
@@ -77,13 +79,12 @@ def create_raw_tables(spark: SparkSession, root: str) -> Run:
     return run
 
 
-def load_raw(spark: SparkSession, csv_dir: str, root: str) -> Run:
-    """Load ``<table>.csv`` for the nine tables into a new raw run and commit it.
+def write_raw(spark: SparkSession, csv_dir: str, root: str) -> Run:
+    """Load ``<table>.csv`` for the nine tables into a new raw run, not yet committed.
 
-    Every file is checked for unclosed quotes and invalid UTF-8 before any
+    Every file is checked for unclosed quotes, blank records and invalid UTF-8 before any
     table is written, and every record must have exactly the contracted
-    number of fields.  Any failure leaves the previous raw run as the
-    current one.
+    number of fields.
     """
     create_raw_tables(spark, root)
     paths = {c.name: csv_path(csv_dir, c.name) for c in RAW_TABLES}
@@ -91,6 +92,12 @@ def load_raw(spark: SparkSession, csv_dir: str, root: str) -> Run:
     run = Layer(spark, root, RAW).begin()
     for contract in RAW_TABLES:
         run.write(contract.name, csv.read_csv_table(spark, paths[contract.name], contract.columns))
+    return run
+
+
+def load_raw(spark: SparkSession, csv_dir: str, root: str) -> Run:
+    """:func:`write_raw` and commit: all nine tables change at once, or none after a failure."""
+    run = write_raw(spark, csv_dir, root)
     run.commit()
     run.publish(RAW)
     return run
@@ -199,7 +206,7 @@ def raw_quality_gate(spark: SparkSession, csv_dir: str, tables: dict[str, DataFr
 
 # 3. Build -------------------------------------------------------------------------------
 def stage_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> Run:
-    """Write the nine staged tables into a new staged run and commit it.
+    """Write the nine staged tables into a new staged run, not yet committed.
 
     Writing reads every column, so a value that does not convert fails the
     job here.  Each staged table keeps its raw table's row count.
@@ -208,13 +215,14 @@ def stage_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> R
     run = Layer(spark, root, STAGED).begin()
     for name, df in wh.staged().items():
         run.write(name, df)
-    run.commit()
     return run
 
 
 def staging_build(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
     """Store the nine staged tables; (relation, row_count)."""
-    return _counts_frame(spark, stage_tables(spark, raw, root).row_counts, "relation")
+    run = stage_tables(spark, raw, root)
+    run.commit()
+    return _counts_frame(spark, run.row_counts, "relation")
 
 
 def build_star_schema(
@@ -256,6 +264,17 @@ def stored_relations(wh: Warehouse, run: Run) -> dict[str, DataFrame]:
     return relations
 
 
+def warehouse_catalog(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Store raw tables and marts and make all 27 relations readable by name; see :func:`catalog.named_relations`."""
+    stored = Layer(spark, root, RAW).begin()
+    for contract in RAW_TABLES:
+        stored.write(contract.name, raw[contract.name].select(*contract.columns))
+    marts, _ = build_star_schema(spark, {name: stored.read(name) for name in CONTRACTS}, root)
+    commit(stored, marts)
+    catalog.publish_names(stored, marts)
+    return catalog.named_relations(spark)
+
+
 # 4. Reports ------------------------------------------------------------------------------
 def analytical_reports(marts: Marts) -> dict[str, DataFrame]:
     """The seven analytical reports over the marts, by name."""
@@ -328,13 +347,14 @@ def warehouse_refresh(spark: SparkSession, csv_dir: str, root: str) -> DataFrame
 
 def _refresh(spark: SparkSession, csv_dir: str, root: str) -> DataFrame:
     try:
-        raw_run = load_raw(spark, csv_dir, root)
+        raw_run = write_raw(spark, csv_dir, root)
     except Exception as error:
         raise StageFailed("raw_csv_load", error) from error
     raw = {name: raw_run.read(name) for name in CONTRACTS}
     try:
         quality.enforce(raw_quality_gate(spark, csv_dir, raw), "raw_quality_gate")
     except Exception as error:
+        _show_failed_rows(raw_run, error)
         raise StageFailed("raw_quality_gate", error) from error
     try:
         staged_run = stage_tables(spark, raw, root)
@@ -348,9 +368,17 @@ def _refresh(spark: SparkSession, csv_dir: str, root: str) -> DataFrame:
     try:
         quality.enforce(quality.declared_test_suite(stored_relations(wh, mart_run)), "declared_test_suite")
     except Exception as error:
+        _show_failed_rows(raw_run, error)
         raise StageFailed("declared_test_suite", error) from error
-    mart_run.commit()
-    mart_run.publish(ANALYTICS)
+    commit(raw_run, staged_run, mart_run)
+    catalog.publish_names(raw_run, mart_run)
     rows = [(RAW, name, raw_run.row_counts[name]) for name in CONTRACTS]
     rows += [("mart", name, mart_run.row_counts[name]) for name in MARTS]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+
+
+def _show_failed_rows(raw_run: Run, error: Exception) -> None:
+    """Make the raw tables current if a check failed on them, but not if the check itself could not run."""
+    if isinstance(error, quality.QualityGateError):
+        raw_run.commit()
+        raw_run.publish(RAW)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
 
 from emporium.operators import buyers, changes, demand, payments, places
+from emporium.plans import changes as change_plans
+from emporium.plans import refresh
 from emporium.plans.build import Warehouse
+from emporium.session import checkpoint_root
+from emporium.sources.warehouse import Layer
 from tests.handmade import raw_tables
 
 
@@ -111,9 +116,10 @@ def feed(spark):
 
 def test_newest_change_counts_in_any_split(spark, wh, scratch_dir):
     changed = feed(spark)
+    change_plans.store_orders(spark, wh.stg_orders, scratch_dir)
     for batch in (changed.where("change_id > 4"), changed.where("change_id < 5"), changed.where("change_id > 4")):
-        changes.store_changes(batch, f"{scratch_dir}/changes")
-    merged = changes.merge_changes(wh.stg_orders, changes.stored_changes(spark, f"{scratch_dir}/changes"))
+        change_plans.merge_into_stored_orders(spark, batch, scratch_dir)
+    merged = change_plans.stored_orders(spark, scratch_dir)
     assert {r.order_id: (r.order_status, r.last_change_id) for r in merged.collect()} == {
         "o1": ("delivered", None),
         "o2": ("delivered", None),
@@ -134,3 +140,22 @@ def test_history_holds_each_version(spark, wh):
         ("o3", 4, 8, None, "created"),
         ("o9", 1, 5, None, "created"),
     ]
+
+
+def test_marts_follow_the_feed_and_a_second_run_changes_nothing(spark, scratch_dir):
+    checkpoint_root(spark)
+    raw = raw_tables(spark)
+    refresh.star_schema_build(spark, raw, scratch_dir)
+    before = {name: Counter(map(tuple, df.collect())) for name, df in Layer(spark, scratch_dir, refresh.MART).open().items()}
+    report = {r.table_name: tuple(r)[1:] for r in change_plans.marts_change_refresh(spark, raw, feed(spark), scratch_dir).collect()}
+    after = {name: Counter(map(tuple, df.collect())) for name, df in Layer(spark, scratch_dir, refresh.MART).open().items()}
+
+    merged = Warehouse(raw)
+    merged.stg_orders = changes.remaining(changes.merge_changes(changes.unchanged(merged.stg_orders), feed(spark)))
+    assert after == {name: Counter(map(tuple, df.collect())) for name, df in merged.marts().items()}
+    total = lambda rows: sum(rows.values())
+    assert report == {name: (total(before[name]), total(before[name] - after[name]), total(after[name] - before[name]), total(after[name])) for name in after}
+    assert report["fact_orders"][1:3] != (0, 0) and report["dim_customers"][1:3] != (0, 0)
+    assert spark.table("analytics.fact_orders").count() == total(after["fact_orders"])
+    again = change_plans.marts_change_refresh(spark, raw, feed(spark), scratch_dir).collect()
+    assert {(r.rows_removed, r.rows_added) for r in again} == {(0, 0)}
