@@ -46,6 +46,22 @@ def test_dialect(spark, scratch_dir):
     assert rows == [("1", None, ""), ("2", "x,y", 'he said "hi"\nline2'), ("3", "multi\nline", "z")]
 
 
+def test_one_file_is_read_by_many_tasks(spark, scratch_dir):
+    # Made-up comments: blocks of 64 bytes start inside and outside of quoted fields, and some comments span blocks.
+    texts = ["", None, "plain", 'a "quoted" word', "line\r\nbreaks\n\nand , commas", "long\n" * 60, '"\n"']
+    rows = [(str(i), texts[i * i % 7], texts[i % 5]) for i in range(300)]
+    path = write(os.path.join(scratch_dir, "t.csv"), "a,b,c\r\n" + "".join(",".join(map(field, r)) + "\r\n" for r in rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        assert csv.text_lines(spark, path).select("block").distinct().count() > 50
+        got = [tuple(r) for r in csv.read_csv_table(spark, path, ("a", "b", "c")).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    plain = lambda x: x and x.replace("\r\n", "\n")
+    assert sorted(got, key=lambda r: int(r[0])) == [(a, plain(b), plain(c)) for a, b, c in rows]
+
+
 def test_discover_counts_records_not_lines(spark, scratch_dir):
     write(os.path.join(scratch_dir, "b.csv"), 'x,y\n1,"two\nlines"\n2,"three\r\nlines"\n')
     write(os.path.join(scratch_dir, "a.csv"), "x,y\n")
@@ -73,7 +89,7 @@ def test_discover_without_csv_files_fails(spark, scratch_dir):
 
 @pytest.mark.parametrize(
     "body",
-    ["a,b,c\n1,2\n", "a,b,c\n1,2,3,4\n", 'a,b,c\n1,"open,3\n4,"five,6\n'],
+    ["a,b,c\n1,2\n", "a,b,c\n1,2,3,4\n", "a,b,c\n1,2,3\n\n4,5,6\n", "a,b,c\r\n1,2,3\r\n\r\n", "a,b,c\n1,x\"y,3\n4,5\"6,7\n", 'a,b,c\n1,"open,3\n4,"five,6\n'],
 )
 def test_malformed_records_fail(spark, scratch_dir, body):
     path = write(os.path.join(scratch_dir, "bad.csv"), body)
