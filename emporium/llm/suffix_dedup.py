@@ -73,7 +73,8 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, length: int) -> np.nda
 
     empty = len(begin)  # the empty suffixes come first
     transform = np.zeros(empty, dtype=np.int64)  # the symbol before each suffix; 0: none yet
-    common = np.zeros(empty, dtype=np.uint8)  # symbols shared with the suffix before
+    enough = length // width  # longer prefixes count as this long
+    common = np.zeros(empty, dtype=np.min_scalar_type(enough))  # symbols shared with the suffix before
     origin = np.full(empty, -1)
     at = np.arange(empty)  # each string's latest suffix in the order
     head = begin + symbols_left * width
@@ -91,14 +92,14 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, length: int) -> np.nda
         renewed = np.flatnonzero(fresh[empty:] | np.concatenate(([False], fresh[empty:-1])))
         renewed = renewed[renewed > 0]
         same = renewed[transform[order[renewed]] == transform[order[renewed - 1]]]
-        shared = np.minimum(smallest_between(common, order[same - 1], order[same]), 254) + 1
+        shared = np.minimum(smallest_between(common, order[same - 1], order[same]), enough - 1) + 1
         common = spread(common, fresh, 0)
         common[empty + renewed] = 0
         common[empty + same] = shared
         transform, origin = spread(transform, fresh, 0), spread(origin, fresh, -1)
         origin[at[growing]] = head[growing]
         growing = growing[head[growing] > begin[growing]]
-    long = common >= length // width
+    long = common >= enough
     return np.sort(origin[long | np.append(long[1:], False)])
 
 

@@ -282,6 +282,19 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert np.mean([got[i] == (q == 1 and t == 0) for i, q, t in held_out]) > 0.97
 
 
+@pytest.mark.parametrize("length", [40, 257, 401, 514, 1202])
+def test_repeats_of_any_length_are_found(length):
+    draw = np.random.default_rng(length)
+    shared = draw.integers(97, 100, length + 41)
+    texts = [np.concatenate((draw.integers(97, 123, 90), shared, draw.integers(97, 123, n))) for n in (30, 700)]
+    data, bounds = np.concatenate(texts).astype(np.uint8), np.cumsum([0, *map(len, texts)])
+    expected = [begin + 90 + i for begin in bounds[:-1] for i in range(42)]
+    got = suffix_dedup.repeated_starts(data, bounds, length).tolist()
+    assert set(expected) <= set(got)
+    strings = Counter(data[i : i + length].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True) for i in range(a, b - length + 1))
+    assert all(strings[data[i : i + length].tobytes()] > 1 for i in got)
+
+
 def test_empty_tables_give_empty_results(docs):
     empty = docs.limit(0)
     assert substring_dedup.remove_repeated_passages(empty).isEmpty()
