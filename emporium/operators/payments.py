@@ -64,3 +64,38 @@ def order_payment_reconciliation(orders: DataFrame, items: DataFrame, payments:
         WHEN item_total IS NULL THEN 'price unknown' WHEN abs(difference) <= 0.05 THEN 'matched'
         WHEN difference < 0 THEN 'underpaid' ELSE 'overpaid' END"""
     return compared.withColumn("outcome", F.expr(outcome)).drop("items")
+
+
+def seller_statements(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each seller is to be paid for the delivered orders of each purchase month.
+
+    The payments of an order are split by the value (price and freight) of each seller's items in
+    it, or evenly if nothing in it has a value.  Shares are whole cents: each is rounded down, and
+    the cents left over go one each to the order's sellers by id, so the shares add up to what was
+    paid.  Repeated item and payment rows are load errors and count once.
+    """
+    value = "coalesce(price, 0) + coalesce(freight_value, 0)"
+    per_seller = items.distinct().groupBy("order_id", "seller_id").agg(F.expr(f"sum({value}) AS item_value"))
+    paid = payments.distinct().groupBy("order_id").agg(F.expr("sum(payment_value) AS paid"))
+    month = "trunc(to_date(order_purchase_timestamp), 'MM') AS order_month"
+    parts = per_seller.join(delivered_orders(orders, month), "order_id").join(paid, "order_id", "left")
+
+    weighed = parts.selectExpr(
+        "*",
+        "CAST(coalesce(paid, 0) * 100 AS decimal(19,0)) AS paid_cents",
+        "sum(item_value) OVER (PARTITION BY order_id) AS order_value",
+        "count(1) OVER (PARTITION BY order_id) AS sellers",
+    ).selectExpr(
+        "*",
+        "CAST(CASE WHEN order_value = 0 THEN 1 WHEN order_value < 0 THEN -100 * item_value ELSE 100 * item_value END AS decimal(19,0)) AS weight",
+        "CAST(CASE WHEN order_value = 0 THEN sellers ELSE 100 * abs(order_value) END AS decimal(19,0)) AS weights",
+    )
+    shares = weighed.withColumn("share", F.expr("(paid_cents * weight - pmod(paid_cents * weight, weights)) div weights"))
+    left_over = "paid_cents - sum(share) OVER (PARTITION BY order_id)"
+    place = "row_number() OVER (PARTITION BY order_id ORDER BY seller_id NULLS LAST)"
+    whole = shares.withColumn("cents", F.expr(f"share + CASE WHEN {place} <= {left_over} THEN 1 ELSE 0 END"))
+    return whole.groupBy("seller_id", "order_month").agg(
+        F.expr("count(1) AS order_count"),
+        F.expr("CAST(sum(item_value) AS decimal(38,2)) AS item_value"),
+        F.expr("CAST(sum(CAST(cents AS decimal(20,0))) / 100 AS decimal(38,2)) AS paid_value"),
+    )

@@ -11,7 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.contracts import CONTRACTS, RAW_TABLES
-from emporium.operators import approx, buyers, changes, demand, learning, models, payments, places, profile, quality, repair, reports
+from emporium.operators import (
+    approx,
+    assortment,
+    backlog,
+    buyers,
+    changes,
+    complaints,
+    demand,
+    learning,
+    models,
+    payments,
+    places,
+    profile,
+    quality,
+    repair,
+    reports,
+    retention,
+)
 from emporium.plans import changes as change_plans
 from emporium.plans import refresh
 from emporium.plans.build import Warehouse
@@ -431,6 +448,44 @@ def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     return payments.order_payment_reconciliation(wh.stg_orders, wh.stg_order_items, wh.stg_order_payments)
 
 
+def seller_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and purchase month: delivered orders, value of the items and the seller's part of what was paid."""
+    wh = _wh(spark, source_dir)
+    return payments.seller_statements(wh.stg_orders, wh.stg_order_items, wh.stg_order_payments)
+
+
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: orders purchased, delivered, on their way, with the carrier and overdue."""
+    return backlog.open_orders_by_day(_wh(spark, source_dir).stg_orders)
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sold product: revenue, rank, running share of all revenue and class A, B or C."""
+    checkpoint_root(spark)
+    wh = _wh(spark, source_dir)
+    return assortment.product_abc_classes(wh.fact_order_items, wh.fact_orders, wh.dim_products)
+
+
+def review_complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product category: the 20 words that mark bad reviews."""
+    wh = _wh(spark, source_dir)
+    return complaints.review_complaint_words(wh.stg_order_reviews, wh.stg_order_items, wh.dim_products)
+
+
+def buyer_data_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers without the personal data of persons who bought nothing for two years.
+
+    Stores them and the reviews without these persons' texts under the warehouse folder.
+    """
+    wh = _wh(spark, source_dir)
+    run = Layer(spark, warehouse_root(spark), "retention").begin()
+    run.write("stg_customers", retention.without_inactive_buyers(wh.stg_customers, wh.stg_orders))
+    customers = run.read("stg_customers")
+    run.write("stg_order_reviews", retention.without_their_texts(wh.stg_order_reviews, wh.stg_orders, customers))
+    run.commit()
+    return customers
+
+
 def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per buying person: recency, frequency and value of purchases, each scored from 1 to 5."""
     checkpoint_root(spark)
