@@ -2,8 +2,8 @@
 
 Spaced seeds hash some of the words in a short stretch and ignore the others, so a seed still
 matches when an ignored word was replaced.  The two masks together match at least once in any
-13 words of which 2 were replaced.  Seeds of texts and items are joined, and each hit is
-verified on the words around it.
+13 words of which 2 were replaced.  Items too short for that are hashed whole.  Seeds of texts
+and items are joined, and each hit is verified on the words around it.
 """
 
 from __future__ import annotations
@@ -23,19 +23,24 @@ from emporium.llm.text_arrays import lower_ascii, mix, slices, token_bounds, wor
 MASKS = ("11101011", "11001111")
 OVERLAP_WORDS = 13
 REPLACED_WORDS = 2
+EQUAL_WORDS = OVERLAP_WORDS - REPLACED_WORDS
 
 _INSIDE = np.zeros(256, dtype=bool)
 _INSIDE[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
-SEEDS = "seed long, id long, word int, around binary"
+SEEDS = "seed long, id long, word int, words int, around binary"
 
 
-def seeds_of(table: DataFrame, outside: int, wanted: Broadcast | None = None) -> DataFrame:
-    """(seed, id, word, around) for a table of (id, text).
+def seeds_of(table: DataFrame, outside: int, stretches: list[int] | None = None, wanted: Broadcast | None = None) -> DataFrame:
+    """(seed, id, word, words, around) for a table of (id, text); ``words`` is how many the text has.
 
     ``around`` holds the hashes of all words that an overlap through the seed can reach;
-    ``outside`` stands for words beyond the text.  With the filter ``wanted``, most other seeds are left out.
+    ``outside`` stands for words beyond the text.  Besides the masks, every stretch of as many words
+    as ``stretches`` lists is hashed; without it, whole texts of fewer than 11 words are.
+    With the filter ``wanted``, most other seeds are left out.
     """
+    lengths = range(1, EQUAL_WORDS) if stretches is None else stretches
+    masks = [*MASKS, *("1" * length for length in lengths)]
     reach = OVERLAP_WORDS - 1
     span = max(map(len, MASKS))
 
@@ -46,16 +51,19 @@ def seeds_of(table: DataFrame, outside: int, wanted: Broadcast | None = None) ->
                 data = lower_ascii(data)
                 starts, ends, first = token_bounds(data, bounds, _INSIDE[data])
                 values = word_hashes(data, starts, ends)
-                text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-                for number, mask in enumerate(MASKS):
+                sizes = np.diff(first)
+                text_of = np.repeat(np.arange(len(sizes)), sizes)
+                for mask in masks:
                     places = [i for i, bit in enumerate(mask) if bit == "1"]
                     count = len(values) - len(mask) + 1
                     if count <= 0:
                         continue
-                    seeds = np.full(count, number, dtype=np.uint64)
+                    seeds = np.full(count, int(mask, 2), dtype=np.uint64)
                     for place in places:
                         seeds = mix(seeds ^ values[place : place + count]) * np.uint64(0x9E3779B97F4A7C15)
                     use = text_of[:count] == text_of[len(mask) - 1 :]
+                    if stretches is None and mask not in MASKS:
+                        use &= sizes[text_of[:count]] == len(mask)
                     if wanted is not None:
                         use &= passes(wanted.value, seeds)
                     at = np.flatnonzero(use)
@@ -69,9 +77,10 @@ def seeds_of(table: DataFrame, outside: int, wanted: Broadcast | None = None) ->
                             pa.array(seeds[at].view(np.int64)),
                             ids.take(pa.array(row + text_of[at])),
                             pa.array((at - first[text_of[at]]).astype(np.int32)),
+                            pa.array(sizes[text_of[at]].astype(np.int32)),
                             pa.array([x.tobytes() for x in around], pa.binary()),
                         ],
-                        names=["seed", "id", "word", "around"],
+                        names=["seed", "id", "word", "words", "around"],
                     )
 
     return table.mapInArrow(of_batches, SEEDS)
@@ -96,17 +105,21 @@ def find_benchmark_overlaps(
     """(id, item, first_word, equal_words): the benchmark items that each text overlaps.
 
     An overlap is 13 words in a row of which at least 11 are equal, case and punctuation
-    aside.  ``first_word`` is the place of the first hit in the text, ``equal_words`` the most
-    equal words in 13.  Null or short texts and items overlap with nothing.  Ids are integers.
+    aside.  Of an item with fewer than 11 words, all must be there in a row, so an item of one common
+    word is found in many texts.  ``first_word`` is the place of the first hit in the text,
+    ``equal_words`` the most equal words in 13.  Texts and items that are null or hold no word
+    overlap with nothing.  Ids are integers.
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
     items = scratch.store("items", seeds_of(benchmark.select(F.col(item_column).cast("long"), text_column), outside=1))
-    hits = seeds_of(docs.select(F.col(id_column).cast("long"), text_column), outside=0, wanted=member_filter(items, "seed"))
+    short = [r.words for r in items.where(F.col("words") < EQUAL_WORDS).select("words").distinct().collect()]
+    hits = seeds_of(docs.select(F.col(id_column).cast("long"), text_column), outside=0, stretches=short, wanted=member_filter(items, "seed"))
     same = F.arrow_udf(equal_words, "int")
-    pairs = hits.join(items.select("seed", F.col("id").alias("item"), F.col("around").alias("item_around")), "seed")
+    sought = items.select("seed", F.col("id").alias("item"), F.least("words", F.lit(EQUAL_WORDS)).alias("needed"), F.col("around").alias("item_around"))
+    pairs = hits.select("seed", "id", "word", "around").join(sought, "seed")
     return (
-        pairs.select("id", "item", "word", same("around", "item_around").alias("equal"))
-        .where(F.col("equal") >= OVERLAP_WORDS - REPLACED_WORDS)
+        pairs.select("id", "item", "word", "needed", same("around", "item_around").alias("equal"))
+        .where(F.col("equal") >= F.col("needed"))
         .groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column))
         .agg(F.min("word").alias("first_word"), F.max("equal").alias("equal_words"))
     )

@@ -203,6 +203,35 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert {r.doc_id for r in decontamination.remove_contaminated(docs, benchmark).collect()} == {2, 3, 4, 5}
 
 
+def overlaps(text, item):
+    """Whether 11 of any 13 words in a row are equal, or all words of a shorter item, trying every alignment."""
+    if len(item) < 11:
+        return len(item) > 0 and any(text[i : i + len(item)] == item for i in range(len(text)))
+    for shift in range(-len(item), len(text)):
+        same = [0 <= i + shift < len(text) and text[i + shift] == word for i, word in enumerate(item)]
+        if any(sum(same[i : i + 13]) >= 11 for i in range(len(same))):
+            return True
+    return False
+
+
+def test_benchmark_overlaps_equal_those_of_all_pairs(spark):
+    draw = random.Random(5)
+    words = lambda n: [f"w{draw.randrange(40)}" for _ in range(n)]
+    items = [words(n) for n in (0, 1, 2, 3, 7, 8, 10, 11, 12, 13, 14, 20, 40)] + [["rare"], ["Two", "words"]]
+    texts = [words(draw.randrange(12)) for _ in range(20)]
+    for item in items * 12:
+        part = list(item[draw.randrange(3) :]) if draw.random() < 0.3 else list(item)
+        for _ in range(draw.randrange(4)):
+            if part:
+                part[draw.randrange(len(part))] = "changed"
+        texts.append(words(draw.randrange(9)) + part + words(draw.randrange(9)))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, "; ".join(t).upper()) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_overlaps(docs, benchmark).collect()}
+    assert got == {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if overlaps(text, item)}
+    assert decontamination.find_benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
+
+
 def test_sources_reach_their_targets(spark):
     rows = [(i, "w " * (1 + i % 7), f"s{i % 4}" if i % 10 else None, "x") for i in range(2000)] + [(None, None, "s1", "x"), (5, "", "tiny", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
