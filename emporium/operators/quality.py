@@ -248,31 +248,43 @@ def test_not_null(relations: dict[str, DataFrame], tests: list[tuple[str, str]]
     return _passed(_union(parts).select("relation", "column_name", "failures"))
 
 
+def _tagged(relations: dict[str, DataFrame], number: int, relation: str, column: str, *extra: str) -> DataFrame:
+    """The non-NULL values of one column as text, marked with the number of the test that reads them."""
+    key = quote(column)
+    return relations[relation].where(f"{key} IS NOT NULL").selectExpr(f"{number} AS test", f"CAST({key} AS string) AS key", *extra)
+
+
+def _by_test(spark: SparkSession, failures: DataFrame, tests: list[tuple], names: str) -> DataFrame:
+    """One row per test with its failures; a test without any values has none."""
+    declared = spark.createDataFrame([(number, *test) for number, test in enumerate(tests)], f"test int, {names}")
+    found = declared.join(failures, "test", "left").withColumn("failures", F.expr("coalesce(failures, 0L)"))
+    return _passed(found.drop("test"))
+
+
 def test_unique(relations: dict[str, DataFrame], tests: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Repeated non-NULL values per declared (relation, column)."""
+    """Repeated non-NULL values per declared (relation, column), all counted in one grouping."""
     tests = declared_unique() if tests is None else tests
-    parts = [
-        duplicated_groups(relations[relation], (column,), skip_nulls=True).select(
-            F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), "failures"
-        )
-        for relation, column in tests
-    ]
-    return _passed(_union(parts))
+    keys = _union([_tagged(relations, number, *test) for number, test in enumerate(tests)])
+    counts = keys.groupBy("test", "key").agg(F.expr("count(1) AS n"))
+    failures = counts.groupBy("test").agg(F.expr("count_if(n > 1) AS failures"))
+    return _by_test(keys.sparkSession, failures, tests, "relation string, column_name string")
 
 
 def test_relationships(relations: dict[str, DataFrame], tests: list[Relationship] | None = None) -> DataFrame:
-    """Non-NULL child values absent from the parent column, per declared relationship."""
+    """Non-NULL child values absent from the parent column, per declared relationship.
+
+    Children and parents of all relationships meet in one grouping by key, which first combines
+    equal keys within each task.
+    """
     tests = declared_relationships() if tests is None else tests
-    parts = [
-        orphan_rows(relations[t.relation], t.column, relations[t.parent], t.parent_column, skip_blank=False).select(
-            F.lit(t.relation).alias("relation"),
-            F.lit(t.column).alias("column_name"),
-            F.lit(f"{t.parent}.{t.parent_column}").alias("parent"),
-            "failures",
-        )
-        for t in tests
-    ]
-    return _passed(_union(parts))
+    keys = _union(
+        [_tagged(relations, n, t.relation, t.column, "1 AS children", "0 AS parents") for n, t in enumerate(tests)]
+        + [_tagged(relations, n, t.parent, t.parent_column, "0 AS children", "1 AS parents") for n, t in enumerate(tests)]
+    )
+    met = keys.groupBy("test", "key").agg(F.expr("sum(children) AS children"), F.expr("max(parents) AS parents"))
+    failures = met.groupBy("test").agg(F.expr("sum(if(parents = 0, children, 0L)) AS failures"))
+    named = [(t.relation, t.column, f"{t.parent}.{t.parent_column}") for t in tests]
+    return _by_test(keys.sparkSession, failures, named, "relation string, column_name string, parent string")
 
 
 def declared_test_suite(relations: dict[str, DataFrame]) -> DataFrame:
