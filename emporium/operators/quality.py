@@ -95,15 +95,13 @@ def check_required(
     return _passed(_union(parts).select("table_name", "column_name", "failures"))
 
 
-def duplicated_groups(df: DataFrame, key: tuple[str, ...], *, skip_nulls: bool = False) -> DataFrame:
+def duplicated_groups(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """One row with ``failures``: the number of key values found on more than one row.
 
-    Values compare exactly.  NULL keys form one group unless ``skip_nulls``.
+    Values compare exactly.  NULL keys form one group.
     The grouping combines counts map-side, so a hot key is never gathered
     in one task.
     """
-    if skip_nulls:
-        df = df.where(" AND ".join(f"{quote(c)} IS NOT NULL" for c in key))
     return df.groupBy(*key).agg(F.expr("count(1) AS n")).selectExpr("count_if(n > 1) AS failures")
 
 
@@ -126,14 +124,13 @@ def check_unique_keys(
     return _passed(_union(parts))
 
 
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str, *, skip_blank: bool) -> DataFrame:
+def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """One row with ``failures``: child rows whose value matches no parent value.
 
-    Values compare exactly.  With ``skip_blank`` a NULL, empty or
-    space-only child value is not an orphan; otherwise only NULL is skipped.
+    Values compare exactly.  A NULL, empty or space-only child value is not an orphan.
     Repeated child rows count each time.
     """
-    keep = f"NOT {blank_sql(column)}" if skip_blank else f"{quote(column)} IS NOT NULL"
+    keep = f"NOT {blank_sql(column)}"
     # Child rows are counted per key first (combined map-side), so the
     # anti-join sees one row per distinct key and a hot key never fills a task.
     per_key = child.where(keep).groupBy(F.col(column).alias("__child_key")).agg(F.expr("count(1) AS rows"))
@@ -147,7 +144,7 @@ def check_orphans(
 ) -> DataFrame:
     """Raw child rows whose foreign key matches no parent row, per relationship."""
     parts = [
-        orphan_rows(tables[fk.child], fk.column, tables[fk.parent], fk.parent_column, skip_blank=True).select(
+        orphan_rows(tables[fk.child], fk.column, tables[fk.parent], fk.parent_column).select(
             F.lit(fk.child).alias("child_table"),
             F.lit(fk.column).alias("child_column"),
             F.lit(fk.parent).alias("parent_table"),
