@@ -5,18 +5,20 @@ type its text values would convert to, missing values, exact distinct
 values and whether it could serve as a key; and each table: its shape,
 surplus duplicate rows and a ten-row sample.
 
-All column statistics come from one pass: every row is unpivoted into
-(position, value) cells, the cells are counted per distinct value with
-map-side combining, and the per-value counts are reduced per column.  The
-number of distinct values, not the number of rows, decides the size of the
-second step, and a value that fills a third of a column is combined
-locally in every task before anything is shuffled.
+Every row is unpivoted into (position, value) cells.  Types and missing
+values need one plain aggregate over them.  Distinct values are counted by
+grouping cells per value with map-side combining, so a value that fills a
+third of a column is combined locally in every task before anything is
+shuffled.  Long values take part as digests: what is shuffled depends on how
+many distinct values there are, not on how long they are.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,10 @@ from emporium.functions.cleaning import TIMESTAMP_PATTERN, quote
 # Inferred types, in the order they are tried.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INFERRED_TYPES = ("int", "bigint", "double", "timestamp")
+
+# Characters of a SHA-1 digest.  Values that long are compared by digest, so none equals the digest of another.
+DIGEST_LENGTH = 40
 
 COLUMNS_SCHEMA = T.StructType(
     [
@@ -46,64 +52,90 @@ def column_list(spark: SparkSession, table_name: str, df: DataFrame) -> DataFram
     return spark.createDataFrame(rows, COLUMNS_SCHEMA)
 
 
-def _converts(value: str) -> dict[str, str]:
+def _fails(value: str) -> str:
+    """Bits of the inferable types, in their order, that the text ``value`` does not convert to."""
     text = f"trim({value})"
     integral = f"{text} RLIKE r'{INTEGER_PATTERN}'"
-    return {
+    converts = {
         "int": f"{integral} AND try_cast({text} AS int) IS NOT NULL",
         "bigint": f"{integral} AND try_cast({text} AS bigint) IS NOT NULL",
         "double": f"{text} RLIKE r'{DOUBLE_PATTERN}'",
         "timestamp": f"{text} RLIKE r'{TIMESTAMP_PATTERN}' AND try_cast({text} AS timestamp_ntz) IS NOT NULL",
     }
+    return " | ".join(f"if({converts[name]}, 0, {1 << bit})" for bit, name in enumerate(INFERRED_TYPES))
 
 
-def column_stats(spark: SparkSession, table_name: str, df: DataFrame) -> DataFrame:
-    """Per column: position, row_count, missing_count, unique_count, inferred_type.
+def _is_long(value: str) -> str:
+    return f"octet_length({value}) >= {DIGEST_LENGTH}"
 
-    Values are compared exactly as text.  ``inferred_type`` is the first of
-    int, bigint, double and timestamp that every non-NULL value converts to
-    (ignoring surrounding spaces), else string; an empty table or an
-    all-NULL column is string.
-    """
+
+def _short(value: str) -> str:
+    """``value``, or its digest if it is long; equal for equal values only."""
+    return f"if({_is_long(value)}, sha1({value}), {value})"
+
+
+def _cells(df: DataFrame) -> DataFrame:
+    """(position, value), one row per row and column."""
     cells = ", ".join(
         f"named_struct('position', {i + 1}, 'value', CAST({quote(c)} AS string))" for i, c in enumerate(df.columns)
     )
-    per_value = (
-        df.selectExpr(f"inline(array({cells}))")
-        .groupBy("position", "value")
-        .agg(F.expr("count(1) AS n"))
-    )
-    converts = _converts("value")
-    per_column = per_value.groupBy("position").agg(
-        *[
-            F.expr(e)
-            for e in [
-                "sum(n) AS row_count",
-                "sum(CASE WHEN value IS NULL THEN n ELSE 0 END) AS missing_count",
-                "count(value) AS unique_count",
-                *[f"count_if(value IS NOT NULL AND NOT ({ok})) AS not_{name}" for name, ok in converts.items()],
-            ]
-        ]
-    )
-    inferred = " ".join(f"WHEN not_{name} = 0 THEN '{name}'" for name in converts)
-    inferred = f"CASE WHEN coalesce(unique_count, 0) = 0 THEN 'string' {inferred} ELSE 'string' END"
+    return df.selectExpr(f"inline(array({cells}))")
+
+
+def _per_column(spark: SparkSession, table_name: str, df: DataFrame, counted: DataFrame, counts: tuple[str, ...]) -> DataFrame:
+    """``counted`` by column name, with the type that follows from ``fails``."""
+    inferred = " ".join(f"WHEN fails & {1 << bit} = 0 THEN '{name}'" for bit, name in enumerate(INFERRED_TYPES))
     # Every column of a table has one cell per row, so each column's cell
     # count is the row count; a column of an empty table has no cells.
     return (
         column_list(spark, table_name, df)
-        .join(per_column, "position", "left")
+        .join(counted, "position", "left")
         .selectExpr(
             "table_name",
             "column_name",
             "position",
-            "CAST(coalesce(row_count, 0) AS bigint) AS row_count",
-            "CAST(coalesce(missing_count, 0) AS bigint) AS missing_count",
-            "CAST(coalesce(unique_count, 0) AS bigint) AS unique_count",
-            f"{inferred} AS inferred_type",
+            *[f"CAST(coalesce({name}, 0) AS bigint) AS {name}" for name in counts],
+            f"CASE WHEN fails IS NULL THEN 'string' {inferred} ELSE 'string' END AS inferred_type",
         )
     )
 
 
+def column_types(spark: SparkSession, table_name: str, df: DataFrame) -> DataFrame:
+    """Per column: position, row_count, missing_count, inferred_type; no value is shuffled.
+
+    ``inferred_type`` is the first of int, bigint, double and timestamp that
+    every non-NULL value converts to (ignoring surrounding spaces), else
+    string; an empty table or an all-NULL column is string.
+    """
+    counted = _cells(df).groupBy("position").agg(
+        F.expr("count(1) AS row_count"),
+        F.expr("count_if(value IS NULL) AS missing_count"),
+        F.expr(f"bit_or(CASE WHEN value IS NOT NULL THEN {_fails('value')} END) AS fails"),
+    )
+    return _per_column(spark, table_name, df, counted, ("row_count", "missing_count"))
+
+
+def column_stats(spark: SparkSession, table_name: str, df: DataFrame) -> DataFrame:
+    """What :func:`column_types` returns, and unique_count: the exact number of distinct non-NULL values.
+
+    Values are compared exactly as text.  A short value is tried for its type
+    once, after the grouping; a long one before it becomes a digest.
+    """
+    per_value = (
+        _cells(df)
+        .selectExpr("position", f"{_short('value')} AS value", f"CASE WHEN {_is_long('value')} THEN {_fails('value')} END AS long_fails")
+        .groupBy("position", "value")
+        .agg(F.expr("count(1) AS n"), F.expr("max(long_fails) AS long_fails"))
+    )
+    counted = per_value.groupBy("position").agg(
+        F.expr("sum(n) AS row_count"),
+        F.expr("sum(CASE WHEN value IS NULL THEN n ELSE 0 END) AS missing_count"),
+        F.expr("count(value) AS unique_count"),
+        F.expr(f"bit_or(CASE WHEN value IS NOT NULL THEN coalesce(long_fails, {_fails('value')}) END) AS fails"),
+    )
+    return _per_column(spark, table_name, df, counted, ("row_count", "missing_count", "unique_count"))
+
+
 def profile_shape(spark: SparkSession, table_name: str, df: DataFrame) -> DataFrame:
     """Row count, column count and ordered column names of one table."""
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -115,7 +147,7 @@ def profile_shape(spark: SparkSession, table_name: str, df: DataFrame) -> DataFr
 
 
 def profile_types(stats: DataFrame) -> DataFrame:
-    """(table_name, column_name, position, inferred_type) from :func:`column_stats`."""
+    """(table_name, column_name, position, inferred_type) from :func:`column_types` or :func:`column_stats`."""
     return stats.select("table_name", "column_name", "position", "inferred_type")
 
 
@@ -157,38 +189,52 @@ def profile_candidate_keys(stats: DataFrame) -> DataFrame:
 
 def profile_duplicate_rows(table_name: str, df: DataFrame) -> DataFrame:
     """Surplus full-row copies: rows minus distinct rows (NULL equals NULL)."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+    texts = [_short(quote(c)) if kind == "string" else quote(c) for c, kind in df.dtypes]
+    groups = df.groupBy(*map(F.expr, texts)).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")).select(
         F.lit(table_name).alias("table_name"), "duplicate_rows"
     )
 
 
-def _stored_order(df: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """``df`` with columns that give its stored row order."""
+def _first_files(df: DataFrame, n: int) -> DataFrame:
+    """``df`` cut to as many of its first files, by name, as hold ``n`` rows."""
+    files = sorted(unquote(file.rsplit("/", 1)[-1]) for file in df.inputFiles())
+    taken = 1
+    while taken < len(files):
+        first = df.where(F.col("_metadata.file_name").isin(files[:taken]))
+        if first.limit(n).count() == n:
+            return first
+        taken *= 2
+    return df
+
+
+def _stored_order(df: DataFrame, n: int) -> tuple[DataFrame, list[Column]]:
+    """The first files of ``df`` with columns that give the stored order; all of ``df`` if it is no stored table."""
+
+    def with_place(table: DataFrame) -> DataFrame:
+        return table.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+
     try:
-        ordered = df.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
-        ordered.schema
-        return ordered, [F.col("__file"), F.col("__row")]
-    except Exception:
-        ordered = df.withColumn("__row", F.monotonically_increasing_id())
-        return ordered, [F.col("__row")]
+        with_place(df).schema
+    except AnalysisException:
+        return df.withColumn("__row", F.monotonically_increasing_id()), [F.col("__row")]
+    return with_place(_first_files(df, n)).where(F.col("__row") < n), [F.col("__file"), F.col("__row")]
 
 
 def profile_sample(table_name: str, df: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows in stored order, each as an array of text values.
 
-    The order comes from each file's row index, and only the first ``n``
-    rows of each task reach the final merge.
+    The order comes from file names and each file's row index.  Only the first
+    files are read, and only their first ``n`` rows get past the scan.
     """
-    ordered, order_columns = _stored_order(df)
-    values = F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns])
+    ordered, order_columns = _stored_order(df, n)
+    values = F.array(*[F.col(quote(c)).cast("string") for c in df.columns])
     top = ordered.select(*order_columns, values.alias("row_values")).orderBy(*order_columns).limit(n)
-    numbered = top.select(
+    return top.select(
         F.lit(table_name).alias("table_name"),
         F.row_number().over(_whole_order(order_columns)).cast("int").alias("row_number"),
         "row_values",
     )
-    return numbered
 
 
 def _whole_order(order_columns: list[Column]):

@@ -287,6 +287,11 @@ def _stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union_all([profile.column_stats(spark, name, df) for name, df in raw.items()])
 
 
+def _types(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return _union_all([profile.column_types(spark, name, df) for name, df in raw.items()])
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:
@@ -302,12 +307,12 @@ def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inferred type of each raw text column."""
-    return profile.profile_types(_stats(spark, source_dir))
+    return profile.profile_types(_types(spark, source_dir))
 
 
 def profile_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns with NULLs in each raw table, with count and percent."""
-    return profile.profile_missing(_stats(spark, source_dir))
+    return profile.profile_missing(_types(spark, source_dir))
 
 
 def profile_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,32 @@ def test_sample_is_first_ten_stored_rows(spark, sf_small):
     assert [list(r.row_values) for r in got] == [list(row.values()) for row in expected]
 
 
+def test_sample_reads_only_the_first_files(spark, scratch_dir):
+    folder = f"{scratch_dir}/numbers"
+    spark.range(0, 200, 1, 50).write.parquet(folder)  # four rows a file
+    for file in sorted(Path(folder).glob("part-*.parquet"))[4:]:
+        file.write_bytes(b"spoiled for the test: reading this file fails")
+    sample = profile.profile_sample("numbers", spark.read.schema("id long").parquet(folder))
+    assert [int(r.row_values[0]) for r in sample.orderBy("row_number").collect()] == list(range(10))
+    derived = profile.profile_sample("numbers", spark.range(30).groupBy("id").count())
+    assert derived.count() == 10
+
+
+def test_long_values_are_counted_and_typed_whole(spark):
+    long = "x" * 5000
+    rows = [(long + "a", "0" * 60 + "7", "1"), (long + "b", "0" * 60 + "8", "2"), (long + "a", "12", None), (long + "a", "12", None)]
+    df = spark.createDataFrame(rows, "words string, padded string, short string")
+    stats = {r.column_name: r for r in profile.column_stats(spark, "t", df).collect()}
+    assert [stats[c].unique_count for c in df.columns] == [2, 3, 2]
+    assert [stats[c].missing_count for c in df.columns] == [0, 0, 2]
+    types = {r.column_name: r for r in profile.column_types(spark, "t", df).collect()}
+    for name, expected in {"words": "string", "padded": "int", "short": "int"}.items():
+        assert stats[name].inferred_type == types[name].inferred_type == expected
+        assert stats[name].missing_count == types[name].missing_count
+        assert types[name].row_count == 4
+    assert profile.profile_duplicate_rows("t", df).first().duplicate_rows == 1
+
+
 def test_profile_of_an_empty_table(spark, sf_small):
     empty = read_table(spark, sf_small, "sellers").limit(0)
     stats = profile.column_stats(spark, "sellers", empty).collect()
