@@ -5,27 +5,25 @@ rows.  Its fact rows are computed with the same functions as the full build
 and upserted by ``order_id``: new orders are inserted, stored orders are
 replaced, all other rows stay.
 
-The stored table is partitioned by purchase month and copied on write, one
-month at a time.  A merge rewrites only the months that receive batch rows
-or hold an older row of a batch order (found by scanning just the
-``order_id`` column), writes them into a fresh version folder in one job,
-and then publishes a manifest that maps every month to its current folder.
-Readers follow the newest manifest, so they see a merge entirely or not at
-all; merging the same batch twice gives the same table, and the result does
-not depend on how the input was split into batches.
+Every purchase month is a table of its own in a warehouse layer.  A merge
+writes only the months that receive batch rows or hold an older row of a
+batch order, and takes all others over as they are.  One commit makes its
+months current together, so readers see a merge entirely or not at all, and
+a merge that was stopped can simply be repeated.  Merging the same batch
+twice gives the same table, and the result does not depend on how the input
+was split into batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import models, staging
+from emporium.sources.warehouse import Layer
 
-MONTH = "purchase_month"
+MONTH = "month"
+MONTH_OF_ORDER = "coalesce(date_format(order_purchase_date, 'yyyy-MM'), 'unknown')"
 
 
 def batch_fact(orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -43,70 +41,41 @@ def batch_fact(orders: DataFrame, customers: DataFrame, payments: DataFrame, rev
 
 
 class OrderFactStore:
-    """The stored, month-partitioned order fact under ``root``."""
+    """The stored order fact under ``root``, one table per purchase month."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def manifests(self) -> str:
-        return f"{self.root}/manifests"
-
-    def manifest(self) -> dict[str | None, str]:
-        """month -> folder of the newest published version; empty before the first merge."""
-        try:
-            rows = self.spark.read.json(f"{self.manifests}/*")
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-                return {}
-            raise
-        newest = rows.agg(F.max("version").alias("version"))
-        current = rows.join(newest, "version").select("month", "path").collect()
-        return {r.month: r.path for r in current}
+        self.layer = Layer(spark, root, "order_fact")
 
     def read(self) -> DataFrame | None:
         """The current table, or None before the first merge."""
-        paths = sorted(set(self.manifest().values()))
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+        stored = self.layer.latest()
+        return stored and self.spark.read.parquet(*map(stored.table_path, stored.row_counts))
 
     def merge(self, batch: DataFrame) -> int:
         """Upsert ``batch`` (order fact rows) by order_id; returns the months rewritten."""
         if batch.isEmpty():
             return 0
-        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        manifest = self.manifest()
-        month = F.date_format("order_purchase_date", "yyyy-MM")
-        batch = batch.withColumn(MONTH, month)
-        keys = batch.select(F.col("order_id").alias("__batch_order"))
-        known = F.col("order_id") == F.col("__batch_order")
-        touched = batch.select(MONTH)
-        current = self.read()
-        if current is not None:
-            # Only ids and months are read here; full rows are read for the touched months alone.
-            touched = touched.union(current.select("order_id", month.alias(MONTH)).join(keys, known, "left_semi").select(MONTH))
-        # The months touched by one batch are few (one row each), so they are listed on the driver.
-        month_list = [r[0] for r in touched.distinct().collect()]
-        paths = [manifest[m] for m in month_list if m in manifest]
-        rewritten = batch
-        if paths:
-            kept = self.spark.read.parquet(*paths).withColumn(MONTH, month).join(keys, known, "left_anti")
-            rewritten = kept.unionByName(batch)
-        data = f"{self.root}/data/version={version}"
-        # Writers are dealt by measured size, so a large month gets as many as it needs.
-        rewritten.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(data)
-        written = {r[0] for r in self.spark.read.option("basePath", data).parquet(data).select(
-            F.col(MONTH).cast("string")).distinct().collect()}
-        for month in month_list:
-            if month not in written:
-                manifest.pop(month, None)
-                continue
-            folder = "__HIVE_DEFAULT_PARTITION__" if month is None else month
-            manifest[month] = f"{data}/{MONTH}={folder}"
-        rows = [(version, month, path) for month, path in manifest.items()]
-        self.spark.createDataFrame(rows, "version string, month string, path string").coalesce(1).write.json(
-            f"{self.manifests}/{version}"
-        )
-        return len(month_list)
+        table_of_order = F.expr(f"concat('{MONTH}=', {MONTH_OF_ORDER})")
+        stored, run = self.layer.latest(), self.layer.begin()
+        touched, merged = batch.select(table_of_order), batch
+        if stored:
+            same = F.col("order_id") == F.col("__batch_order")
+            keys = batch.select(F.col("order_id").alias("__batch_order"))
+            # Only ids and dates are read here; full rows are read for the touched months alone.
+            touched = touched.union(self.read().join(keys, same, "left_semi").select(table_of_order))
+        # The months touched by one batch are few (one row each), so they are listed on Spark's driver.
+        months = {r[0] for r in touched.distinct().collect()}
+        if stored and (older := sorted(months & stored.row_counts.keys())):
+            merged = self.spark.read.parquet(*map(stored.table_path, older)).join(keys, same, "left_anti").unionByName(batch)
+        # One job writes all months.  Writers are dealt by measured size, so a large month gets as many as it needs.
+        folder = f"{run.root}/{run.layer}"
+        parted = merged.withColumn(MONTH, F.expr(MONTH_OF_ORDER)).withColumn("run", F.lit(run.run_id))
+        parted.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH, "run").parquet(folder)
+        written = self.spark.read.parquet(f"{folder}/*/run={run.run_id}").groupBy(table_of_order.alias("name")).count()
+        run.row_counts |= {r["name"]: r["count"] for r in written.collect()}
+        if stored:
+            for name in stored.row_counts.keys() - months:
+                run.take(name, stored)
+        run.commit()
+        return len(months)

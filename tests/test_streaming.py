@@ -81,6 +81,24 @@ def test_incremental_replaces_a_changed_order(spark, scratch_dir):
     assert rows["o3"].order_purchase_date.isoformat() == "2017-02-06"
 
 
+def test_a_stopped_merge_never_shows(spark, scratch_dir, monkeypatch):
+    import pytest
+    from emporium.sources.warehouse import Run
+
+    raw = raw_tables(spark)
+    fact = Warehouse(raw).fact_orders
+    store = incremental.OrderFactStore(spark, scratch_dir)
+    store.merge(fact.where("order_id <> 'o3'"))
+    before = bag(store.read())
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Run, "commit", lambda run: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.merge(fact)
+    assert bag(store.read()) == before
+    store.merge(fact)
+    assert bag(store.read()) == bag(fact)
+
+
 def test_bad_value_stops_the_stream(spark, scratch_dir):
     import pytest
     from pyspark.errors import StreamingQueryException
