@@ -407,7 +407,7 @@ def _order_features(wh: Warehouse) -> DataFrame:
 
 
 def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Late-delivery probability of the latest delivered orders, from a model of earlier ones."""
+    """Late-delivery probability of all open and the latest delivered orders, from a model of earlier ones."""
     return learning.late_delivery_classifier(_order_features(_wh(spark, source_dir))).predictions
 
 

@@ -58,6 +58,14 @@ def test_late_delivery_model_beats_chance(spark, sf_medium, scratch_dir):
     result = learning.late_delivery_classifier(jobs._order_features(wh))
     assert result.metric > 0.6
     assert result.predictions.count() > 0
+    under_way = wh.stg_orders.where(
+        "order_delivered_customer_date IS NULL AND order_status IN ('created', 'approved', 'invoiced', 'processing', 'shipped')"
+    )
+    known = {r.order_id for r in under_way.select("order_id").collect()}
+    asked = result.predictions.where("is_late IS NULL").collect()
+    assert known and known <= {r.order_id for r in asked}
+    assert len(asked) == len({r.order_id for r in asked})
+    assert all(0 <= r.late_probability <= 1 for r in asked)
 
 
 def test_review_model_beats_the_mean(spark, sf_medium):
