@@ -140,3 +140,14 @@ def test_row_count_check(spark, scratch_dir):
     assert report["customers"] == (3, 3, True)
     assert report["sellers"] == (1, 0, False)
     assert report["geolocation"] == (None, 1, False)
+
+
+def test_export_names_are_looked_up_once_per_file(spark, scratch_dir):
+    os.mkdir(os.path.join(scratch_dir, "t.csv"))
+    for part in range(3):
+        write(os.path.join(scratch_dir, "t.csv", f"part-{part}.csv"), "a,b\n" + '1,"x\ny"\n' * 5)
+    counts = csv.record_counts(spark, [os.path.join(scratch_dir, "t.csv")])
+    assert [tuple(r) for r in counts.collect()] == [("t.csv", 15)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    scan = plan[plan.index("Aggregate [file") :]
+    assert "regexp_extract" not in scan[scan.index("\n") :]
