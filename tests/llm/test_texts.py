@@ -188,8 +188,20 @@ def test_pipeline_removes_common_lines_from_every_text(spark):
     altered = [*long[:5], long[5].replace("word5x7 ", "quite another ")]
     texts = [f"{top}\nfirst page with some words of its own\n{end}", f"{top}\nthe second one tells something different\n{end}", "\n".join(long), "\n".join(altered)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.text for r in corpus_pipeline.remove_common_lines(spark, docs, "").collect()}
-    assert got == {0: texts[0], 1: "the second one tells something different\n", 2: texts[2]}
+    cut = corpus_pipeline.remove_common_lines(spark, docs, "")
+    kept = {0: texts[0], 1: "the second one tells something different\n", 2: texts[2]}
+    assert {r.doc_id: r.text for r in cut.collect()} == kept | {3: altered[5]}
+    assert {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_near_duplicates(spark, cut, "").collect()} == kept
+
+
+def test_pipeline_keeps_lines_that_only_a_dropped_text_has_earlier(spark):
+    long = [" ".join(f"word{i}x{j}" for j in range(30)) for i in range(8)]
+    altered = "a line of more than thirty bytes that stands in two texts"
+    texts = ["\n".join(long), "\n".join([*long, altered]), f"{altered}\nand a text of its own that nothing else has"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = corpus_pipeline.remove_common_lines(spark, docs, "")
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: texts[0], 1: "", 2: texts[2]}
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, cut, "").collect()} == {0, 2}
 
 
 def test_benchmark_passages_are_found_with_replaced_words(spark):
