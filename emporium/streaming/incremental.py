@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import models, staging
+from emporium.session import stored as stored_once
 from emporium.sources.warehouse import Layer
 
 MONTH = "month"
@@ -53,25 +54,31 @@ class OrderFactStore:
         return stored and self.spark.read.parquet(*map(stored.table_path, stored.row_counts))
 
     def merge(self, batch: DataFrame) -> int:
-        """Upsert ``batch`` (order fact rows) by order_id; returns the months rewritten."""
+        """Upsert ``batch`` (order fact rows) by order_id; returns the months rewritten.
+
+        The batch is computed once, and so are the ids of the stored orders that it replaces.
+        """
+        batch = stored_once(batch, "order-batch")
         if batch.isEmpty():
             return 0
         table_of_order = F.expr(f"concat('{MONTH}=', {MONTH_OF_ORDER})")
         stored, run = self.layer.latest(), self.layer.begin()
-        touched, merged = batch.select(table_of_order), batch
+        touched, merged = batch.select(table_of_order.alias("name")), batch
         if stored:
             same = F.col("order_id") == F.col("__batch_order")
             keys = batch.select(F.col("order_id").alias("__batch_order"))
             # Only ids and dates are read here; full rows are read for the touched months alone.
-            touched = touched.union(self.read().join(keys, same, "left_semi").select(table_of_order))
+            replaced = self.read().join(keys, same, "left_semi").select(F.col("order_id").alias("__batch_order"), table_of_order.alias("name"))
+            replaced = stored_once(replaced, "replaced-orders")
+            touched = touched.union(replaced.select("name"))
         # The months touched by one batch are few (one row each), so they are listed on Spark's driver.
         months = {r[0] for r in touched.distinct().collect()}
         if stored and (older := sorted(months & stored.row_counts.keys())):
-            merged = self.spark.read.parquet(*map(stored.table_path, older)).join(keys, same, "left_anti").unionByName(batch)
+            merged = self.spark.read.parquet(*map(stored.table_path, older)).join(replaced, same, "left_anti").unionByName(batch)
         # One job writes all months.  Writers are dealt by measured size, so a large month gets as many as it needs.
         folder = f"{run.root}/{run.layer}"
         parted = merged.withColumn(MONTH, F.expr(MONTH_OF_ORDER)).withColumn("run", F.lit(run.run_id))
-        parted.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH, "run").parquet(folder)
+        parted.hint("rebalance", MONTH).write.mode("append").option("compression", "zstd").partitionBy(MONTH, "run").parquet(folder)
         written = self.spark.read.parquet(f"{folder}/*/run={run.run_id}").groupBy(table_of_order.alias("name")).count()
         run.row_counts |= {r["name"]: r["count"] for r in written.collect()}
         if stored:

@@ -68,6 +68,21 @@ def test_incremental_fact_matches_full_build_and_replays(spark, scratch_dir):
     assert bag(other.read()) == bag(full)
 
 
+def test_a_merge_computes_its_batch_once(spark, scratch_dir):
+    fact = Warehouse(raw_tables(spark)).fact_orders
+    store = incremental.OrderFactStore(spark, scratch_dir)
+    store.merge(fact)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    store.merge(fact.mapInArrow(counted, fact.schema))
+    assert seen.value == len(ORDERS) == store.read().count()
+
+
 def test_incremental_replaces_a_changed_order(spark, scratch_dir):
     raw = raw_tables(spark)
     store = incremental.OrderFactStore(spark, scratch_dir)
